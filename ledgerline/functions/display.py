@@ -25,4 +25,4 @@ def rupees_two_decimals(x: Column, missing: str = "nan") -> Column:
     ``format_number`` rounds the exact binary value half-to-even, like Python's
     ``'{:.2f}'``; ``format_string('%.2f')`` would round some halves up instead.
     """
-    return F.concat(F.lit(RUPEE), F.coalesce(F.format_number(x, "0.00"), F.lit(missing)))
+    return F.concat(F.lit(RUPEE), F.coalesce(F.call_function("format_number", x, F.lit("0.00")), F.lit(missing)))
