@@ -66,3 +66,16 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
+
+
+def path_fingerprint(spark: SparkSession, path: str) -> str:
+    """A short digest of a path's location, total size and latest modification time."""
+    import hashlib
+
+    jpath, fs = _fs(spark, path)
+    if not fs.exists(jpath):
+        raise FileNotFoundError(f"{path} does not exist")
+    summary = fs.getContentSummary(jpath)
+    status = fs.getFileStatus(jpath)
+    text = f"{fs.makeQualified(jpath).toString()}|{summary.getLength()}|{status.getModificationTime()}"
+    return hashlib.sha1(text.encode()).hexdigest()[:16]
