@@ -34,11 +34,14 @@ def daily_sales_from_detail(detail: DataFrame) -> DataFrame:
                  F.count("order_id").alias("order_count")))
 
 
-def sales_detail(clean_lines: DataFrame) -> DataFrame:
-    """One row per cleaned marketplace line with raw quantity and amount (NULL stays NULL)."""
+def sales_detail(clean_lines: DataFrame, extra=()) -> DataFrame:
+    """One row per cleaned marketplace line with raw quantity and amount (NULL stays NULL).
+
+    ``extra`` names input columns to carry along after the detail columns.
+    """
     return clean_lines.select(
         "order_id", "date", "sku", "category", "size",
-        F.col("qty").alias("quantity"), "amount", "status", "fulfilment", "b2b")
+        F.col("qty").alias("quantity"), "amount", "status", "fulfilment", "b2b", *extra)
 
 
 def first_line_per_key(lines: DataFrame, keys, order, values) -> DataFrame:
@@ -48,7 +51,8 @@ def first_line_per_key(lines: DataFrame, keys, order, values) -> DataFrame:
     so Spark aggregates partially before the shuffle instead of sorting every
     line of a key, as a row_number window would.
     """
-    first = F.min(F.struct(*[F.col(c) for c in list(order) + list(values)])).alias("_first")
+    fields = list(dict.fromkeys(list(order) + list(values)))
+    first = F.min(F.struct(*[F.col(c) for c in fields])).alias("_first")
     return (lines.groupBy(*keys).agg(first)
             .select(*keys, *[F.col(f"_first.{v}").alias(v) for v in values]))
 
