@@ -84,6 +84,16 @@ def linear_inputs(detail: DataFrame) -> DataFrame:
     return complete_rows(rows, LINEAR_FEATURES).select(*LINEAR_FEATURES, TARGET)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over at least the cluster's default parallelism.
+
+    Tree training makes hundreds of passes over its input; an input read from a
+    few large row groups would otherwise keep most cores idle on every pass.
+    """
+    n = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+
+
 def _assembler(features) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
 
@@ -185,8 +195,8 @@ def train_boosted(detail: DataFrame, store: ModelStore | None, run_time: _dt.dat
     # The means feed both the inputs and the saved model: materialise them once.
     means = category_mean_amount(training_rows(detail)).checkpoint(eager=True)
     inputs, _ = boosted_inputs(detail, means)
-    features = kept_features(feature_cardinality(inputs, BOOSTED_FEATURES, "boosted"))
-    split = train_test_split(inputs, seed=params.seed).checkpoint(eager=True)
+    split = spread(train_test_split(inputs, seed=params.seed)).checkpoint(eager=True)
+    features = kept_features(feature_cardinality(split, BOOSTED_FEATURES, "boosted"))
     model = fit_boosted(split.where(F.col("split") == "train"), features, params)
     scored = score_boosted(model, split)
     values = metrics_row(regression_metrics(scored))
@@ -200,9 +210,8 @@ def train_linear(detail: DataFrame, store: ModelStore | None, run_time: _dt.date
     """Build inputs, drop constant features, split, fit, score and save the linear model."""
     spark = detail.sparkSession
     ensure_checkpoint_dir(spark)
-    inputs = linear_inputs(detail)
-    features = kept_features(feature_cardinality(inputs, LINEAR_FEATURES, "linear"))
-    split = train_test_split(inputs, seed=seed).checkpoint(eager=True)
+    split = spread(train_test_split(linear_inputs(detail), seed=seed)).checkpoint(eager=True)
+    features = kept_features(feature_cardinality(split, LINEAR_FEATURES, "linear"))
     model = fit_linear(split.where(F.col("split") == "train"), features, reg_param)
     scored = score_linear(model, split)
     values = metrics_row(regression_metrics(scored))

@@ -116,3 +116,14 @@ def test_saved_model_rescores_identically(spark, sf_small, scratch):
     assert saved["test_r2"] == pytest.approx(trained.metrics.first()["test_r2"], rel=1e-12)
     with pytest.raises(FileNotFoundError):
         store.load(f"{scratch}/nothing_here")
+
+
+def test_linear_job_meets_the_quality_bar_and_saves(spark, sf_mid, scratch):
+    metrics = P.train_linear_revenue_model(spark, sf_mid, model_root=scratch,
+                                           run_time=dt.datetime(2025, 5, 6, 7, 8, 9)).first()
+    assert metrics["test_r2"] >= 0.75 and metrics["target_transform"] == "none"
+    assert metrics["features"][0] == "day_of_week"
+    store = T.ModelStore(spark, scratch)
+    assert store.latest(T.LINEAR_PREFIX).endswith("revenue_linear_model_20250506_070809")
+    coefficients = P.linear_model_coefficients(spark, sf_mid).collect()
+    assert coefficients[0]["term"] == "intercept" and len(coefficients) == len(metrics["features"]) + 1
