@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ledgerline.functions.dates import parse_mdy
+from ledgerline.functions.nulls import null_if_token
 from ledgerline.functions.numbers import parse_plain_number
+from ledgerline.functions.ordering import report_order
 
 # Marketplace statuses of delivered or shipped orders; exact, case-sensitive.
 SHIPPED_STATUSES = ("Shipped", "Shipped - Delivered to Buyer")
@@ -96,27 +97,36 @@ def quarantine_international_lines(raw: DataFrame) -> DataFrame:
     then 'repeat_key' for a line of a (date, customer, sku) whose first line in
     report order (batch_id, line_no) is kept; of identical copies of the kept
     line, one is kept and the others are repeats.  Text is returned as landed.
-    """
-    from ledgerline.functions.nulls import null_if_token
 
+    No step holds a whole key in one task: copies are first collapsed with a
+    count, the kept line per key is a hash-aggregated ``min`` of the packed report order, and the join
+    back to the lines is an equi-join that adaptive execution splits when one
+    key is hot.  Copies are expanded again at the end.
+    """
     fields = {c: null_if_token(F.col(c).cast("string")) for c in
               ("sale_date", "customer", "sku", "pcs", "rate", "gross_amt")}
     numbers = {c: parse_plain_number(fields[c]) for c in ("pcs", "rate", "gross_amt")}
     date = parse_mdy(fields["sale_date"])
+    cols = ["batch_id", "line_no", "sale_date", "customer", "sku", "pcs", "rate", "gross_amt"]
     staged = raw.select(
-        "batch_id", "line_no", "sale_date", "customer", "sku", "pcs", "rate", "gross_amt",
+        *cols,
         F.when(F.col("overflow").isNotNull(), F.lit("too_many_fields"))
          .when(numbers["pcs"].isNull() | numbers["rate"].isNull() | numbers["gross_amt"].isNull(),
                F.lit("bad_number"))
          .when(date.isNull(), F.lit("bad_date")).alias("reason"),
         date.alias("_date"), fields["customer"].alias("_customer"), fields["sku"].alias("_sku"),
     )
-    rejected = staged.where(F.col("reason").isNotNull())
-    # Window keys hold a date, so no single key can hold a large share of the lines.
-    order = Window.partitionBy("_date", "_customer", "_sku").orderBy("batch_id", "line_no")
-    repeats = (staged.where(F.col("reason").isNull())
-               .withColumn("_rank", F.row_number().over(order))
-               .where(F.col("_rank") > 1)
-               .withColumn("reason", F.lit("repeat_key")))
-    cols = ["batch_id", "line_no", "sale_date", "customer", "sku", "pcs", "rate", "gross_amt", "reason"]
-    return rejected.select(*cols).unionByName(repeats.select(*cols))
+    rejected = staged.where(F.col("reason").isNotNull()).select(*cols, "reason")
+    keys = ["_date", "_customer", "_sku"]
+    lines = (staged.where(F.col("reason").isNull())
+             .groupBy(*cols, *keys).agg(F.count(F.lit(1)).alias("_copies")))
+    kept = (lines.groupBy(*keys).agg(F.min(report_order()).alias("_kept"))
+            .select(*[F.col(k).alias(f"{k}_k") for k in keys], "_kept"))
+    cond = [lines[k].eqNullSafe(kept[f"{k}_k"]) for k in keys]
+    is_kept = report_order() == F.col("_kept")
+    repeats = F.when(is_kept, F.col("_copies") - 1).otherwise(F.col("_copies"))
+    expanded = (lines.join(kept, cond, "inner").withColumn("_repeats", repeats)
+                .where(F.col("_repeats") > 0)
+                .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_repeats").cast("int"))))
+                .select(*cols, F.lit("repeat_key").alias("reason")))
+    return rejected.unionByName(expanded)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.ordering import report_order
+
 
 def daily_sales(clean_lines: DataFrame) -> DataFrame:
     """Revenue, quantity and line count per (date, category) of dated shipped lines.
@@ -45,16 +47,15 @@ def sales_detail(clean_lines: DataFrame, extra=()) -> DataFrame:
 
 
 def first_line_per_key(lines: DataFrame, keys, order, values) -> DataFrame:
-    """For each key, the ``values`` of the line that comes first by ``order``.
+    """For each key, the ``values`` of the line with the smallest ``order``.
 
-    A NULL key part is a value equal to itself.  Written as ``min(struct(order..., values...))``
-    so Spark aggregates partially before the shuffle instead of sorting every
-    line of a key, as a row_number window would.
+    ``order`` is a sortable column such as :func:`report_order`.  A NULL key part
+    is a value equal to itself.  ``min_by`` on a packed order key is a hash
+    aggregate with map-side combining, so a hot key never gathers its lines
+    in one task and nothing is sorted.  Lines that tie on ``order`` are copies
+    of one landed line, so any of them gives the same values.
     """
-    fields = list(dict.fromkeys(list(order) + list(values)))
-    first = F.min(F.struct(*[F.col(c) for c in fields])).alias("_first")
-    return (lines.groupBy(*keys).agg(first)
-            .select(*keys, *[F.col(f"_first.{v}").alias(v) for v in values]))
+    return lines.groupBy(*keys).agg(*[F.min_by(F.col(v), order).alias(v) for v in values])
 
 
 def international_sales(clean_intl: DataFrame) -> DataFrame:
@@ -65,5 +66,5 @@ def international_sales(clean_intl: DataFrame) -> DataFrame:
     """
     projected = clean_intl.select("batch_id", "line_no", "date", "customer", "sku",
                                   F.col("pcs").alias("quantity"), F.col("gross_amt").alias("revenue"))
-    return first_line_per_key(projected, ["date", "customer", "sku"],
-                              ["batch_id", "line_no"], ["quantity", "revenue"])
+    return first_line_per_key(projected, ["date", "customer", "sku"], report_order(),
+                              ["quantity", "revenue"])

@@ -18,8 +18,10 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ledgerline.functions.dates import parse_mdy
+from ledgerline.functions.ordering import pair_order
 from ledgerline.operators.cleaning import clean_international_lines, clean_marketplace_lines
 from ledgerline.operators.files import (
     applied_files,
@@ -130,15 +132,17 @@ def apply_international_sales(spark: SparkSession, source_dir: str, root: str,
     files = files if max_files is None else files[:max_files]
     existing = read_file_partitions(spark, path, INTERNATIONAL_SALES_COLUMNS)
     if files:
-        arrivals = batches.where(F.col("batch_id").isin(files)).select("batch_id", "received_at")
+        # The pending files in arrival order, numbered: one row per file of this run.
+        arrivals = spark.createDataFrame([(int(b), i) for i, b in enumerate(files)],
+                                         "batch_id long, _arrival long")
         lines = (clean_international_lines(frames.scanned_international(spark, source_dir)
                                            .where(F.col("batch_id").isin(files)))
-                 # One row per new file: bounded by the files of this run.
                  .join(F.broadcast(arrivals), "batch_id")
-                 .select("received_at", "batch_id", "line_no", "date", "customer", "sku",
+                 .select("_arrival", "batch_id", "line_no", "date", "customer", "sku",
                          F.col("pcs").alias("quantity"), F.col("gross_amt").alias("revenue")))
-        firsts = first_line_per_key(lines, ["date", "customer", "sku"],
-                                    ["received_at", "batch_id", "line_no"], ["batch_id", "quantity", "revenue"])
+        order = pair_order(F.col("_arrival"), F.col("line_no"))
+        firsts = first_line_per_key(lines, ["date", "customer", "sku"], order,
+                                    ["batch_id", "quantity", "revenue"])
         present = existing.select("date", "customer", "sku")
         cond = [firsts[k].eqNullSafe(present[k]) for k in ("date", "customer", "sku")]
         new_keys = firsts.join(present, cond, "left_anti")
@@ -150,23 +154,29 @@ def apply_international_sales(spark: SparkSession, source_dir: str, root: str,
 def order_line_state(lines: DataFrame) -> DataFrame:
     """Per (order_id, sku) and file: the file's latest line (largest line_no)."""
     keyed = lines.where(F.col("order_id").isNotNull() & F.col("sku").isNotNull())
-    latest = F.max(F.struct("line_no", "status", "order_date", "qty", "amount")).alias("_l")
-    return (keyed.groupBy("order_id", "sku", "batch_id", "received_at").agg(latest)
-            .select("order_id", "sku", "batch_id", "received_at", "_l.line_no", "_l.status",
-                    "_l.order_date", "_l.qty", "_l.amount"))
+    latest = [F.max_by(F.col(c), F.col("line_no")).alias(c) for c in ("status", "order_date", "qty", "amount")]
+    return (keyed.groupBy("order_id", "sku", "batch_id", "received_at")
+            .agg(F.max("line_no").alias("line_no"), *latest))
 
 
 def fold_order_lines(state: DataFrame) -> DataFrame:
     """The current line of each (order_id, sku): newest file by received_at, then batch_id, line_no.
 
-    ``times_reported`` is the number of files holding the key (one state row per file).
+    Files are numbered in arrival order over the distinct applied files (a
+    window over one row per file), and (file number, line_no) is packed into
+    one order key, so the fold is a hash aggregate.  ``times_reported`` is the
+    number of files holding the key (one state row per file).
     """
-    newest = F.max(F.struct("received_at", "batch_id", "line_no", "status", "order_date",
-                            "qty", "amount")).alias("_c")
-    return (state.groupBy("order_id", "sku").agg(newest, F.count(F.lit(1)).alias("times_reported"))
-            .select("order_id", "sku", F.col("_c.batch_id").alias("batch_id"),
-                    F.col("_c.status").alias("status"), parse_mdy(F.col("_c.order_date")).alias("date"),
-                    F.col("_c.qty").alias("qty"), F.col("_c.amount").alias("amount"), "times_reported"))
+    files = state.select("batch_id", "received_at").distinct()
+    ranked = files.select("batch_id", F.row_number().over(
+        Window.orderBy("received_at", "batch_id")).cast("long").alias("_file_rank"))
+    # One row per applied file.
+    keyed = state.join(F.broadcast(ranked), "batch_id")
+    order = pair_order(F.col("_file_rank"), F.col("line_no"))
+    newest = [F.max_by(F.col(c), order).alias(c) for c in ("batch_id", "status", "order_date", "qty", "amount")]
+    return (keyed.groupBy("order_id", "sku").agg(*newest, F.count(F.lit(1)).alias("times_reported"))
+            .select("order_id", "sku", "batch_id", "status", parse_mdy(F.col("order_date")).alias("date"),
+                    "qty", "amount", "times_reported"))
 
 
 def apply_order_line_status(spark: SparkSession, source_dir: str, root: str,
