@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerline.functions.codes import CATEGORY_CODES, SIZE_CODES, code_of
+from ledgerline.operators.joins import bounded_broadcast
 
 # Features of the linear model, in model order.
 LINEAR_FEATURES = ("day_of_week", "day_of_month", "month", "is_weekend", "category_encoded",
@@ -68,7 +69,7 @@ def join_category_means(features: DataFrame, means: DataFrame,
     """
     small = means.select(F.col("category").alias("_mean_category"),
                          F.col("mean_amount").alias("category_target_enc"))
-    side = F.broadcast(small) if small.count() <= max_broadcast else small
+    side = bounded_broadcast(small, limit=max_broadcast)
     joined = features.join(side, features["category"].eqNullSafe(side["_mean_category"]), "left")
     return joined.select(*features.columns, "category_target_enc")
 

@@ -29,6 +29,7 @@ from ledgerline.operators.files import (
     read_file_partitions,
     write_file_partitions,
 )
+from ledgerline.operators.joins import bounded_broadcast
 from ledgerline.operators.sales import first_line_per_key, sales_detail
 from ledgerline.plans import frames
 from ledgerline.plans.sql_views import CLEAN_INTERNATIONAL_SQL, SCANNED_MARKETPLACE_SQL, mdy_sql
@@ -137,7 +138,7 @@ def apply_international_sales(spark: SparkSession, source_dir: str, root: str,
                                          "batch_id long, _arrival long")
         lines = (clean_international_lines(frames.scanned_international(spark, source_dir)
                                            .where(F.col("batch_id").isin(files)))
-                 .join(F.broadcast(arrivals), "batch_id")
+                 .join(bounded_broadcast(arrivals, rows=len(files)), "batch_id")
                  .select("_arrival", "batch_id", "line_no", "date", "customer", "sku",
                          F.col("pcs").alias("quantity"), F.col("gross_amt").alias("revenue")))
         order = pair_order(F.col("_arrival"), F.col("line_no"))
@@ -170,8 +171,8 @@ def fold_order_lines(state: DataFrame) -> DataFrame:
     files = state.select("batch_id", "received_at").distinct()
     ranked = files.select("batch_id", F.row_number().over(
         Window.orderBy("received_at", "batch_id")).cast("long").alias("_file_rank"))
-    # One row per applied file.
-    keyed = state.join(F.broadcast(ranked), "batch_id")
+    # One row per applied file: broadcast after counting them.
+    keyed = state.join(bounded_broadcast(ranked), "batch_id")
     order = pair_order(F.col("_file_rank"), F.col("line_no"))
     newest = [F.max_by(F.col(c), order).alias(c) for c in ("batch_id", "status", "order_date", "qty", "amount")]
     return (keyed.groupBy("order_id", "sku").agg(*newest, F.count(F.lit(1)).alias("times_reported"))
@@ -193,7 +194,7 @@ def apply_order_line_status(spark: SparkSession, source_dir: str, root: str,
     if files:
         arrivals = batches.where(F.col("batch_id").isin(files)).select("batch_id", "received_at")
         lines = (frames.scanned_marketplace(spark, source_dir).where(F.col("batch_id").isin(files))
-                 .join(F.broadcast(arrivals), "batch_id"))
+                 .join(bounded_broadcast(arrivals, rows=len(files)), "batch_id"))
         write_file_partitions(order_line_state(lines), files, path)
     return fold_order_lines(read_file_partitions(spark, path, ORDER_LINE_STATE_COLUMNS))
 

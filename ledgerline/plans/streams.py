@@ -16,7 +16,7 @@ def _run(spark: SparkSession, source_dir: str, starter, job: str, root: str | No
     root = root or new_job_dir(spark, job)
     table = f"{root}/table"
     starter(spark, source_dir, table, f"{root}/checkpoint", once=True)
-    return spark.read.parquet(table)
+    return S.read_month_table(spark, table)
 
 
 def stream_daily_category_sales(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:

@@ -5,13 +5,21 @@ itself when it is a folder of files, or the files ``{name}*.parquet`` of the
 source folder otherwise, so files landed later for the same table are picked up.
 
 No watermark is used: a line may arrive arbitrarily late and still update its
-group, so the streaming aggregates keep one state row per group (per
-(date, category) for daily sales: days times categories, not lines).  Aggregates
-run in complete mode into ``foreachBatch`` sinks that overwrite the target
-table with the whole current state; replaying an epoch after a failure rewrites
-the same table, so the sink is idempotent and the query's checkpoint makes
-the pipeline exactly-once.  The detail stream is stateless and appends
-through Spark's file sink, whose commit log gives exactly-once output.
+group, so the streaming aggregates keep one state row per group.
+
+* daily_sales and the headline figures: one state row per (date, category),
+  days times categories, not lines.  They run in complete mode into a
+  ``foreachBatch`` sink that overwrites the small target table.
+* international de-duplication: one state row per (date, customer, sku), which
+  grows with the data.  It runs in update mode: each epoch brings only the keys
+  it changed, and the sink rewrites only the calendar months those keys fall
+  in (the table is partitioned by month), merging old rows of those months
+  with the changed keys.
+
+Every sink is idempotent, so replaying an epoch after a failure gives the same
+table and the query's checkpoint makes the pipeline exactly-once.  The detail
+stream is stateless and appends through Spark's file sink, whose commit log
+gives exactly-once output.
 """
 
 from __future__ import annotations
@@ -24,7 +32,10 @@ from ledgerline.operators import reports as R
 from ledgerline.operators.cleaning import clean_international_lines, clean_marketplace_lines
 from ledgerline.operators.sales import daily_sales, international_sales, sales_detail
 from ledgerline.sources.report_tables import scan_international_report, scan_marketplace_report
-from ledgerline.workspace import path_exists
+from ledgerline.workspace import ensure_checkpoint_dir, path_exists
+
+MONTH = "_month"
+INTERNATIONAL_KEYS = ("date", "customer", "sku")
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -100,32 +111,72 @@ def start_sales_detail(spark: SparkSession, source_dir: str, table_path: str, ch
                 checkpoint, once)
 
 
+def upsert_months(batch: DataFrame, table_path: str, keys) -> list:
+    """Merge the changed rows ``batch`` into the month-partitioned table at ``table_path``.
+
+    Old rows of the touched months whose key is in ``batch`` are replaced; other
+    months are not read or written.  Returns the touched months (at most one
+    per calendar month present in the epoch).
+    """
+    spark = batch.sparkSession
+    ensure_checkpoint_dir(spark)
+    changed = batch.withColumn(MONTH, F.trunc("date", "month").cast("date")).checkpoint(eager=True)
+    months = [r[0] for r in changed.select(MONTH).distinct().collect()]
+    if not months:
+        return []
+    merged = changed
+    if path_exists(spark, table_path):
+        old = spark.read.parquet(table_path).where(F.col(MONTH).isin(months))
+        changed_keys = changed.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+        cond = [old[k].eqNullSafe(changed_keys[f"_new_{k}"]) for k in keys]
+        merged = old.join(changed_keys, cond, "left_anti").unionByName(changed)
+    # The merged rows are read from the files they replace: cut that lineage first.
+    (merged.checkpoint(eager=True).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(table_path))
+    return months
+
+
+def read_month_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """A month-partitioned table written by the streaming sinks, without its partition column."""
+    return spark.read.parquet(table_path).drop(MONTH)
+
+
 def start_international_dedup(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
                               once: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep international_sales at ``table_path``: per key, the earliest line in report order seen so far.
 
-    The state per key is ``min(struct(batch_id, line_no, ...))``, so a line that
+    The state per key is ``min_by`` over the packed report order, so a line that
     arrives late but comes earlier in report order replaces the kept one.
     """
     stream = international_dedup_stream(read_table_stream(spark, source_dir, "intl_report",
                                                           max_files_per_trigger))
-    return _run(stream.writeStream.outputMode("complete").foreachBatch(_overwrite_table(table_path)),
-                checkpoint, once)
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        upsert_months(batch, table_path, INTERNATIONAL_KEYS)
+
+    return _run(stream.writeStream.outputMode("update").foreachBatch(write), checkpoint, once)
 
 
 def start_customer_daily_sales(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
                                once: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep customer_daily_sales at ``table_path`` over the de-duplicated international stream.
 
-    Each epoch re-aggregates the current de-duplicated state, so a replaced line's
-    old contribution is taken back.
+    Each epoch upserts the changed keys into a de-duplicated table beside the
+    output (``{table_path}_dedup``), then recomputes the (date, customer) sums of
+    the touched months only, so a replaced line's old contribution is taken back.
     """
     stream = international_dedup_stream(read_table_stream(spark, source_dir, "intl_report",
                                                           max_files_per_trigger))
+    dedup_path = f"{table_path.rstrip('/')}_dedup"
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        (batch.groupBy("date", "customer")
+        months = upsert_months(batch, dedup_path, INTERNATIONAL_KEYS)
+        if not months:
+            return
+        (spark.read.parquet(dedup_path).where(F.col(MONTH).isin(months))
+         .groupBy(MONTH, "date", "customer")
          .agg(F.sum("quantity").alias("total_qty"), F.sum("revenue").alias("total_revenue"))
-         .write.mode("overwrite").parquet(table_path))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(MONTH).parquet(table_path))
 
-    return _run(stream.writeStream.outputMode("complete").foreachBatch(write), checkpoint, once)
+    return _run(stream.writeStream.outputMode("update").foreachBatch(write), checkpoint, once)

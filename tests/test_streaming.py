@@ -35,7 +35,8 @@ def test_stream_ends_equal_to_batch(spark, sf_odd, scratch, job, sql, table):
     (S.start_daily_sales, loads.LOAD_DAILY_SALES_SQL, "market_report"),
     (S.start_sales_detail, loads.LOAD_SALES_DETAIL_SQL, "market_report"),
     (S.start_international_dedup, loads.LOAD_INTERNATIONAL_SALES_SQL, "intl_report"),
-], ids=["daily", "detail", "dedup"])
+    (S.start_customer_daily_sales, reports.CUSTOMER_DAILY_SALES_SQL, "intl_report"),
+], ids=["daily", "detail", "dedup", "customer_daily"])
 def test_stream_restarts_from_checkpoint(spark, sf_odd, scratch, starter, sql, table):
     landing = os.path.join(scratch, "landing")
     _split_landing(spark, sf_odd, table, landing)
@@ -46,4 +47,4 @@ def test_stream_restarts_from_checkpoint(spark, sf_odd, scratch, starter, sql, t
         q.awaitTermination(0.5)
     q.stop()
     starter(spark, landing, out, ckpt, once=True, max_files_per_trigger=1)
-    assert_matches_sql(spark.read.parquet(out), sql, sf_odd)
+    assert_matches_sql(S.read_month_table(spark, out), sql, sf_odd)
