@@ -17,8 +17,15 @@ _MINOR_SPAN_SQL = "CAST(9223372036854775808 AS DECIMAL(38,0))"
 
 
 def pair_order(major: Column, minor: Column) -> Column:
-    """Order-preserving ``decimal(38,0)`` of (major, minor), both non-negative longs."""
-    return major.cast("decimal(38,0)") * F.expr(_MINOR_SPAN_SQL) + minor.cast("decimal(38,0)")
+    """Order-preserving ``decimal(38,0)`` of (major, minor), both non-negative longs.
+
+    NULL in either part gives NULL (ignored by ``min_by``); a negative part fails
+    the query rather than mis-order silently.
+    """
+    packed = major.cast("decimal(38,0)") * F.expr(_MINOR_SPAN_SQL) + minor.cast("decimal(38,0)")
+    return (F.when(major.isNull() | minor.isNull(), F.lit(None).cast("decimal(38,0)"))
+            .when((major < 0) | (minor < 0), F.raise_error(F.lit("order key parts must be non-negative")))
+            .otherwise(packed))
 
 
 def report_order(batch_id: str = "batch_id", line_no: str = "line_no") -> Column:

@@ -96,3 +96,18 @@ def test_display_text_matches_python(spark):
     qty = [0.0, 5.9, 983142.7, 1234567.0]
     assert _apply(spark, qty, grouped_integer, "double") == [format(int(v), ",") for v in qty]
     assert _apply(spark, [None], rupees_two_decimals, "double") == ["₹nan"]
+
+
+def test_pair_order_sorts_like_the_pair(spark):
+    from ledgerline.functions.ordering import pair_order
+
+    pairs = [(0, 0), (0, 9223372036854775807), (1, 0), (1, 1), (9223372036854775807, 9223372036854775807),
+             (1000001, 5), (1000001, 40000), (1000002, 1)]
+    df = spark.createDataFrame(pairs, "a long, b long")
+    got = [(r[0], r[1]) for r in df.orderBy(pair_order(F.col("a"), F.col("b"))).collect()]
+    assert got == sorted(pairs)
+    bad = spark.createDataFrame([(-1, 2)], "a long, b long")
+    import pytest
+
+    with pytest.raises(Exception, match="non-negative"):
+        bad.select(pair_order(F.col("a"), F.col("b"))).collect()
