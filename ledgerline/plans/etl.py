@@ -4,27 +4,35 @@
 (sales_detail, daily_sales, archive) and the international half
 (international_sales, archive), and returns a one-row summary.  Inputs and
 their columns are checked before anything is written; rerunning on the same
-input rewrites identical tables.
+input rewrites identical tables.  The rows at each cleaning stage are
+measured with ``DataFrame.observe`` during the table writes, logged, and kept
+in a ``stage_row_counts`` table beside the report tables.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.functions.dates import parse_mdy
+from ledgerline.functions.numbers import parse_plain_number
 from ledgerline.models import training as MT
 from ledgerline.operators import reports as R
-from ledgerline.operators.cleaning import clean_international_lines, clean_marketplace_lines
+from ledgerline.operators.cleaning import clean_international_lines, clean_marketplace_lines, is_shipped
 from ledgerline.operators.sales import daily_sales_from_detail, international_sales, sales_detail
 from ledgerline.plans import frames
 from ledgerline.plans.models import model_store
 from ledgerline.sinks.files import archive_csv, dated_name, read_csv_archive, write_csv
 from ledgerline.sinks.tables import ReportTables
+from ledgerline.sources.report_tables import read_intl_report, scan_international_report
 from ledgerline.workspace import new_job_dir
 
+log = logging.getLogger(__name__)
+
 MARKETPLACE_ARCHIVE_PREFIX = "amazon_sales"
 INTERNATIONAL_ARCHIVE_PREFIX = "international_sales"
 CATEGORY_STATS_PREFIX = "category_stats"
@@ -38,6 +46,12 @@ RUN_SUMMARY_SCHEMA = T.StructType([
     T.StructField("timestamp", T.TimestampType()),
 ])
 
+STAGE_COUNTS_SCHEMA = T.StructType([
+    T.StructField("channel", T.StringType()),
+    T.StructField("stage", T.StringType()),
+    T.StructField("row_count", T.LongType()),
+])
+
 MODEL_RUN_SCHEMA = T.StructType([
     T.StructField("status", T.StringType()),
     T.StructField("model_test_r2", T.DoubleType()),
@@ -64,17 +78,47 @@ def run_etl(spark: SparkSession, source_dir: str, warehouse_dir: str | None = No
     scanned_intl = frames.scanned_international(spark, source_dir)
     tables.declare()
 
-    clean_market = clean_marketplace_lines(scanned_market)
-    detail_rows = tables.replace("sales_detail", sales_detail(clean_market))
+    # Stage counts ride along on the writes below (DataFrame.observe): no extra pass.
+    market_stages = Observation("marketplace_stages")
+    observed_market = scanned_market.observe(
+        market_stages, F.count(F.lit(1)).alias("read"),
+        F.count_if(F.coalesce(is_shipped(F.col("status")), F.lit(False))).alias("shipped"),
+        F.count_if(F.coalesce(is_shipped(F.col("status")), F.lit(False))
+                   & parse_mdy(F.col("order_date")).isNotNull()).alias("dated"))
+    detail_rows = tables.replace("sales_detail", sales_detail(clean_marketplace_lines(observed_market)))
     daily_rows = tables.replace("daily_sales", daily_sales_from_detail(tables.read("sales_detail")))
-    archive_csv(clean_market, archive_dir, MARKETPLACE_ARCHIVE_PREFIX, run_time.date(), archive)
+    archive_csv(clean_marketplace_lines(scanned_market), archive_dir, MARKETPLACE_ARCHIVE_PREFIX,
+                run_time.date(), archive)
 
     clean_intl = clean_international_lines(scanned_intl)
     intl_rows = 0
+    intl_stages = {}
     if not clean_intl.isEmpty():
-        intl_rows = tables.replace("international_sales", international_sales(clean_intl))
+        read_stages = Observation("international_read_stages")
+        clean_stages = Observation("international_clean_stages")
+        numbers_ok = F.lit(True)
+        for c in ("pcs", "rate", "gross_amt"):
+            numbers_ok = numbers_ok & parse_plain_number(F.col(c)).isNotNull()
+        observed_raw = read_intl_report(spark, source_dir).observe(
+            read_stages, F.count(F.lit(1)).alias("read"),
+            F.count_if(F.col("overflow").isNull()).alias("parsed"))
+        observed_scan = scan_international_report(observed_raw).observe(
+            clean_stages, F.count_if(numbers_ok).alias("numeric"),
+            F.count_if(numbers_ok & parse_mdy(F.col("sale_date")).isNotNull()).alias("dated"))
+        intl_rows = tables.replace("international_sales",
+                                   international_sales(clean_international_lines(observed_scan)))
+        intl_stages = {**read_stages.get, **clean_stages.get}
     archive_csv(clean_intl, archive_dir, INTERNATIONAL_ARCHIVE_PREFIX, run_time.date(), archive)
 
+    stages = dict(market_stages.get)
+    stage_rows = [("marketplace", k, int(stages.get(k, 0))) for k in ("read", "shipped", "dated")]
+    stage_rows.append(("marketplace", "daily_groups", daily_rows))
+    stage_rows += [("international", k, int(v)) for k, v in intl_stages.items()]
+    stage_rows.append(("international", "unique", intl_rows))
+    stage_rows.append(("international", "duplicates_removed", int(intl_stages.get("dated", 0)) - intl_rows))
+    log.info("stage row counts: %s", stage_rows)
+    tables.replace("stage_row_counts", spark.createDataFrame(stage_rows, STAGE_COUNTS_SCHEMA))
+
     summary = ("SUCCESS", daily_rows, detail_rows, intl_rows, detail_rows + intl_rows, run_time)
     return spark.createDataFrame([summary], RUN_SUMMARY_SCHEMA)
 

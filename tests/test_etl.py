@@ -97,3 +97,12 @@ def test_category_stats_csv_has_nulls_as_empty_fields(spark, sf_mid, scratch):
     assert header == "category,order_count,total_quantity,total_revenue,avg_order_value"
     cols, rows = duck_rows(reports.CATEGORY_STATS_SQL, sf_mid)
     assert len(rows) == spark.read.option("header", True).csv(folder).count()
+
+
+def test_etl_records_stage_counts_without_extra_passes(spark, sf_odd, scratch):
+    from ledgerline.plans import quality
+
+    etl.run_etl(spark, sf_odd, warehouse_dir=scratch, run_time=RUN, archive=False)
+    recorded = ReportTables(spark, scratch).read("stage_row_counts")
+    assert_same_rows(sorted(map(tuple, recorded.collect())),
+                     sorted(map(tuple, quality.stage_row_counts(spark, sf_odd).collect())))
