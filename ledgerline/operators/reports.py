@@ -18,7 +18,7 @@ from ledgerline.functions.display import grouped_integer, rupees_grouped, rupees
 DEFAULT_CATEGORY_COUNT = 5
 
 
-def _line_measures(prefix: str = ""):
+def _line_measures():
     """Line count, quantity and revenue sums and mean line amount of sales_detail rows."""
     return [F.count(F.lit(1)).alias("order_count"),
             F.sum("quantity").alias("total_quantity"),
