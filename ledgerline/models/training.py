@@ -188,14 +188,29 @@ def _metrics_frame(spark: SparkSession, values: dict, features, model_type: str,
 
 
 def train_boosted(detail: DataFrame, store: ModelStore | None, run_time: _dt.datetime,
-                  params: BoostedParams = BoostedParams()) -> TrainedModel:
-    """Build inputs, drop constant features, split, fit, score and save the boosted model."""
+                  params: BoostedParams = BoostedParams(), encode_from: str = "all") -> TrainedModel:
+    """Build inputs, drop constant features, split, fit, score and save the boosted model.
+
+    ``encode_from="all"`` fits the category means on every training row before
+    the split, so test labels take part in the encoding (the established
+    behaviour).  ``"train"`` splits the training rows first and fits the means
+    on the train rows only; the saved means are then free of test labels.
+    """
     spark = detail.sparkSession
     ensure_checkpoint_dir(spark)
-    # The means feed both the inputs and the saved model: materialise them once.
-    means = category_mean_amount(training_rows(detail)).checkpoint(eager=True)
-    inputs, _ = boosted_inputs(detail, means)
-    split = spread(train_test_split(inputs, seed=params.seed)).checkpoint(eager=True)
+    if encode_from == "all":
+        # The means feed both the inputs and the saved model: materialise them once.
+        means = category_mean_amount(training_rows(detail)).checkpoint(eager=True)
+        inputs, _ = boosted_inputs(detail, means)
+        split = spread(train_test_split(inputs, seed=params.seed)).checkpoint(eager=True)
+    elif encode_from == "train":
+        training = spread(train_test_split(training_rows(detail), seed=params.seed)).checkpoint(eager=True)
+        means = category_mean_amount(training.where(F.col("split") == "train")).checkpoint(eager=True)
+        encoded = join_category_means(engineer_features(training), means)
+        split = with_log_label(complete_rows(encoded, BOOSTED_FEATURES)
+                               .select(*BOOSTED_FEATURES, TARGET, "split")).checkpoint(eager=True)
+    else:
+        raise ValueError(f"encode_from must be 'all' or 'train', not {encode_from!r}")
     features = kept_features(feature_cardinality(split, BOOSTED_FEATURES, "boosted"))
     model = fit_boosted(split.where(F.col("split") == "train"), features, params)
     scored = score_boosted(model, split)

@@ -127,3 +127,26 @@ def test_linear_job_meets_the_quality_bar_and_saves(spark, sf_mid, scratch):
     assert store.latest(T.LINEAR_PREFIX).endswith("revenue_linear_model_20250506_070809")
     coefficients = P.linear_model_coefficients(spark, sf_mid).collect()
     assert coefficients[0]["term"] == "intercept" and len(coefficients) == len(metrics["features"]) + 1
+
+
+def test_train_only_encoding_uses_no_test_labels(spark, sf_small):
+    detail = P._detail(spark, sf_small)
+    trained = T.train_boosted(detail, None, dt.datetime(2025, 1, 1), T.BoostedParams(trees=3),
+                              encode_from="train")
+    train_rows = train_test_split(FE.training_rows(detail)).where("split = 'train'")
+    expected = {r[0]: r[1] for r in FE.category_mean_amount(train_rows).collect()}
+    assert {r[0]: r[1] for r in trained.means.collect()} == pytest.approx(expected, rel=1e-12)
+    assert trained.metrics.first()["test_r2"] is not None
+    with pytest.raises(ValueError):
+        T.train_boosted(detail, None, dt.datetime(2025, 1, 1), T.BoostedParams(trees=1), encode_from="x")
+
+
+def test_one_feature_least_squares_matches_duckdb(spark, sf_mid):
+    rows = T.linear_inputs(P._detail(spark, sf_mid))
+    model = T.fit_linear(rows, ["quantity"])
+    got = dict(T.linear_coefficients(model))
+    _, want = duck_rows(f"SELECT regr_intercept(amount, quantity), regr_slope(amount, quantity) "
+                        f"FROM ({P.ENGINEER_FEATURES_SQL}) f WHERE amount IS NOT NULL AND "
+                        + " AND ".join(f"{c} IS NOT NULL" for c in FE.LINEAR_FEATURES), sf_mid)
+    assert got["intercept"] == pytest.approx(want[0][0], rel=1e-6)
+    assert got["quantity"] == pytest.approx(want[0][1], rel=1e-6)
