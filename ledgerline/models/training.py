@@ -150,10 +150,12 @@ class ModelStore:
     def save(self, prefix: str, ts: str, model: PipelineModel, metrics: DataFrame,
              means: DataFrame | None = None) -> str:
         target = self.model_dir(prefix, ts)
-        model.write().overwrite().save(f"{target}/model")
+        if path_exists(self.spark, target):
+            raise FileExistsError(f"a model stamped {ts} already exists at {target}")
+        model.write().save(f"{target}/model")
         if means is not None:
-            means.coalesce(1).write.mode("overwrite").parquet(f"{target}/category_means")
-        metrics.coalesce(1).write.mode("overwrite").json(self.metrics_path(ts))
+            means.coalesce(1).write.mode("errorifexists").parquet(f"{target}/category_means")
+        metrics.coalesce(1).write.mode("errorifexists").json(self.metrics_path(ts))
         return target
 
     def latest(self, prefix: str) -> str | None:

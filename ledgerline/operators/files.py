@@ -1,10 +1,12 @@
 """Per-file state: tables partitioned by ``batch_id``, one partition per applied report file.
 
-Writing a file's rows replaces exactly that file's partition (Spark's dynamic
-partition overwrite), and the partition's presence is the record that the file
-was applied, so data and bookkeeping commit together.  Every applied file also
-gets one marker row, so a file that contributes no data is still recorded.
-A rerun, or a reload of one file, rewrites only that file's partition.
+Each run writes the partitions of the files it applies as a new committed
+version (see ``sinks.versions``); the current state of a file is its newest
+committed partition.  The partition's presence is the record that the file
+was applied, so data and bookkeeping commit together, atomically for all the
+files of one run.  Every applied file also gets one marker row, so a file that
+contributes no data is still recorded.  A rerun, or a reload of one file,
+supersedes only that file's partition.
 """
 
 from __future__ import annotations
@@ -13,16 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.workspace import list_subdirs, path_exists
+from ledgerline.sinks.versions import latest_partitions, read_latest_partitions, write_version
 
 MARKER = "_file_marker"
 PARTITION = "batch_id"
 
 
 def applied_files(spark: SparkSession, path: str) -> set[int]:
-    """Ids of the files whose partition exists under ``path`` (a listing, no data read)."""
-    prefix = f"{PARTITION}="
-    return {int(d[len(prefix):]) for d in list_subdirs(spark, path) if d.startswith(prefix)}
+    """Ids of the files with a committed partition under ``path`` (a listing, no data read)."""
+    return {int(b) for b in latest_partitions(spark, path, PARTITION)}
 
 
 def pending_files(batches: DataFrame, channel: str, done: set[int]) -> list[int]:
@@ -44,13 +45,13 @@ def write_file_partitions(df: DataFrame, files: list[int], path: str) -> None:
                                 T.StructType([T.StructField(PARTITION, T.LongType())]))
     markers = ids.select(*[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in data_cols],
                          F.lit(True).alias(MARKER), PARTITION)
-    (body.unionByName(markers).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(path))
+    rows = body.unionByName(markers)
+    write_version(path, lambda p: rows.write.mode("errorifexists").partitionBy(PARTITION).parquet(p))
 
 
 def read_file_partitions(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Data rows of all applied files (markers left out); empty with ``schema`` when none is applied."""
-    if not path_exists(spark, path):
-        empty = spark.createDataFrame([], schema)
-        return empty.withColumn(PARTITION, F.lit(None).cast("long"))
-    return spark.read.parquet(path).where(~F.col(MARKER)).drop(MARKER)
+    """Data rows of the current partition of every applied file (markers left out)."""
+    empty = (spark.createDataFrame([], schema).withColumn(MARKER, F.lit(False))
+             .withColumn(PARTITION, F.lit(None).cast("long")))
+    current = read_latest_partitions(spark, path, PARTITION, empty)
+    return current.where(~F.col(MARKER)).drop(MARKER).withColumn(PARTITION, F.col(PARTITION).cast("long"))

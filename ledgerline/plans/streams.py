@@ -12,28 +12,35 @@ from ledgerline.streaming import sales as S
 from ledgerline.workspace import new_job_dir
 
 
-def _run(spark: SparkSession, source_dir: str, starter, job: str, root: str | None) -> DataFrame:
+def _run(spark: SparkSession, source_dir: str, starter, job: str, root: str | None, reader) -> DataFrame:
     root = root or new_job_dir(spark, job)
     table = f"{root}/table"
     starter(spark, source_dir, table, f"{root}/checkpoint", once=True)
-    return S.read_month_table(spark, table)
+    return reader(spark, table)
+
+
+def _file_sink_table(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path)
 
 
 def stream_daily_category_sales(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    return _run(spark, source_dir, S.start_daily_sales, "stream_daily_category_sales", root)
+    return _run(spark, source_dir, S.start_daily_sales, "stream_daily_category_sales", root,
+                S.read_stream_table)
 
 
 def stream_sales_detail(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    return _run(spark, source_dir, S.start_sales_detail, "stream_sales_detail", root)
+    return _run(spark, source_dir, S.start_sales_detail, "stream_sales_detail", root, _file_sink_table)
 
 
 def stream_international_dedup(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    return _run(spark, source_dir, S.start_international_dedup, "stream_international_dedup", root)
+    return _run(spark, source_dir, S.start_international_dedup, "stream_international_dedup", root,
+                S.read_month_table)
 
 
 def stream_customer_daily_sales(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    return _run(spark, source_dir, S.start_customer_daily_sales, "stream_customer_daily_sales", root)
+    return _run(spark, source_dir, S.start_customer_daily_sales, "stream_customer_daily_sales", root,
+                S.read_month_table)
 
 
 def stream_sales_kpis(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    return _run(spark, source_dir, S.start_sales_kpis, "stream_sales_kpis", root)
+    return _run(spark, source_dir, S.start_sales_kpis, "stream_sales_kpis", root, S.read_stream_table)

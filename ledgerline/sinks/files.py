@@ -3,6 +3,10 @@
 CSV dialect: header line, fields with commas, quotes or line breaks quoted,
 quotes doubled, NULL as an empty field, an empty string as "", dates as
 YYYY-MM-DD.  Reading back with :func:`read_csv_archive` gives the same rows.
+
+A dated archive is a folder; each write adds a committed version inside it
+(see ``sinks.versions``), so a rerun on the same day replaces the archive's
+content without deleting the earlier write in place.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerline.sinks.tables import write_counted
+from ledgerline.sinks.versions import latest_version, write_version
 
 log = logging.getLogger(__name__)
 
@@ -37,18 +42,34 @@ def dated_name(prefix: str, run_date: _dt.date, sep: str = "-") -> str:
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
-    """Write ``df`` as a CSV data set at ``path`` (replacing it); return rows written.
+    """Write ``df`` as a new CSV version of the archive folder ``path``; return rows written.
 
     ``single_file`` writes one part file, keeping the rows' order: only for
     small, already ordered reports.
     """
     out = df.coalesce(1) if single_file else df
-    return write_counted(out, lambda w: w.mode("overwrite").options(**CSV_OPTIONS).csv(path))
+    rows = {}
+
+    def write(version_path):
+        rows["n"] = write_counted(
+            out, lambda w: w.mode("errorifexists").options(**CSV_OPTIONS).csv(version_path))
+
+    write_version(path, write)
+    return rows["n"]
+
+
+def current_csv_path(spark: SparkSession, path: str) -> str:
+    """The folder of the current version of the CSV archive ``path``."""
+    current = latest_version(spark, path)
+    if current is None:
+        raise FileNotFoundError(f"no committed CSV archive in {path}")
+    return current
 
 
 def read_csv_archive(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a CSV data set written by :func:`write_csv` with its schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    """Read the current version of a CSV archive written by :func:`write_csv` with its schema."""
+    return (spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true")
+            .csv(current_csv_path(spark, path)))
 
 
 def archive_csv(df: DataFrame, folder: str, prefix: str, run_date: _dt.date,

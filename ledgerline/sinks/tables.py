@@ -1,8 +1,11 @@
-"""Report tables stored as Parquet data sets below one warehouse folder.
-
-A table is the folder ``{root}/{name}``.  Replacing a table is Spark's
-overwrite write; the row count comes from an ``Observation`` on that same
-write, so counting costs no second pass over the data.
+"""Report tables stored as versioned Parquet data sets below one warehouse folder.
+
+A table is the folder ``{root}/{name}``; its content is the newest committed
+version inside it (see ``sinks.versions``).  Replacing a table writes a new
+version, so a replacement cut short by a failure leaves the previous content
+readable, and a table may be rebuilt from itself without first materialising
+the new rows.  The row count of a write comes from an ``Observation`` on that
+same write, so counting costs no second pass over the data.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.schemas import REPORT_TABLE_SCHEMAS
-from ledgerline.workspace import ensure_checkpoint_dir, path_exists
+from ledgerline.sinks.versions import latest_version, write_version
 
 
 def write_counted(df: DataFrame, writer_fn) -> int:
@@ -32,10 +35,15 @@ class ReportTables:
         self.root = root.rstrip("/")
 
     def path(self, name: str) -> str:
+        """The folder of table ``name`` (holding its versions)."""
         return f"{self.root}/{name}"
 
+    def current_path(self, name: str) -> str | None:
+        """The folder of the current version of table ``name``, or None."""
+        return latest_version(self.spark, self.path(name))
+
     def exists(self, name: str) -> bool:
-        return path_exists(self.spark, self.path(name))
+        return self.current_path(name) is not None
 
     def declare(self, schemas=None) -> list[str]:
         """Create each table that does not exist yet as an empty table; return those created.
@@ -45,30 +53,34 @@ class ReportTables:
         created = []
         for name, schema in (schemas or REPORT_TABLE_SCHEMAS).items():
             if not self.exists(name):
-                self.spark.createDataFrame([], schema).write.parquet(self.path(name))
+                self.replace(name, self.spark.createDataFrame([], schema))
                 created.append(name)
         return created
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        current = self.current_path(name)
+        if current is None:
+            raise FileNotFoundError(f"table {name!r} has no committed version in {self.path(name)}")
+        return self.spark.read.parquet(current)
 
     def replace(self, name: str, df: DataFrame, partition_by=None) -> int:
         """Replace table ``name`` with the rows of ``df``; return the rows written.
 
-        ``df`` must not read the table it replaces; use :meth:`replace_from_self` for that.
+        ``df`` may read the table it replaces: the new rows go to a new version.
         """
-        def write(w):
-            w = w.mode("overwrite")
-            if partition_by:
-                w = w.partitionBy(*partition_by)
-            w.parquet(self.path(name))
-        return write_counted(df, write)
+        rows = {}
 
-    def replace_from_self(self, name: str, df: DataFrame) -> int:
-        """Replace table ``name`` with ``df`` when ``df`` is computed from that same table.
+        def write(path):
+            def go(w):
+                w = w.mode("errorifexists")
+                if partition_by:
+                    w = w.partitionBy(*partition_by)
+                w.parquet(path)
+            rows["n"] = write_counted(df, go)
 
-        The new rows are first checkpointed to the shared checkpoint folder, which
-        cuts their lineage to the old files; only then are the old files replaced.
-        """
-        ensure_checkpoint_dir(self.spark)
-        return self.replace(name, df.checkpoint(eager=True))
+        write_version(self.path(name), write)
+        return rows["n"]
+
+    def replace_from_self(self, name: str, df: DataFrame) -> int:
+        """Replace table ``name`` with rows computed from that same table (a plain new version)."""
+        return self.replace(name, df)

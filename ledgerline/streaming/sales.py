@@ -9,12 +9,16 @@ group, so the streaming aggregates keep one state row per group.
 
 * daily_sales and the headline figures: one state row per (date, category),
   days times categories, not lines.  They run in complete mode into a
-  ``foreachBatch`` sink that overwrites the small target table.
+  ``foreachBatch`` sink that writes the small table as a new version.
 * international de-duplication: one state row per (date, customer, sku), which
   grows with the data.  It runs in update mode: each epoch brings only the keys
-  it changed, and the sink rewrites only the calendar months those keys fall
-  in (the table is partitioned by month), merging old rows of those months
-  with the changed keys.
+  it changed, and the sink writes new versions of only the calendar months
+  those keys fall in (the table is partitioned by month), merging the current
+  rows of those months with the changed keys.
+
+Tables are versioned folders (see ``sinks.versions``): readers see the newest
+committed version, and superseded versions written by the running stream are
+removed as it goes.
 
 Every sink is idempotent, so replaying an epoch after a failure gives the same
 table and the query's checkpoint makes the pipeline exactly-once.  The detail
@@ -32,6 +36,12 @@ from ledgerline.operators import reports as R
 from ledgerline.operators.cleaning import clean_international_lines, clean_marketplace_lines
 from ledgerline.operators.sales import daily_sales, international_sales, sales_detail
 from ledgerline.sources.report_tables import scan_international_report, scan_marketplace_report
+from ledgerline.sinks.versions import (
+    latest_version,
+    prune_superseded,
+    read_latest_partitions,
+    write_version,
+)
 from ledgerline.workspace import ensure_checkpoint_dir, path_exists
 
 MONTH = "_month"
@@ -60,12 +70,23 @@ def read_table_stream(spark: SparkSession, source_dir: str, name: str,
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(base)
 
 
-def _overwrite_table(path: str):
+def _new_version_sink(path: str, transform=None):
+    """A foreachBatch sink writing each epoch's rows as a new version of the table at ``path``."""
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        rows = transform(batch) if transform else batch
+        write_version(path, lambda p: rows.write.mode("errorifexists").parquet(p))
+        prune_superseded(batch.sparkSession, path)
     return write
 
 
+def read_stream_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a table written by a complete-mode stream sink."""
+    current = latest_version(spark, path)
+    if current is None:
+        raise FileNotFoundError(f"no committed version of the stream table at {path}")
+    return spark.read.parquet(current)
+
+
 def _run(query_writer, checkpoint: str, once: bool) -> StreamingQuery:
     writer = query_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
@@ -87,7 +108,7 @@ def start_daily_sales(spark: SparkSession, source_dir: str, table_path: str, che
                       once: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep daily_sales at ``table_path`` current from the marketplace line stream."""
     stream = daily_sales_stream(read_table_stream(spark, source_dir, "market_report", max_files_per_trigger))
-    return _run(stream.writeStream.outputMode("complete").foreachBatch(_overwrite_table(table_path)),
+    return _run(stream.writeStream.outputMode("complete").foreachBatch(_new_version_sink(table_path)),
                 checkpoint, once)
 
 
@@ -96,10 +117,8 @@ def start_sales_kpis(spark: SparkSession, source_dir: str, table_path: str, chec
     """Keep the one-row headline figures at ``table_path`` equal to sales_kpis of the current daily_sales."""
     stream = daily_sales_stream(read_table_stream(spark, source_dir, "market_report", max_files_per_trigger))
 
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        R.sales_kpis(batch).write.mode("overwrite").parquet(table_path)
-
-    return _run(stream.writeStream.outputMode("complete").foreachBatch(write), checkpoint, once)
+    sink = _new_version_sink(table_path, R.sales_kpis)
+    return _run(stream.writeStream.outputMode("complete").foreachBatch(sink), checkpoint, once)
 
 
 def start_sales_detail(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
@@ -114,9 +133,10 @@ def start_sales_detail(spark: SparkSession, source_dir: str, table_path: str, ch
 def upsert_months(batch: DataFrame, table_path: str, keys) -> list:
     """Merge the changed rows ``batch`` into the month-partitioned table at ``table_path``.
 
-    Old rows of the touched months whose key is in ``batch`` are replaced; other
-    months are not read or written.  Returns the touched months (at most one
-    per calendar month present in the epoch).
+    Current rows of the touched months whose key is in ``batch`` are replaced;
+    the merged months are written as a new version, and other months are not
+    read or written.  Returns the touched months (one per calendar month
+    present in the epoch).
     """
     spark = batch.sparkSession
     ensure_checkpoint_dir(spark)
@@ -125,20 +145,25 @@ def upsert_months(batch: DataFrame, table_path: str, keys) -> list:
     if not months:
         return []
     merged = changed
-    if path_exists(spark, table_path):
-        old = spark.read.parquet(table_path).where(F.col(MONTH).isin(months))
-        changed_keys = changed.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
-        cond = [old[k].eqNullSafe(changed_keys[f"_new_{k}"]) for k in keys]
-        merged = old.join(changed_keys, cond, "left_anti").unionByName(changed)
-    # The merged rows are read from the files they replace: cut that lineage first.
-    (merged.checkpoint(eager=True).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(table_path))
+    current = read_month_table(spark, table_path, keep_month=True, empty=changed.limit(0))
+    old = current.where(F.col(MONTH).isin(months))
+    changed_keys = changed.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+    cond = [old[k].eqNullSafe(changed_keys[f"_new_{k}"]) for k in keys]
+    merged = old.join(changed_keys, cond, "left_anti").unionByName(changed)
+    write_version(table_path, lambda p: merged.write.mode("errorifexists").partitionBy(MONTH).parquet(p))
+    prune_superseded(spark, table_path, MONTH)
     return months
 
 
-def read_month_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """A month-partitioned table written by the streaming sinks, without its partition column."""
-    return spark.read.parquet(table_path).drop(MONTH)
+def read_month_table(spark: SparkSession, table_path: str, keep_month: bool = False,
+                     empty: DataFrame | None = None) -> DataFrame:
+    """The current months of a month-partitioned stream table (without the month column by default)."""
+    if empty is None:
+        empty = spark.createDataFrame([], f"{MONTH} date")
+    df = read_latest_partitions(spark, table_path, MONTH, empty)
+    if MONTH in df.columns:
+        df = df.withColumn(MONTH, F.col(MONTH).cast("date"))
+    return df if keep_month else df.drop(MONTH)
 
 
 def start_international_dedup(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
@@ -173,10 +198,10 @@ def start_customer_daily_sales(spark: SparkSession, source_dir: str, table_path:
         months = upsert_months(batch, dedup_path, INTERNATIONAL_KEYS)
         if not months:
             return
-        (spark.read.parquet(dedup_path).where(F.col(MONTH).isin(months))
-         .groupBy(MONTH, "date", "customer")
-         .agg(F.sum("quantity").alias("total_qty"), F.sum("revenue").alias("total_revenue"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(MONTH).parquet(table_path))
+        sums = (read_month_table(spark, dedup_path, keep_month=True).where(F.col(MONTH).isin(months))
+                .groupBy(MONTH, "date", "customer")
+                .agg(F.sum("quantity").alias("total_qty"), F.sum("revenue").alias("total_revenue")))
+        write_version(table_path, lambda p: sums.write.mode("errorifexists").partitionBy(MONTH).parquet(p))
+        prune_superseded(spark, table_path, MONTH)
 
     return _run(stream.writeStream.outputMode("update").foreachBatch(write), checkpoint, once)

@@ -15,6 +15,12 @@ from tests.support import assert_matches_sql, assert_same_rows, duck_rows
 RUN = dt.datetime(2025, 3, 4, 5, 6, 7)
 
 
+def _current_version(folder):
+    versions = sorted(d for d in os.listdir(folder)
+                      if d.startswith("version=") and os.path.exists(os.path.join(folder, d, "_SUCCESS")))
+    return os.path.join(folder, versions[-1])
+
+
 def test_etl_run_loads_tables_and_archives(spark, sf_odd, scratch):
     summary = etl.run_etl(spark, sf_odd, warehouse_dir=scratch, run_time=RUN).first()
     tables = ReportTables(spark, scratch)
@@ -53,8 +59,8 @@ def test_archives_round_trip(spark, sf_odd, scratch, job, sql):
 def test_export_category_stats_keeps_report_order(spark, sf_odd, scratch):
     back = etl.export_category_stats(spark, sf_odd, output_dir=scratch, run_date=RUN.date())
     assert_matches_sql(back, reports.CATEGORY_STATS_SQL, sf_odd, ordered=True)
-    parts = [f for f in os.listdir(os.path.join(scratch, "category_stats_20250304.csv")) if f.endswith(".csv")]
-    assert len(parts) == 1
+    folder = _current_version(os.path.join(scratch, "category_stats_20250304.csv"))
+    assert len([f for f in os.listdir(folder) if f.endswith(".csv")]) == 1
 
 
 def test_missing_input_is_named(spark, sf_small, scratch):
@@ -90,7 +96,7 @@ def test_declare_is_idempotent(spark, scratch):
 
 def test_category_stats_csv_has_nulls_as_empty_fields(spark, sf_mid, scratch):
     etl.export_category_stats(spark, sf_mid, output_dir=scratch, run_date=RUN.date())
-    folder = os.path.join(scratch, "category_stats_20250304.csv")
+    folder = _current_version(os.path.join(scratch, "category_stats_20250304.csv"))
     part = [f for f in os.listdir(folder) if f.endswith(".csv")][0]
     with open(os.path.join(folder, part), encoding="utf-8") as fh:
         header = fh.readline().strip()
@@ -106,3 +112,13 @@ def test_etl_records_stage_counts_without_extra_passes(spark, sf_odd, scratch):
     recorded = ReportTables(spark, scratch).read("stage_row_counts")
     assert_same_rows(sorted(map(tuple, recorded.collect())),
                      sorted(map(tuple, quality.stage_row_counts(spark, sf_odd).collect())))
+
+
+def test_rerun_replaces_by_new_versions_and_keeps_old_ones(spark, sf_small, scratch):
+    etl.run_etl(spark, sf_small, warehouse_dir=scratch, run_time=RUN)
+    first = ReportTables(spark, scratch).current_path("daily_sales")
+    etl.run_etl(spark, sf_small, warehouse_dir=scratch, run_time=RUN)
+    second = ReportTables(spark, scratch).current_path("daily_sales")
+    assert first != second and os.path.isdir(first.replace("file:", ""))
+    archive = os.path.join(scratch, "archive", "amazon_sales-20250304.csv")
+    assert len([d for d in os.listdir(archive) if d.startswith("version=")]) == 2

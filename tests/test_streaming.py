@@ -47,4 +47,5 @@ def test_stream_restarts_from_checkpoint(spark, sf_odd, scratch, starter, sql, t
         q.awaitTermination(0.5)
     q.stop()
     starter(spark, landing, out, ckpt, once=True, max_files_per_trigger=1)
-    assert_matches_sql(S.read_month_table(spark, out), sql, sf_odd)
+    readers = {S.start_daily_sales: S.read_stream_table, S.start_sales_detail: lambda s, p: s.read.parquet(p)}
+    assert_matches_sql(readers.get(starter, S.read_month_table)(spark, out), sql, sf_odd)
