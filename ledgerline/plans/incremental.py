@@ -214,8 +214,8 @@ def rebuild_daily_sales_range(spark: SparkSession, source_dir: str, tables: Repo
                               first: _dt.date, last: _dt.date) -> DataFrame:
     """Recompute daily_sales rows dated ``first``..``last`` from the whole report; keep the rest.
 
-    Groups of the range that no longer have lines disappear.  The new table is
-    computed from the old one, so it is checkpointed before the old files are replaced.
+    Groups of the range that no longer have lines disappear.  The new rows are
+    computed from the current version and written as the next one.
     """
     in_range = F.col("date").between(F.lit(first), F.lit(last))
     kept = tables.read("daily_sales").where(~in_range | F.col("date").isNull())
