@@ -144,7 +144,12 @@ def apply_international_sales(spark: SparkSession, source_dir: str, root: str,
         order = pair_order(F.col("_arrival"), F.col("line_no"))
         firsts = first_line_per_key(lines, ["date", "customer", "sku"], order,
                                     ["batch_id", "quantity", "revenue"])
-        present = existing.select("date", "customer", "sku")
+        # Only keys on the dates the new lines touch can collide: cut the existing
+        # keys to those dates (one row per date, size-checked broadcast) before
+        # the anti-join shuffles them.
+        dates = firsts.select("date").distinct()
+        present = (existing.select("date", "customer", "sku")
+                   .join(bounded_broadcast(dates), "date", "left_semi"))
         cond = [firsts[k].eqNullSafe(present[k]) for k in ("date", "customer", "sku")]
         new_keys = firsts.join(present, cond, "left_anti")
         write_file_partitions(new_keys, files, path)
