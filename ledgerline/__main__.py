@@ -27,7 +27,7 @@ def _report_jobs() -> dict:
         "customer_daily_sales", "top_customers", "daily_category_size", "sku_performance",
         "daily_timeline", "distinct_categories", "default_categories", "recent_customer_sales",
         "default_category_timeline", "formatted_kpis", "formatted_sku_performance",
-        "channel_daily_revenue", "distinct_orders_by_day")}
+        "channel_daily_revenue", "distinct_orders_by_day", "order_status_mix")}
     jobs.update({n: getattr(quality, n) for n in (
         "stage_row_counts", "validate_report_batches", "late_lines_by_batch", "repeated_report_lines")})
     return jobs

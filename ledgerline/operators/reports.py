@@ -173,3 +173,40 @@ def distinct_orders_by_day(clean_lines: DataFrame) -> DataFrame:
                  .groupBy("date", "category", "order_id").agg(F.count(F.lit(1)).alias("_lines")))
     return per_order.groupBy("date", "category").agg(
         F.count("order_id").alias("orders"), F.sum("_lines").cast("long").alias("lines"))
+
+
+# Status groups of marketplace order lines, keyed by trimmed lower-case status text;
+# any other status (damaged, lost, missing) is 'other'.
+STATUS_GROUPS = {
+    "shipped": "delivered",
+    "shipped - delivered to buyer": "delivered",
+    "pending": "in_transit",
+    "pending - waiting for pick up": "in_transit",
+    "shipping": "in_transit",
+    "shipped - picked up": "in_transit",
+    "shipped - out for delivery": "in_transit",
+    "cancelled": "cancelled",
+    "shipped - returned to seller": "returned",
+    "shipped - returning to seller": "returned",
+    "shipped - rejected by buyer": "returned",
+}
+STATUS_GROUP_NAMES = ("delivered", "in_transit", "cancelled", "returned", "other")
+
+
+def order_status_mix(current_lines: DataFrame) -> DataFrame:
+    """Per month of order date and category: order lines by status group, and the shares cancelled and returned.
+
+    ``current_lines`` holds one row per (order_id, sku) in its latest reported
+    state, so a line re-reported with a newer status counts once, under that
+    status.  Undated lines form the NULL month; a NULL category is 'Unknown'.
+    """
+    pairs = [F.lit(x) for kv in STATUS_GROUPS.items() for x in kv]
+    group = F.coalesce(F.try_element_at(F.create_map(*pairs), F.lower(F.trim(F.col("status")))),
+                       F.lit("other"))
+    staged = current_lines.select(F.trunc("date", "month").cast("date").alias("month"),
+                                  F.coalesce("category", F.lit("Unknown")).alias("category"),
+                                  group.alias("_group"))
+    counts = [F.count_if(F.col("_group") == g).alias(g) for g in STATUS_GROUP_NAMES]
+    return (staged.groupBy("month", "category").agg(F.count(F.lit(1)).alias("lines"), *counts)
+            .withColumn("cancelled_share", F.col("cancelled") / F.col("lines"))
+            .withColumn("returned_share", F.col("returned") / F.col("lines")))

@@ -47,7 +47,7 @@ INTERNATIONAL = "international"
 
 INTERNATIONAL_SALES_COLUMNS = "date date, customer string, sku string, quantity double, revenue double"
 ORDER_LINE_STATE_COLUMNS = ("order_id string, sku string, received_at timestamp, line_no bigint, "
-                            "status string, order_date string, qty double, amount double")
+                            "status string, order_date string, qty double, amount double, category string")
 
 
 def _path(root: str, name: str) -> str:
@@ -160,18 +160,20 @@ def apply_international_sales(spark: SparkSession, source_dir: str, root: str,
 def order_line_state(lines: DataFrame) -> DataFrame:
     """Per (order_id, sku) and file: the file's latest line (largest line_no)."""
     keyed = lines.where(F.col("order_id").isNotNull() & F.col("sku").isNotNull())
-    latest = [F.max_by(F.col(c), F.col("line_no")).alias(c) for c in ("status", "order_date", "qty", "amount")]
+    latest = [F.max_by(F.col(c), F.col("line_no")).alias(c)
+              for c in ("status", "order_date", "qty", "amount", "category")]
     return (keyed.groupBy("order_id", "sku", "batch_id", "received_at")
             .agg(F.max("line_no").alias("line_no"), *latest))
 
 
-def fold_order_lines(state: DataFrame) -> DataFrame:
+def fold_order_lines(state: DataFrame, with_category: bool = False) -> DataFrame:
     """The current line of each (order_id, sku): newest file by received_at, then batch_id, line_no.
 
     Files are numbered in arrival order over the distinct applied files (a
     window over one row per file), and (file number, line_no) is packed into
     one order key, so the fold is a hash aggregate.  ``times_reported`` is the
-    number of files holding the key (one state row per file).
+    number of files holding the key (one state row per file).  ``with_category``
+    adds the current line's category.
     """
     files = state.select("batch_id", "received_at").distinct()
     ranked = files.select("batch_id", F.row_number().over(
@@ -179,10 +181,20 @@ def fold_order_lines(state: DataFrame) -> DataFrame:
     # One row per applied file: broadcast after counting them.
     keyed = state.join(bounded_broadcast(ranked), "batch_id")
     order = pair_order(F.col("_file_rank"), F.col("line_no"))
-    newest = [F.max_by(F.col(c), order).alias(c) for c in ("batch_id", "status", "order_date", "qty", "amount")]
+    newest = [F.max_by(F.col(c), order).alias(c)
+              for c in ("batch_id", "status", "order_date", "qty", "amount", "category")]
+    extra = ["category"] if with_category else []
     return (keyed.groupBy("order_id", "sku").agg(*newest, F.count(F.lit(1)).alias("times_reported"))
             .select("order_id", "sku", "batch_id", "status", parse_mdy(F.col("order_date")).alias("date"),
-                    "qty", "amount", "times_reported"))
+                    "qty", "amount", "times_reported", *extra))
+
+
+def current_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The latest reported line of every (order_id, sku) over all delivered marketplace files, with category."""
+    batches = read_report_batches(spark, source_dir).where(F.col("channel") == MARKETPLACE)
+    arrivals = batches.select("batch_id", "received_at")
+    lines = frames.scanned_marketplace(spark, source_dir).join(bounded_broadcast(arrivals), "batch_id")
+    return fold_order_lines(order_line_state(lines), with_category=True)
 
 
 def apply_order_line_status(spark: SparkSession, source_dir: str, root: str,

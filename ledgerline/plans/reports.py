@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import reports as R
 from ledgerline.plans import frames
+from ledgerline.plans.incremental import current_order_lines
 from ledgerline.plans.sql_views import (
     CLEAN_MARKETPLACE_SQL,
+    SCANNED_MARKETPLACE_SQL,
     DAILY_SALES_SQL,
     INTERNATIONAL_SALES_SQL,
     SALES_DETAIL_SQL,
+    mdy_sql,
 )
 
 # Categories the category timeline shows unless told otherwise: the coded categories.
@@ -116,6 +119,35 @@ FROM ({SALES_KPIS_SQL}) k
 """
 
 
+_STATUS_CASES = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in R.STATUS_GROUPS.items())
+
+ORDER_STATUS_MIX_SQL = f"""
+WITH current AS (
+  SELECT * FROM (
+    SELECT s.*, row_number() OVER (PARTITION BY s.order_id, s.sku
+                                   ORDER BY b.received_at DESC, s.batch_id DESC, s.line_no DESC) AS rn
+    FROM ({SCANNED_MARKETPLACE_SQL}) s JOIN report_batches b
+      ON b.batch_id = s.batch_id AND b.channel = 'marketplace'
+    WHERE s.order_id IS NOT NULL AND s.sku IS NOT NULL
+  ) r WHERE rn = 1
+), grouped AS (
+  SELECT date_trunc('month', {mdy_sql('order_date')})::DATE AS month,
+         coalesce(category, 'Unknown') AS category,
+         coalesce(CASE lower(trim(status)) {_STATUS_CASES} END, 'other') AS g
+  FROM current
+)
+SELECT month, category, count(*) AS lines,
+       count(*) FILTER (WHERE g = 'delivered') AS delivered,
+       count(*) FILTER (WHERE g = 'in_transit') AS in_transit,
+       count(*) FILTER (WHERE g = 'cancelled') AS cancelled,
+       count(*) FILTER (WHERE g = 'returned') AS returned,
+       count(*) FILTER (WHERE g = 'other') AS other,
+       count(*) FILTER (WHERE g = 'cancelled') / count(*) AS cancelled_share,
+       count(*) FILTER (WHERE g = 'returned') / count(*) AS returned_share
+FROM grouped GROUP BY month, category
+"""
+
+
 def sales_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.sales_kpis(frames.daily_sales_rows(spark, source_dir))
 
@@ -192,3 +224,8 @@ def channel_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def distinct_orders_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.distinct_orders_by_day(frames.cleaned_marketplace(spark, source_dir))
+
+
+def order_status_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly mix of delivered, in-transit, cancelled and returned order lines per category."""
+    return R.order_status_mix(current_order_lines(spark, source_dir))

@@ -26,6 +26,7 @@ CASES = [
     (P.channel_daily_revenue, P.CHANNEL_DAILY_REVENUE_SQL, False),
     (P.distinct_orders_by_day, P.DISTINCT_ORDERS_BY_DAY_SQL, False),
     (P.formatted_kpis, P.FORMATTED_KPIS_SQL, False),
+    (P.order_status_mix, P.ORDER_STATUS_MIX_SQL, False),
 ]
 
 
