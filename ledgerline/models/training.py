@@ -105,7 +105,7 @@ def fit_boosted(train: DataFrame, features, params: BoostedParams = BoostedParam
                        maxIter=params.trees, maxDepth=params.max_depth,
                        stepSize=params.learning_rate / 2.0, subsamplingRate=params.row_sample,
                        featureSubsetStrategy=str(params.feature_sample), maxBins=params.max_bins,
-                       seed=params.seed, checkpointInterval=10, cacheNodeIds=True)
+                       seed=params.seed, checkpointInterval=10, cacheNodeIds=False)
     return Pipeline(stages=[_assembler(features), gbt]).fit(train)
 
 
