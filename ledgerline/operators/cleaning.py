@@ -125,8 +125,27 @@ def quarantine_international_lines(raw: DataFrame) -> DataFrame:
     cond = [lines[k].eqNullSafe(kept[f"{k}_k"]) for k in keys]
     is_kept = report_order() == F.col("_kept")
     repeats = F.when(is_kept, F.col("_copies") - 1).otherwise(F.col("_copies"))
-    expanded = (lines.join(kept, cond, "inner").withColumn("_repeats", repeats)
-                .where(F.col("_repeats") > 0)
-                .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_repeats").cast("int"))))
-                .select(*cols, F.lit("repeat_key").alias("reason")))
+    counted = (lines.join(kept, cond, "inner").withColumn("_repeats", repeats)
+               .where(F.col("_repeats") > 0).select(*cols, "_repeats"))
+    expanded = expand_counts(counted, "_repeats", cols).select(*cols, F.lit("repeat_key").alias("reason"))
     return rejected.unionByName(expanded)
+
+
+# Most copies one output task expands from a single counted row.
+COPY_CHUNK = 10_000
+
+
+def expand_counts(df: DataFrame, count_col: str, keys, chunk: int = COPY_CHUNK) -> DataFrame:
+    """One output row per unit of ``count_col`` (rows with a count of n come back n times).
+
+    A row is first cut into chunks of at most ``chunk`` copies, and the chunks
+    are hashed over the cluster before they are expanded, so a line delivered
+    a billion times is expanded by many tasks and never held as one array.
+    """
+    n = F.col(count_col).cast("long")
+    chunks = (df.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"),
+                                                            F.floor((n - 1) / chunk).cast("long"))))
+              .withColumn("_n", F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk)))
+    spread = chunks.repartition(*[F.col(k) for k in keys], F.col("_chunk"))
+    return (spread.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int"))))
+            .drop("_chunk", "_n", "_copy", count_col))

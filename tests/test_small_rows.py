@@ -119,3 +119,13 @@ def test_daily_sales_matches_brute_force_on_dirty_rows(spark):
         acc[1] += qty
         acc[2] += 1 if _tok(rec["order_id"]) is not None else 0
     assert_same_rows(got, [k + tuple(v) for k, v in expected.items()])
+
+
+def test_expand_counts_cuts_large_counts_into_chunks(spark):
+    from ledgerline.operators.cleaning import expand_counts
+
+    df = spark.createDataFrame([("a", 25_003), ("b", 1), ("c", 10_000)], "k string, n long")
+    out = expand_counts(df, "n", ["k"], chunk=1000)
+    counts = {r["k"]: r["count"] for r in out.groupBy("k").count().collect()}
+    assert counts == {"a": 25_003, "b": 1, "c": 10_000}
+    assert out.columns == ["k"]
