@@ -42,7 +42,7 @@ from ledgerline.sinks.versions import (
     read_latest_partitions,
     write_version,
 )
-from ledgerline.workspace import ensure_checkpoint_dir, path_exists
+from ledgerline.workspace import path_exists
 
 MONTH = "_month"
 INTERNATIONAL_KEYS = ("date", "customer", "sku")
@@ -139,20 +139,24 @@ def upsert_months(batch: DataFrame, table_path: str, keys) -> list:
     present in the epoch).
     """
     spark = batch.sparkSession
-    ensure_checkpoint_dir(spark)
-    changed = batch.withColumn(MONTH, F.trunc("date", "month").cast("date")).checkpoint(eager=True)
-    months = [r[0] for r in changed.select(MONTH).distinct().collect()]
-    if not months:
-        return []
-    merged = changed
-    current = read_month_table(spark, table_path, keep_month=True, empty=changed.limit(0))
-    old = current.where(F.col(MONTH).isin(months))
-    changed_keys = changed.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
-    cond = [old[k].eqNullSafe(changed_keys[f"_new_{k}"]) for k in keys]
-    merged = old.join(changed_keys, cond, "left_anti").unionByName(changed)
-    write_version(table_path, lambda p: merged.write.mode("errorifexists").partitionBy(MONTH).parquet(p))
-    prune_superseded(spark, table_path, MONTH)
-    return months
+    # The epoch's rows are used three times; an epoch can always be recomputed
+    # from its fixed source offsets, so caching (not checkpoint files that would
+    # pile up epoch after epoch) is enough.
+    changed = batch.withColumn(MONTH, F.trunc("date", "month").cast("date")).persist()
+    try:
+        months = [r[0] for r in changed.select(MONTH).distinct().collect()]
+        if not months:
+            return []
+        current = read_month_table(spark, table_path, keep_month=True, empty=changed.limit(0))
+        old = current.where(F.col(MONTH).isin(months))
+        changed_keys = changed.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+        cond = [old[k].eqNullSafe(changed_keys[f"_new_{k}"]) for k in keys]
+        merged = old.join(changed_keys, cond, "left_anti").unionByName(changed)
+        write_version(table_path, lambda p: merged.write.mode("errorifexists").partitionBy(MONTH).parquet(p))
+        prune_superseded(spark, table_path, MONTH)
+        return months
+    finally:
+        changed.unpersist()
 
 
 def read_month_table(spark: SparkSession, table_path: str, keep_month: bool = False,
