@@ -98,9 +98,14 @@ def prune_superseded(spark: SparkSession, folder: str, column: str | None = None
     for path in versions:
         if path not in _WRITTEN_HERE:
             continue
-        for d in list_subdirs(spark, path):
-            part = f"{path}/{d}"
-            if d.startswith(f"{column}=") and part not in current:
+        parts = [f"{path}/{d}" for d in list_subdirs(spark, path) if d.startswith(f"{column}=")]
+        if parts and not any(p in current for p in parts):
+            # Nothing in this version is current any more: drop it whole, so listings stay short.
+            _delete(spark, path)
+            _WRITTEN_HERE.discard(path)
+            continue
+        for part in parts:
+            if part not in current:
                 _delete(spark, part)
 
 

@@ -46,3 +46,13 @@ def test_partition_versions_keep_the_newest_per_value(spark, scratch):
     V.prune_superseded(spark, folder, "k")
     rows = sorted((int(r["k"]), r["v"]) for r in V.read_latest_partitions(spark, folder, "k", empty).collect())
     assert rows == [(1, "a"), (2, "B")]
+
+
+def test_fully_superseded_partition_versions_are_removed(spark, scratch):
+    folder = os.path.join(scratch, "q")
+    one = spark.createDataFrame([(1, "a")], "k long, v string")
+    first = V.write_version(folder, lambda p: one.write.partitionBy("k").parquet(p))
+    V.write_version(folder, lambda p: one.write.partitionBy("k").parquet(p))
+    V.prune_superseded(spark, folder, "k")
+    assert not os.path.exists(first.replace("file:", ""))
+    assert len(V.committed_versions(spark, folder)) == 1
