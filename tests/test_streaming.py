@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,3 +50,28 @@ def test_stream_restarts_from_checkpoint(spark, sf_odd, scratch, starter, sql, t
     starter(spark, landing, out, ckpt, once=True, max_files_per_trigger=1)
     readers = {S.start_daily_sales: S.read_stream_table, S.start_sales_detail: lambda s, p: s.read.parquet(p)}
     assert_matches_sql(readers.get(starter, S.read_month_table)(spark, out), sql, sf_odd)
+
+
+def test_an_epoch_writes_only_the_months_it_touches(spark, sf_odd, scratch):
+    from ledgerline.sinks.versions import committed_versions
+
+    landing = os.path.join(scratch, "landing")
+    intl = spark.read.parquet(f"{sf_odd}/intl_report.parquet")
+    intl.write.parquet(os.path.join(landing, "intl_report.parquet"))
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    S.start_international_dedup(spark, landing, out, ckpt, once=True)
+    before = S.read_month_table(spark, out).count()
+    # A later made-up file: lines of one month only, as new lines of a new file.
+    one_month = (intl.where(F.col("sale_date").rlike("^0?3-[0-9]{1,2}-23$"))
+                 .withColumn("batch_id", F.lit(9_999_999).cast("long")))
+    assert one_month.count() > 0
+    staging = os.path.join(scratch, "staging")
+    one_month.coalesce(1).write.parquet(staging)
+    part = [f for f in os.listdir(staging) if f.endswith(".parquet")][0]
+    shutil.copy(os.path.join(staging, part), os.path.join(landing, "intl_report.parquet", "part-late.parquet"))
+    S.start_international_dedup(spark, landing, out, ckpt, once=True)
+    newest = committed_versions(spark, out)[-1]
+    months = [d for d in os.listdir(os.path.join(out, newest)) if d.startswith("_month=")]
+    assert months == ["_month=2023-03-01"]
+    # The new file comes later in report order, so no kept row changes and none is added twice.
+    assert S.read_month_table(spark, out).count() == before
