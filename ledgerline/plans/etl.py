@@ -22,6 +22,7 @@ from ledgerline.functions.dates import parse_mdy
 from ledgerline.functions.numbers import parse_plain_number
 from ledgerline.models import training as MT
 from ledgerline.operators import reports as R
+from ledgerline.operators.quality import international_stage_counts
 from ledgerline.operators.cleaning import clean_international_lines, clean_marketplace_lines, is_shipped
 from ledgerline.operators.sales import daily_sales_from_detail, international_sales, sales_detail
 from ledgerline.plans import frames
@@ -113,9 +114,14 @@ def run_etl(spark: SparkSession, source_dir: str, warehouse_dir: str | None = No
     stages = dict(market_stages.get)
     stage_rows = [("marketplace", k, int(stages.get(k, 0))) for k in ("read", "shipped", "dated")]
     stage_rows.append(("marketplace", "daily_groups", daily_rows))
-    stage_rows += [("international", k, int(v)) for k, v in intl_stages.items()]
-    stage_rows.append(("international", "unique", intl_rows))
-    stage_rows.append(("international", "duplicates_removed", int(intl_stages.get("dated", 0)) - intl_rows))
+    if intl_stages:
+        stage_rows += [("international", k, int(v)) for k, v in intl_stages.items()]
+        stage_rows.append(("international", "unique", intl_rows))
+        stage_rows.append(("international", "duplicates_removed", int(intl_stages["dated"]) - intl_rows))
+    else:
+        # Nothing was written, so nothing was observed: count the (few) surviving stages directly.
+        counts = international_stage_counts(read_intl_report(spark, source_dir), clean_intl.limit(0))
+        stage_rows += [(r["channel"], r["stage"], int(r["row_count"])) for r in counts.collect()]
     log.info("stage row counts: %s", stage_rows)
     tables.replace("stage_row_counts", spark.createDataFrame(stage_rows, STAGE_COUNTS_SCHEMA))
 

@@ -86,6 +86,8 @@ def test_empty_international_input_keeps_previous_table(spark, sf_small, scratch
     summary = etl.run_etl(spark, src, warehouse_dir=wh, run_time=RUN).first()
     assert summary["international_records"] == 0
     assert ReportTables(spark, wh).read("international_sales").count() == before
+    stages = {(r[0], r[1]): r[2] for r in ReportTables(spark, wh).read("stage_row_counts").collect()}
+    assert stages[("international", "read")] == 0 and stages[("international", "unique")] == 0
 
 
 def test_declare_is_idempotent(spark, scratch):
