@@ -35,6 +35,7 @@ from ledgerline.plans import frames
 from ledgerline.plans.sql_views import CLEAN_INTERNATIONAL_SQL, SCANNED_MARKETPLACE_SQL, mdy_sql
 from ledgerline.schemas import DAILY_SALES_SCHEMA, SALES_DETAIL_SCHEMA
 from ledgerline.sinks.tables import ReportTables
+from ledgerline.sinks.versions import latest_version
 from ledgerline.sources.report_tables import read_report_batches
 from ledgerline.workspace import new_job_dir
 
@@ -104,13 +105,29 @@ def apply_daily_sales(spark: SparkSession, source_dir: str, root: str,
     """Merge each marketplace file not yet applied into daily_sales; return daily_sales.
 
     ``max_files`` limits how many pending files this run takes (the rest wait
-    for the next run), e.g. to bound one run's work.
+    for the next run), e.g. to bound one run's work.  A run with nothing new to
+    apply leaves the published table as it is.
     """
-    _apply_daily(spark, source_dir, root,
-                 _marketplace_pending(spark, source_dir, root, DAILY_BY_FILE, max_files))
+    files = _marketplace_pending(spark, source_dir, root, DAILY_BY_FILE, max_files)
+    if not files and _published_after_state(spark, root):
+        return ReportTables(spark, root).read("daily_sales")
+    _apply_daily(spark, source_dir, root, files)
     return publish_daily_sales(spark, root)
 
 
+def _published_after_state(spark: SparkSession, root: str) -> bool:
+    """True when daily_sales was published after the newest per-file state version.
+
+    A run stopped between committing file state and publishing leaves the
+    published table older than the state; the next run then publishes again.
+    """
+    published = latest_version(spark, _path(root, "daily_sales"))
+    state = latest_version(spark, _path(root, DAILY_BY_FILE))
+    if published is None:
+        return False
+    return state is None or published.rsplit("/", 1)[-1] > state.rsplit("/", 1)[-1]
+
+
 def apply_sales_detail(spark: SparkSession, source_dir: str, root: str,
                        max_files: int | None = None) -> DataFrame:
     """Append the shipped lines of each marketplace file not yet applied; return sales_detail."""

@@ -94,3 +94,16 @@ def test_rebuild_range_keeps_other_dates(spark, sf_odd, scratch):
     ghosts = _rows(after.where("category = 'Ghost'"))
     assert ghosts == [(dt.date(2023, 2, 1), "Ghost", 2.0, 2.0, 2)]
     assert_same_rows(_rows(after.where("category != 'Ghost'")), before)
+
+
+def test_a_stop_before_publishing_is_repaired_by_the_next_run(spark, sf_odd, scratch):
+    from ledgerline.plans.incremental import _apply_daily, _marketplace_pending
+
+    # Apply every file's state but stop before publishing daily_sales.
+    _apply_daily(spark, sf_odd, scratch, _marketplace_pending(spark, sf_odd, scratch, I.DAILY_BY_FILE, None))
+    assert not ReportTables(spark, scratch).exists("daily_sales")
+    final = I.apply_daily_sales(spark, sf_odd, scratch)
+    assert_matches_sql(final, loads.LOAD_DAILY_SALES_SQL, sf_odd)
+    current = ReportTables(spark, scratch).current_path("daily_sales")
+    I.apply_daily_sales(spark, sf_odd, scratch)
+    assert ReportTables(spark, scratch).current_path("daily_sales") == current
