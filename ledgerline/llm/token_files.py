@@ -23,15 +23,23 @@ END_ID = 2
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 1 << 18
 # Words whose ids a worker remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
+MARKS = ".,;:!?"
 _docs_a_batch = 1000
 
 
+def byte_letters() -> dict[int, int]:
+    """The character that byte-level tokenizers write for each byte: itself if it is printable, else 256 and on."""
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    return {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in plain)}
+
+
 class WordEncoder:
     """Encodes texts with a byte-level BPE tokenizer, each distinct word only once.
 
-    Such a tokenizer never joins two words at a single space or line break between other characters,
-    so the ids of a text with no other white space are those of its words, each with the sign before it.
+    Such a tokenizer never joins two words at a single space or line break between other characters, nor
+    a letter and the mark after it.  So the ids of a text with no other white space are those of its
+    words, each with the sign before it, and those of a word with a mark are the word's and the mark's.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -40,27 +48,40 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        self.letters = byte_letters()
+        self.marks = dict(zip(MARKS, self._encode(list(MARKS)), strict=True))
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of new words.  A first word starts with a carriage return, which is not encoded."""
+        marked = {w for w in words if w[-1] in self.marks and w[:-1].isalpha()}
+        new = (words - marked) | {stem for w in marked if (stem := w[:-1]) not in self.known}
+        model, letters = self.tokenizer.model, self.letters
+        for w in filter(str.isalpha, new):  # one word of letters needs no splitting, only the model
+            tokens = model.tokenize((" " + w).encode().decode("latin-1").translate(letters))
+            self.known[w] = b"".join([t.id.to_bytes(4, "little") for t in tokens])
+        new = [w for w in new if not w.isalpha()]
+        texts = [w if w[0] == "\n" else w[1:] if w[0] == "\r" else " " + w for w in new]
+        self.known.update(zip(new, self._encode(texts), strict=True))
+        self.known.update({w: self.known[w[:-1]] + self.marks[w[-1]] for w in marked})
+
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         cut: list[list[str] | None] = []
-        new: dict[str, str] = {}
         if len(self.known) > REMEMBERED:
             self.known = {}
+        new: set[str] = set()
         for text in texts:
             words = None
             if text and text.replace("\n", " ") == " ".join(text.split()):
                 words = text.replace("\n", " \n").split(" ")
-                words[0] = "\r" + words[0]  # the first word has no sign before it
-                for w in words:
-                    if w not in self.known:
-                        new[w] = w if w[0] == "\n" else w[1:] if w[0] == "\r" else " " + w
+                words[0] = "\r" + words[0]
+                new.update(words)
             cut.append(words)
-        self.known.update(zip(new, self._encode(list(new.values())), strict=True))
+        self._learn(new.difference(self.known))
         whole = iter(self._encode([t for t, w in zip(texts, cut, strict=True) if w is None]))
         return [next(whole) if w is None else b"".join(map(self.known.__getitem__, w)) for w in cut]
 
