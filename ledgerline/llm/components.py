@@ -26,7 +26,7 @@ def components(edges: DataFrame) -> DataFrame:
     Two kinds of star alternate until nothing changes; each round at least halves long chains.  A node
     that is linked with itself only is left out.
     """
-    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
+    edges = saved(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct(), "edges")
     state = None
     while True:
         edges = saved(_star(_star(edges, True), False), "component-edges")

@@ -34,6 +34,8 @@ SCAN_COST = 8
 TILE_SHINGLES = 400_000
 RANGE_BYTES = 48 << 20
 MAX_COMMON = 500_000
+# Bits of the filter of possible documents.  Others that share a bit are looked at in vain.
+FILTER_BITS = 27
 _low = np.uint64((1 << 48) - 1)
 
 
@@ -166,6 +168,16 @@ def rare_shingles(shingles: np.ndarray, common: np.ndarray, seen: np.ndarray) ->
     return shingles[np.lexsort((shingles, count, shingles & np.uint64(1)))[: may_lack(len(shingles)) + 1]]
 
 
+def row_filter(rows: DataFrame) -> np.ndarray:
+    """A bit for each ``row``, at its lowest FILTER_BITS bits: a filter of fixed size, built by Spark."""
+    place = F.pmod("row", F.lit(1 << FILTER_BITS)) + 1  # Spark's bitmaps count from 1
+    found = rows.groupBy(F.bitmap_bucket_number(place).alias("k")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bits = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
+    for r in found.toLocalIterator():
+        bits[(r.k - 1) * len(r.bits) : r.k * len(r.bits)] = np.frombuffer(r.bits, np.uint8)
+    return bits
+
+
 def linked_by(posts: DataFrame) -> DataFrame:
     """Edges from each ``row`` to the least row that has the same ``key``."""
     least = posts.groupBy("key").agg(F.min("row").alias("b"), F.max("row").alias("last")).where("b <> last")
@@ -198,10 +210,11 @@ def connecting_links(rows: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int
 
 def compare_groups(sets: DataFrame, groups: DataFrame) -> DataFrame:
     """Edges that connect similar sets of one group, found in pairs of tiles of bounded size."""
-    sets = sets.join(groups.withColumnRenamed("node", "row"), "row")
-    tiles = sets.groupBy("component").agg(F.ceil(F.sum("n") / TILE_SHINGLES).alias("tiles"))
+    members = saved(sets.select("row", "n").join(groups.withColumnRenamed("node", "row"), "row"), "group-members")
+    tiles = members.groupBy("component").agg(F.ceil(F.sum("n") / TILE_SHINGLES).alias("tiles"))
+    members = members.join(tiles, "component").drop("n")
     tile, other = F.pmod(F.xxhash64("row"), F.col("tiles")), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    dealt = (sets.join(tiles, "component").select("component", "row", "shingles", tile.alias("tile"), other.alias("other"))
+    dealt = (sets.select("row", "shingles").join(members, "row").select("component", "row", "shingles", tile.alias("tile"), other.alias("other"))
              .select("component", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "row", "shingles"))
 
     def compare(table: pa.Table) -> pa.Table:
@@ -217,26 +230,33 @@ def document_components(docs: DataFrame) -> DataFrame:
     found, common = possible_documents(rows)
     common_, seen = common_shingles(common)
 
-    def read(batch):
-        sets = [shingle_set(t) for t in byte_texts(batch["text"])]
-        yield [batch["row"], [len(s) for s in sets], [xxhash.xxh3_128_digest(s.tobytes()) for s in sets], [s.tobytes() for s in sets]]
+    shared = docs.sparkSession.sparkContext.broadcast((row_filter(found.where("possible")), common_, seen))
 
-    sets = saved(map_batches(rows.join(found.where("possible"), "row", "left_semi").select("row", "text"), read,
-                             "row long, n int, digest binary, shingles binary"), "shingle-sets").where("n > 0")
-    equal = linked_by(sets.select("row", F.col("digest").alias("key")))
-    sets = sets.join(equal.select(F.col("a").alias("row")), "row", "left_anti")
+    def read(batch):
+        bits, common_, seen = shared.value
+        place = batch["row"].to_numpy() & ((1 << FILTER_BITS) - 1)
+        some = batch.filter(pa.array((bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)))
+        sets = [shingle_set(t) for t in byte_texts(some["text"])]
+        yield [some["row"], [len(s) for s in sets], [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
+               [rare_shingles(s, common_, seen).tobytes() for s in sets], [s.tobytes() for s in sets]]
+
+    sets = saved(map_batches(rows.select("row", "text"), read, "row long, n int, digest binary, rare binary, shingles binary")
+                 .where("n > 0"), "shingle-sets")
+    equal = saved(linked_by(sets.select("row", F.col("digest").alias("key"))), "equal-sets")
+    one_of_each = lambda part: part.join(equal.select(F.col("a").alias("row")), "row", "left_anti")
     small = subset_boundary()
 
     def post(keys):
         def run(batch):
-            own = [keys(np.frombuffer(b, np.uint64)) for b in batch["shingles"].to_pylist()]
+            own = [keys(np.frombuffer(b, np.uint64)) for b in batch["hashes"].to_pylist()]
             yield [np.repeat(batch["row"].to_numpy(), [len(k) for k in own]), [x for k in own for x in k]]
         return run
 
-    by_subset = linked_by(map_batches(sets.where(F.col("n") <= small), post(subset_keys), "row long, key binary"))
-    rare = post(lambda s: [x.tobytes() for x in rare_shingles(s, common_, seen)])
+    tiny = one_of_each(sets.where(F.col("n") <= small).select("row", F.col("shingles").alias("hashes")))
+    by_subset = linked_by(map_batches(tiny, post(subset_keys), "row long, key binary"))
     large = sets.where(F.col("n") > SIMILARITY * small // 100)
-    groups = components(linked_by(map_batches(large, rare, "row long, key binary")))
+    posts = map_batches(one_of_each(large.select("row", F.col("rare").alias("hashes"))), post(lambda h: h.view(np.int64)), "row long, key long")
+    groups = components(linked_by(posts))
     links = equal.unionByName(by_subset).unionByName(compare_groups(large, groups))
     linked = components(links).withColumnRenamed("node", "row")
     return (rows.select("doc", "row").join(linked, "row", "left").join(found.select("row", "n"), "row", "left")

@@ -122,7 +122,8 @@ def later_windows(docs: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
         first = np.maximum.accumulate(np.where(np.concatenate([[True], h[1:] != h[:-1]]), np.arange(len(h)), 0))
         later = (docs[k] != docs[k][first]) | (keys[k] != keys[k][first]) | (at != at[first])
         spread = h ^ (np.uint64(0x9E3779B97F4A7C15) * (np.arange(len(h), dtype=np.uint64) + np.uint64(1)))
-        yield [np.where(later, spread, h).view(np.int64), docs[k], keys[k], at.astype(np.int32), later]
+        back = np.lexsort((at, k))  # document order again: its columns then compress well
+        yield [np.where(later, spread, h).view(np.int64)[back], docs[k][back], keys[k][back], at.astype(np.int32)[back], later[back]]
 
     found = map_batches(rows, windows, "h long, doc long, row long, at int, later boolean")
     rank = F.rank().over(Window.partitionBy("later", "h").orderBy("doc", "row", "at"))
