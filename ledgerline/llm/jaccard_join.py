@@ -33,6 +33,8 @@ SIMILARITY = 75  # per cent
 SCAN_COST = 8
 TILE_SHINGLES = 400_000
 RANGE_BYTES = 48 << 20
+# Shingles of at least so many documents have their counts known, the most common ones first.
+COMMON = 8
 MAX_COMMON = 500_000
 # Bits of the filter of possible documents.  Others that share a bit are looked at in vain.
 FILTER_BITS = 27
@@ -126,7 +128,7 @@ def possible_documents(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         seen = np.bincount(which, np.concatenate([np.ones(len(single)), flat(table, "seen")]), len(hashes)).astype(np.int64)
         docs = np.repeat(flat(table, "row"), flat(table, "live"))
         docs, live = np.unique(docs[seen[which[: len(single)]] > 1], return_counts=True)
-        common = seen >= 32
+        common = seen >= COMMON
         out = [flat(own, "row"), flat(own, "n"), flat(own, "need"), flat(own, "live")]
         zero = np.zeros(len(docs), np.int64)
         out = [np.concatenate(x) for x in zip(out, (docs, zero, zero - 2**31, live), strict=True)]
