@@ -1,8 +1,7 @@
 """Near-duplicate join of documents on the Jaccard similarity of their 5-word shingle sets.
 
 The join is size-aware.  Small sets are linked through subsets: two sets of given sizes are similar
-exactly if they share a subset of a size that follows from theirs, so documents that emit an equal
-subset need no comparison.  The number of subsets soon outgrows the cost of a comparison; beyond that
+exactly if they share a subset of a size that follows from theirs, so no two of them are ever compared.  The number of subsets soon outgrows the cost of a comparison; beyond that
 boundary, large sets scan the inverted lists of their shingles and count what they share.
 
 Most documents resemble no other and leave early: a similar document lacks at most a known number of
@@ -31,8 +30,8 @@ SHINGLE = 5
 SIMILARITY = 75  # per cent
 # Comparing a set costs about this many subset keys for each of its shingles.
 SCAN_COST = 8
-TILE_SHINGLES = 400_000
-RANGE_BYTES = 48 << 20
+TILE_SHINGLES = 800_000
+RANGE_BYTES = 24 << 20
 # Shingles of at least so many documents have their counts known, the most common ones first.
 COMMON = 8
 MAX_COMMON = 500_000
@@ -69,13 +68,17 @@ def subset_boundary() -> int:
     return n
 
 
-def subset_keys(shingles: np.ndarray) -> set[bytes]:
-    """One key for each partner size and subset; two small sets are similar exactly if they share a key."""
-    n, keys = len(shingles), set()
+def subset_keys(shingles: np.ndarray) -> dict[bytes, bool]:
+    """A key for each partner size and subset, and whether the partner is no smaller.
+
+    Two small sets of different sizes are similar exactly if they share a key.  Sets that share one
+    are all similar to the smaller of the key's sizes, but the larger need not be to each other.
+    """
+    n, keys = len(shingles), {}
     for m in partner_sizes(n):
         head = bytes((min(n, m), max(n, m)))
-        keys.update(xxhash.xxh3_128_digest(head + np.array(c, np.uint64).tobytes())
-                    for c in combinations(shingles.tolist(), shared_at_least(n, m)))
+        for c in combinations(shingles.tolist(), shared_at_least(n, m)):
+            keys[xxhash.xxh3_128_digest(head + np.array(c, np.uint64).tobytes())] = n <= m
     return keys
 
 
@@ -180,10 +183,10 @@ def row_filter(rows: DataFrame) -> np.ndarray:
     return bits
 
 
-def linked_by(posts: DataFrame) -> DataFrame:
-    """Edges from each ``row`` to the least row that has the same ``key``."""
-    least = posts.groupBy("key").agg(F.min("row").alias("b"), F.max("row").alias("last")).where("b <> last")
-    return posts.join(least, "key").where("row <> b").select(F.col("row").alias("a"), "b").distinct()
+def linked_by(posts: DataFrame, centre: str = "true") -> DataFrame:
+    """Edges from each ``row`` to the least row that has the same ``key`` and for which ``centre`` holds."""
+    least = posts.groupBy("key").agg(F.min(F.when(F.expr(centre), F.col("row"))).alias("b"), F.min("row").alias("x"), F.max("row").alias("y"))
+    return posts.join(least.where("b IS NOT NULL AND x <> y").select("key", "b"), "key").where("row <> b").select(F.col("row").alias("a"), "b").distinct()
 
 
 def connecting_links(rows: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
@@ -248,16 +251,18 @@ def document_components(docs: DataFrame) -> DataFrame:
     one_of_each = lambda part: part.join(equal.select(F.col("a").alias("row")), "row", "left_anti")
     small = subset_boundary()
 
-    def post(keys):
-        def run(batch):
-            own = [keys(np.frombuffer(b, np.uint64)) for b in batch["hashes"].to_pylist()]
-            yield [np.repeat(batch["row"].to_numpy(), [len(k) for k in own]), [x for k in own for x in k]]
-        return run
+    def subsets(batch):
+        own = [subset_keys(np.frombuffer(b, np.uint64)) for b in batch["shingles"].to_pylist()]
+        yield [np.repeat(batch["row"].to_numpy(), [len(k) for k in own]), [x for k in own for x in k], [x for k in own for x in k.values()]]
+
+    def rarest(batch):
+        own = [np.frombuffer(b, np.int64) for b in batch["rare"].to_pylist()]
+        yield [np.repeat(batch["row"].to_numpy(), [len(k) for k in own]), np.concatenate([np.zeros(0, np.int64), *own])]
 
-    tiny = one_of_each(sets.where(F.col("n") <= small).select("row", F.col("shingles").alias("hashes")))
-    by_subset = linked_by(map_batches(tiny, post(subset_keys), "row long, key binary"))
+    tiny = one_of_each(sets.where(F.col("n") <= small).select("row", "shingles"))
+    by_subset = linked_by(map_batches(tiny, subsets, "row long, key binary, smaller boolean"), "smaller")
     large = sets.where(F.col("n") > SIMILARITY * small // 100)
-    posts = map_batches(one_of_each(large.select("row", F.col("rare").alias("hashes"))), post(lambda h: h.view(np.int64)), "row long, key long")
+    posts = map_batches(one_of_each(large.select("row", "rare")), rarest, "row long, key long")
     groups = components(linked_by(posts))
     links = equal.unionByName(by_subset).unionByName(compare_groups(large, groups))
     linked = components(links).withColumnRenamed("node", "row")
