@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Month and day of one or two digits, a two-digit year, '-' between.
-MDY_PATTERN = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{2}$"
+MDY_PATTERN = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{2}\z"
 # Two-digit years from this value on are read as 19xx, below it as 20xx.
 CENTURY_PIVOT = 69
 

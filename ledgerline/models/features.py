@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 
 from ledgerline.functions.codes import CATEGORY_CODES, SIZE_CODES, code_of
 from ledgerline.operators.joins import bounded_broadcast
+from ledgerline.workspace import ensure_checkpoint_dir
 
 # Features of the linear model, in model order.
 LINEAR_FEATURES = ("day_of_week", "day_of_month", "month", "is_weekend", "category_encoded",
@@ -60,6 +61,12 @@ def category_mean_amount(training: DataFrame) -> DataFrame:
     return means.select("category", F.coalesce(F.col("mean_amount"), fallback).alias("mean_amount"))
 
 
+def fitted_means(training: DataFrame) -> DataFrame:
+    """The category means, computed once and kept in the checkpoint folder: they are counted, joined and saved."""
+    ensure_checkpoint_dir(training.sparkSession)
+    return category_mean_amount(training).checkpoint(eager=True)
+
+
 def join_category_means(features: DataFrame, means: DataFrame,
                         max_broadcast: int = MAX_BROADCAST_CATEGORIES) -> DataFrame:
     """Add ``category_target_enc`` from ``means``; a category without a mean gives NULL.
@@ -76,7 +83,7 @@ def join_category_means(features: DataFrame, means: DataFrame,
 
 def target_encode_category(features: DataFrame, training: DataFrame) -> DataFrame:
     """engineer_features rows with the category mean amount of all training rows attached."""
-    return join_category_means(features, category_mean_amount(training))
+    return join_category_means(features, fitted_means(training))
 
 
 def complete_rows(df: DataFrame, features) -> DataFrame:
@@ -109,16 +116,12 @@ def feature_cardinality(df: DataFrame, features, model: str) -> DataFrame:
                     order[F.col("feature")].cast("int").alias("position")))
 
 
-def kept_features(cardinality: DataFrame) -> list[str]:
-    """Features with more than one value, in model order; fails when none varies.
-
-    Collects one row per feature (nine at most), not data rows.
-    """
-    rows = cardinality.orderBy("position").collect()
-    kept = [r["feature"] for r in rows if r["distinct_values"] > 1]
+def varying_features(df: DataFrame, features) -> list[str]:
+    """Features with more than one value in ``df``, in model order; fails when none varies."""
+    varies = df.agg(*[(F.min(f) < F.max(f)).alias(f) for f in features]).first()
+    kept = [f for f in features if varies[f]]
     if not kept:
-        model = rows[0]["model"] if rows else "model"
-        raise ValueError(f"no feature of the {model} model has more than one value")
+        raise ValueError("no feature of the model has more than one value")
     return kept
 
 

@@ -23,19 +23,20 @@ from ledgerline.models.features import (
     BOOSTED_FEATURES,
     LINEAR_FEATURES,
     TARGET,
-    category_mean_amount,
     complete_rows,
     engineer_features,
-    feature_cardinality,
+    fitted_means,
     join_category_means,
-    kept_features,
     training_rows,
+    varying_features,
     with_log_label,
 )
 from ledgerline.models.metrics import metrics_row, regression_metrics
 from ledgerline.models.split import train_test_split
 from ledgerline.workspace import ensure_checkpoint_dir, list_subdirs, path_exists
 
+# Partitions of the rows a model is fitted on; larger inputs want more.
+TRAINING_PARTITIONS = 32
 BOOSTED_PREFIX = "revenue_boosted_model_"
 LINEAR_PREFIX = "revenue_linear_model_"
 METRICS_SCHEMA = T.StructType([
@@ -65,16 +66,20 @@ def stamp(run_time: _dt.datetime) -> str:
     return run_time.strftime("%Y%m%d_%H%M%S")
 
 
-def boosted_inputs(detail: DataFrame, means: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """(model input rows with label, category means) from sales_detail rows.
+def boosted_inputs(detail: DataFrame, means: DataFrame | None = None,
+                   encode_from: str = "all") -> tuple[DataFrame, DataFrame]:
+    """(model input rows with label and split, category means) from sales_detail rows.
 
-    The means are fitted on all training rows (before completeness filtering
-    and the split) unless saved ``means`` are given.
+    The split hashes the training rows as they were reported, before the means are
+    joined: sums of doubles differ in their last digits with the partitioning, and
+    the split must not.  Unless saved ``means`` are given they are fitted, before
+    completeness filtering, on ``all`` training rows or on the ``train`` rows only.
     """
-    training = training_rows(detail)
-    means = means if means is not None else category_mean_amount(training)
+    training = train_test_split(training_rows(detail))
+    if means is None:
+        means = fitted_means(training if encode_from == "all" else training.where("split = 'train'"))
     encoded = join_category_means(engineer_features(training), means)
-    rows = complete_rows(encoded, BOOSTED_FEATURES).select(*BOOSTED_FEATURES, TARGET)
+    rows = complete_rows(encoded, BOOSTED_FEATURES).select(*BOOSTED_FEATURES, TARGET, "split")
     return with_log_label(rows), means
 
 
@@ -84,14 +89,15 @@ def linear_inputs(detail: DataFrame) -> DataFrame:
     return complete_rows(rows, LINEAR_FEATURES).select(*LINEAR_FEATURES, TARGET)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over at least the cluster's default parallelism.
+def spread(df: DataFrame, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
+    """Deal rows to ``partitions`` by their values, in a fixed order within each.
 
-    Tree training makes hundreds of passes over its input; an input read from a
-    few large row groups would otherwise keep most cores idle on every pass.
+    Tree training samples rows by partition, so the fitted model follows from the
+    rows and this number alone, not from the input's files or the cluster's size.
+    The category mean counts without its last digits, which summation order changes.
     """
-    n = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+    keys = [F.round(c, 4) if c == "category_target_enc" else F.col(c) for c in df.columns if c != "label"]
+    return df.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 
 def _assembler(features) -> VectorAssembler:
@@ -135,7 +141,8 @@ def score_linear(model: PipelineModel, rows: DataFrame) -> DataFrame:
 class ModelStore:
     """Saved models below one folder: ``{prefix}{YYYYMMDD_HHMMSS}/`` with the fitted
     pipeline in ``model/``, the category means in ``category_means/`` (boosted
-    model) and ``model_metrics_{stamp}.json`` beside the model folder."""
+    model) and ``{prefix}metrics_{stamp}.json`` beside the model folder.  The metrics
+    are written last: a model without them was cut short and is not used."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -144,23 +151,29 @@ class ModelStore:
     def model_dir(self, prefix: str, ts: str) -> str:
         return f"{self.root}/{prefix}{ts}"
 
-    def metrics_path(self, ts: str) -> str:
-        return f"{self.root}/model_metrics_{ts}.json"
+    def metrics_path(self, prefix: str, ts: str) -> str:
+        return f"{self.root}/{prefix}metrics_{ts}.json"
+
+    def check_free(self, prefix: str, ts: str) -> None:
+        """Fail, before any fitting, when a model of this kind and time exists."""
+        for path in (self.model_dir(prefix, ts), self.metrics_path(prefix, ts)):
+            if path_exists(self.spark, path):
+                raise FileExistsError(f"a model stamped {ts} already exists at {path}")
 
     def save(self, prefix: str, ts: str, model: PipelineModel, metrics: DataFrame,
              means: DataFrame | None = None) -> str:
         target = self.model_dir(prefix, ts)
-        if path_exists(self.spark, target):
-            raise FileExistsError(f"a model stamped {ts} already exists at {target}")
-        model.write().save(f"{target}/model")
+        self.check_free(prefix, ts)
         if means is not None:
             means.coalesce(1).write.mode("errorifexists").parquet(f"{target}/category_means")
-        metrics.coalesce(1).write.mode("errorifexists").json(self.metrics_path(ts))
+        model.write().save(f"{target}/model")
+        metrics.coalesce(1).write.mode("errorifexists").json(self.metrics_path(prefix, ts))
         return target
 
     def latest(self, prefix: str) -> str | None:
         done = [d for d in list_subdirs(self.spark, self.root)
-                if d.startswith(prefix) and path_exists(self.spark, f"{self.root}/{d}/model/metadata")]
+                if d.startswith(prefix) and "metrics" not in d
+                and path_exists(self.spark, f"{self.metrics_path(prefix, d.removeprefix(prefix))}/_SUCCESS")]
         return f"{self.root}/{max(done)}" if done else None
 
     def load(self, model_dir: str) -> tuple[PipelineModel, DataFrame | None]:
@@ -169,6 +182,8 @@ class ModelStore:
         model = PipelineModel.load(f"{model_dir}/model")
         means_path = f"{model_dir}/category_means"
         means = self.spark.read.parquet(means_path) if path_exists(self.spark, means_path) else None
+        if means is None and "category_target_enc" in model.stages[0].getInputCols():
+            raise FileNotFoundError(f"the model at {model_dir} was saved without its category means")
         return model, means
 
 
@@ -200,20 +215,13 @@ def train_boosted(detail: DataFrame, store: ModelStore | None, run_time: _dt.dat
     """
     spark = detail.sparkSession
     ensure_checkpoint_dir(spark)
-    if encode_from == "all":
-        # The means feed both the inputs and the saved model: materialise them once.
-        means = category_mean_amount(training_rows(detail)).checkpoint(eager=True)
-        inputs, _ = boosted_inputs(detail, means)
-        split = spread(train_test_split(inputs, seed=params.seed)).checkpoint(eager=True)
-    elif encode_from == "train":
-        training = spread(train_test_split(training_rows(detail), seed=params.seed)).checkpoint(eager=True)
-        means = category_mean_amount(training.where(F.col("split") == "train")).checkpoint(eager=True)
-        encoded = join_category_means(engineer_features(training), means)
-        split = with_log_label(complete_rows(encoded, BOOSTED_FEATURES)
-                               .select(*BOOSTED_FEATURES, TARGET, "split")).checkpoint(eager=True)
-    else:
+    if encode_from not in ("all", "train"):
         raise ValueError(f"encode_from must be 'all' or 'train', not {encode_from!r}")
-    features = kept_features(feature_cardinality(split, BOOSTED_FEATURES, "boosted"))
+    if store:
+        store.check_free(BOOSTED_PREFIX, stamp(run_time))
+    inputs, means = boosted_inputs(detail, encode_from=encode_from)
+    split = spread(inputs).checkpoint(eager=True)
+    features = varying_features(split, BOOSTED_FEATURES)
     model = fit_boosted(split.where(F.col("split") == "train"), features, params)
     scored = score_boosted(model, split)
     values = metrics_row(regression_metrics(scored))
@@ -227,8 +235,10 @@ def train_linear(detail: DataFrame, store: ModelStore | None, run_time: _dt.date
     """Build inputs, drop constant features, split, fit, score and save the linear model."""
     spark = detail.sparkSession
     ensure_checkpoint_dir(spark)
+    if store:
+        store.check_free(LINEAR_PREFIX, stamp(run_time))
     split = spread(train_test_split(linear_inputs(detail), seed=seed)).checkpoint(eager=True)
-    features = kept_features(feature_cardinality(split, LINEAR_FEATURES, "linear"))
+    features = varying_features(split, LINEAR_FEATURES)
     model = fit_linear(split.where(F.col("split") == "train"), features, reg_param)
     scored = score_linear(model, split)
     values = metrics_row(regression_metrics(scored))

@@ -176,12 +176,13 @@ def distinct_orders_by_day(clean_lines: DataFrame) -> DataFrame:
 
 
 # Status groups of marketplace order lines, keyed by trimmed lower-case status text;
-# any other status (damaged, lost, missing) is 'other'.
+# any other status (damaged, lost, missing) is 'other'.  A plain "Shipped" line is
+# under way or delivered: its status does not tell which.
 STATUS_GROUPS = {
-    "shipped": "delivered",
+    "shipped": "shipped",
     "shipped - delivered to buyer": "delivered",
-    "pending": "in_transit",
-    "pending - waiting for pick up": "in_transit",
+    "pending": "pending",
+    "pending - waiting for pick up": "pending",
     "shipping": "in_transit",
     "shipped - picked up": "in_transit",
     "shipped - out for delivery": "in_transit",
@@ -190,7 +191,7 @@ STATUS_GROUPS = {
     "shipped - returning to seller": "returned",
     "shipped - rejected by buyer": "returned",
 }
-STATUS_GROUP_NAMES = ("delivered", "in_transit", "cancelled", "returned", "other")
+STATUS_GROUP_NAMES = ("pending", "shipped", "delivered", "in_transit", "cancelled", "returned", "other")
 
 
 def order_status_mix(current_lines: DataFrame) -> DataFrame:

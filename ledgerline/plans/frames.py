@@ -6,8 +6,9 @@ These compose the sources and operators; nothing here runs a Spark action.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerline.operators.cleaning import clean_international_lines, clean_marketplace_lines
+from ledgerline.operators.cleaning import clean_international_lines, clean_marketplace_lines, is_shipped
 from ledgerline.operators.sales import daily_sales, international_sales, sales_detail
 from ledgerline.sources.report_tables import (
     read_intl_report,
@@ -26,7 +27,9 @@ def scanned_international(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cleaned_marketplace(spark: SparkSession, source_dir: str) -> DataFrame:
-    return clean_marketplace_lines(scanned_marketplace(spark, source_dir))
+    # No status that is kept is a null token, so this filter can come first and reach the scan.
+    shipped = read_market_report(spark, source_dir).where(is_shipped(F.col("status")))
+    return clean_marketplace_lines(scan_marketplace_report(shipped))
 
 
 def cleaned_international(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from ledgerline.models import features as FE
 from ledgerline.models import training as T
 from ledgerline.models.metrics import regression_metrics as _metrics
-from ledgerline.models.split import train_test_split as _split
 from ledgerline.plans import frames
 from ledgerline.plans.sql_views import SALES_DETAIL_SQL
 from ledgerline.sources.report_tables import table_path
@@ -126,12 +125,12 @@ def drop_constant_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def boosted_model_inputs(spark: SparkSession, source_dir: str) -> DataFrame:
     rows, _ = T.boosted_inputs(_detail(spark, source_dir))
-    return rows
+    return rows.drop("split")
 
 
 def train_test_split(spark: SparkSession, source_dir: str) -> DataFrame:
     rows, _ = T.boosted_inputs(_detail(spark, source_dir))
-    return _split(rows)
+    return rows
 
 
 def train_boosted_revenue_model(spark: SparkSession, source_dir: str, model_root: str | None = None,
@@ -175,7 +174,7 @@ def _score_split_rows(spark: SparkSession, source_dir: str, model_dir: str | Non
                       train_if_missing: bool) -> DataFrame:
     model, means = saved_boosted_model(spark, source_dir, model_dir, train_if_missing)
     rows, _ = T.boosted_inputs(_detail(spark, source_dir), means)
-    return T.score_boosted(model, _split(rows)).select("split", "amount", "prediction")
+    return T.score_boosted(model, rows).select("split", "amount", "prediction")
 
 
 def score_sales_lines(spark: SparkSession, source_dir: str, model_dir: str | None = None) -> DataFrame:

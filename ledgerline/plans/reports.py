@@ -137,6 +137,8 @@ WITH current AS (
   FROM current
 )
 SELECT month, category, count(*) AS lines,
+       count(*) FILTER (WHERE g = 'pending') AS pending,
+       count(*) FILTER (WHERE g = 'shipped') AS shipped,
        count(*) FILTER (WHERE g = 'delivered') AS delivered,
        count(*) FILTER (WHERE g = 'in_transit') AS in_transit,
        count(*) FILTER (WHERE g = 'cancelled') AS cancelled,

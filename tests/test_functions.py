@@ -111,3 +111,8 @@ def test_pair_order_sorts_like_the_pair(spark):
 
     with pytest.raises(Exception, match="non-negative"):
         bad.select(pair_order(F.col("a"), F.col("b"))).collect()
+
+
+def test_a_trailing_line_break_is_neither_date_nor_number(spark):
+    row = spark.createDataFrame([("01-05-23\n", "12\n")], "d string, n string").select(parse_mdy(F.col("d")), parse_plain_number(F.col("n"))).first()
+    assert tuple(row) == (None, None)

@@ -34,16 +34,15 @@ def test_model_inputs_match_reference_sql(spark, request, which, job, sql):
 
 
 def test_split_is_reproducible_disjoint_and_about_a_fifth(spark, sf_mid):
-    rows = P.boosted_model_inputs(spark, sf_mid)
-    a = train_test_split(rows)
-    b = train_test_split(rows.repartition(7))
-    key = [c for c in rows.columns]
-    assert a.groupBy("split").count().collect() and a.count() == rows.count()
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-    n = rows.count()
-    test = a.where("split = 'test'").count()
+    detail = P._detail(spark, sf_mid)
+    # The last digits of a category mean follow the partitioning, so it is left out of the comparison.
+    splits = [T.boosted_inputs(detail.repartition(n))[0].drop("category_target_enc").cache() for n in (1, 3, 16, 37)]
+    for other in splits[1:]:
+        assert splits[0].exceptAll(other).count() == 0 and other.exceptAll(splits[0]).count() == 0
+    n = splits[0].count()
+    test = splits[0].where("split = 'test'").count()
     assert abs(test - 0.2 * n) <= 4 * math.sqrt(n) + 1
-    assert set(r[0] for r in a.select("split").distinct().collect()) == {"train", "test"}
+    assert set(r[0] for r in splits[0].select("split").distinct().collect()) == {"train", "test"}
     assert key
 
 
@@ -82,10 +81,10 @@ def test_boosted_fit_beats_the_mean(spark):
 
 def test_constant_features_are_dropped_and_none_left_fails(spark):
     rows = _planted(spark).withColumn("month", F.lit(3))
-    kept = FE.kept_features(FE.feature_cardinality(rows, FE.LINEAR_FEATURES, "linear"))
+    kept = FE.varying_features(rows, FE.LINEAR_FEATURES)
     assert "month" not in kept and kept[0] == "day_of_week"
     with pytest.raises(ValueError):
-        FE.kept_features(FE.feature_cardinality(rows.limit(1), FE.LINEAR_FEATURES, "linear"))
+        FE.varying_features(rows.limit(1), FE.LINEAR_FEATURES)
 
 
 def test_metrics_are_exact_given_predictions(spark, sf_mid):
@@ -109,13 +108,26 @@ def test_saved_model_rescores_identically(spark, sf_small, scratch):
     assert trained.model_dir.endswith("revenue_boosted_model_20250102_030405")
     model, means = store.load(trained.model_dir)
     rows, _ = T.boosted_inputs(detail, means)
-    again = T.score_boosted(model, train_test_split(rows)).select("split", "amount", "prediction")
+    again = T.score_boosted(model, rows).select("split", "amount", "prediction")
     first = T.score_boosted(trained.model, trained.split_rows).select("split", "amount", "prediction")
     assert_same_rows([tuple(r) for r in again.collect()], [tuple(r) for r in first.collect()], rel=1e-12)
-    saved = spark.read.json(store.metrics_path("20250102_030405")).first()
+    saved = spark.read.json(store.metrics_path(T.BOOSTED_PREFIX, "20250102_030405")).first()
     assert saved["test_r2"] == pytest.approx(trained.metrics.first()["test_r2"], rel=1e-12)
     with pytest.raises(FileNotFoundError):
         store.load(f"{scratch}/nothing_here")
+    assert T.train_linear(detail, store, run).model_dir  # both kinds of model may share a run time
+    with pytest.raises(FileExistsError):
+        T.train_boosted(detail, store, run, T.BoostedParams(trees=5))
+
+
+def test_a_save_cut_short_is_not_used(spark, sf_small, scratch):
+    store, detail = T.ModelStore(spark, scratch), P._detail(spark, sf_small)
+    trained = T.train_boosted(detail, None, dt.datetime(2025, 1, 1), T.BoostedParams(trees=2))
+    half = f"{scratch}/{T.BOOSTED_PREFIX}20260101_000000"
+    trained.model.write().save(f"{half}/model")
+    assert store.latest(T.BOOSTED_PREFIX) is None
+    with pytest.raises(FileNotFoundError, match="category means"):
+        store.load(half)
 
 
 def test_linear_job_meets_the_quality_bar_and_saves(spark, sf_mid, scratch):

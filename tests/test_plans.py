@@ -63,3 +63,10 @@ def test_category_means_are_broadcast(spark, sf_small):
 def test_first_line_per_key_aggregates_partially(spark, sf_small):
     text = plan_text(frames.international_sales_rows(spark, sf_small))
     assert "partial_min_by" in text and "SortAggregate" not in text and "Window" not in text
+
+
+def test_the_status_filter_reaches_the_scan(spark, sf_small):
+    from ledgerline.plans import frames
+
+    plan = frames.daily_sales_rows(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "In(status" in plan or "Or(EqualTo(status" in plan

@@ -40,3 +40,11 @@ def test_stage_counts_never_rise(spark, sf_odd):
     m = [counts[("marketplace", s)] for s in ("read", "shipped", "dated")]
     i = [counts[("international", s)] for s in ("read", "parsed", "numeric", "dated", "unique")]
     assert m == sorted(m, reverse=True) and i == sorted(i, reverse=True)
+
+
+def test_quarantined_lines_are_in_their_own_tables(spark, sf_odd, scratch):
+    from ledgerline.sinks.tables import ReportTables
+
+    for job in (Q.quarantine_marketplace_lines, Q.quarantine_international_lines):
+        rows = job(spark, sf_odd, warehouse_dir=scratch).count()
+        assert rows > 0 and ReportTables(spark, scratch).read(job.__name__).count() == rows
