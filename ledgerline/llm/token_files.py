@@ -23,7 +23,7 @@ END_ID = 2
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 1 << 18
 # Words whose ids a worker remembers before it starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 250_000
 MARKS = ".,;:!?"
 _docs_a_batch = 1000
 
