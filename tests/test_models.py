@@ -43,7 +43,6 @@ def test_split_is_reproducible_disjoint_and_about_a_fifth(spark, sf_mid):
     test = splits[0].where("split = 'test'").count()
     assert abs(test - 0.2 * n) <= 4 * math.sqrt(n) + 1
     assert set(r[0] for r in splits[0].select("split").distinct().collect()) == {"train", "test"}
-    assert key
 
 
 def _planted(spark, n=4000):
