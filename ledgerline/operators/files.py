@@ -45,7 +45,8 @@ def write_file_partitions(df: DataFrame, files: list[int], path: str) -> None:
                                 T.StructType([T.StructField(PARTITION, T.LongType())]))
     markers = ids.select(*[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in data_cols],
                          F.lit(True).alias(MARKER), PARTITION)
-    rows = body.unionByName(markers)
+    # Rebalancing gives a small file one task and splits a large one over several.
+    rows = body.unionByName(markers).hint("rebalance", PARTITION)
     write_version(path, lambda p: rows.write.mode("errorifexists").partitionBy(PARTITION).parquet(p))
 
 

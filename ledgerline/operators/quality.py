@@ -92,14 +92,33 @@ def validate_report_batches(batches: DataFrame, market: DataFrame, intl: DataFra
          .otherwise(F.lit("count_mismatch")).alias("verdict"))
 
 
+def lines_per_file_and_day(scanned_market: DataFrame, scanned_intl: DataFrame) -> DataFrame:
+    """Lines (``_n``) of each file, channel and order date of both reports."""
+    return (scanned_market.select("batch_id", parse_mdy(F.col("order_date")).alias("date"),
+                                  F.lit(MARKETPLACE).alias("channel"))
+            .unionByName(scanned_intl.select("batch_id", parse_mdy(F.col("sale_date")).alias("date"),
+                                             F.lit(INTERNATIONAL).alias("channel")))
+            .groupBy("batch_id", "channel", "date").agg(F.count(F.lit(1)).alias("_n")))
+
+
+def late_line_backfill_plan(batches: DataFrame, scanned_market: DataFrame, scanned_intl: DataFrame) -> DataFrame:
+    """Per channel and month of late lines: the dates to rebuild and the files to reload.
+
+    A line is late when its date lies before its file's period.  Files of a month are listed, not
+    capped: the list is as long as the month has files with late lines.
+    """
+    late = (lines_per_file_and_day(scanned_market, scanned_intl)
+            .join(batches.select("batch_id", "channel", "period_start"), ["batch_id", "channel"])
+            .where(F.col("date") < F.col("period_start")))
+    return (late.groupBy("channel", F.trunc("date", "month").alias("month"))
+            .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+                 F.sort_array(F.collect_set("batch_id")).alias("batch_ids"), F.sum("_n").alias("late_lines")))
+
+
 def late_lines_by_batch(batches: DataFrame, scanned_market: DataFrame,
                         scanned_intl: DataFrame) -> DataFrame:
     """Per delivered file: lines dated before, inside and after its period, undated ones, max lateness."""
-    per_day = (scanned_market.select("batch_id", parse_mdy(F.col("order_date")).alias("date"),
-                                     F.lit(MARKETPLACE).alias("channel"))
-               .unionByName(scanned_intl.select("batch_id", parse_mdy(F.col("sale_date")).alias("date"),
-                                                F.lit(INTERNATIONAL).alias("channel")))
-               .groupBy("batch_id", "channel", "date").agg(F.count(F.lit(1)).alias("_n")))
+    per_day = lines_per_file_and_day(scanned_market, scanned_intl)
     joined = batches.select("batch_id", "channel", "period_start", "period_end").join(
         per_day, ["batch_id", "channel"], "left")
     late = F.col("date") < F.col("period_start")

@@ -214,6 +214,23 @@ def current_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return fold_order_lines(order_line_state(lines), with_category=True)
 
 
+def order_line_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The statuses of every (order_id, sku) in the order its files arrived, and how often they changed.
+
+    A key's lists have one element per file that reports it.
+    """
+    arrivals = read_report_batches(spark, source_dir).select("batch_id", "received_at")
+    lines = frames.scanned_marketplace(spark, source_dir).join(arrivals, "batch_id")
+    reports = F.sort_array(F.collect_list(F.struct("received_at", "batch_id", "status")))
+    statuses = F.col("reports.status")
+    changes = F.filter(F.slice(statuses, F.lit(2), F.size(statuses)),
+                       lambda status, i: ~status.eqNullSafe(F.get(statuses, i)))
+    return (order_line_state(lines).groupBy("order_id", "sku").agg(reports.alias("reports"))
+            .select("order_id", "sku", F.col("reports.batch_id").alias("batch_ids"),
+                    F.transform("reports.received_at", lambda t: t.cast("date")).alias("reported_on"),
+                    statuses.alias("statuses"), F.size(changes).cast("long").alias("status_changes")))
+
+
 def apply_order_line_status(spark: SparkSession, source_dir: str, root: str,
                             files: list[int] | None = None) -> DataFrame:
     """Merge marketplace files into the order-line state; return the current line per key.
@@ -323,3 +340,19 @@ FROM (
   WHERE s.order_id IS NOT NULL AND s.sku IS NOT NULL
 ) r WHERE rn = 1
 """
+
+ORDER_LINE_STATUS_HISTORY_SQL = f"""
+WITH reports AS (
+  SELECT s.order_id, s.sku, s.batch_id, b.received_at, s.status,
+         row_number() OVER (PARTITION BY s.order_id, s.sku, s.batch_id ORDER BY s.line_no DESC) AS rn
+  FROM ({SCANNED_MARKETPLACE_SQL}) s JOIN report_batches b ON b.batch_id = s.batch_id
+  WHERE s.order_id IS NOT NULL AND s.sku IS NOT NULL
+), steps AS (
+  SELECT *, lag(status) OVER w IS DISTINCT FROM status AND row_number() OVER w > 1 AS changed
+  FROM reports WHERE rn = 1 WINDOW w AS (PARTITION BY order_id, sku ORDER BY received_at, batch_id)
+)
+SELECT order_id, sku, list(batch_id ORDER BY received_at, batch_id) AS batch_ids,
+       list(received_at::DATE ORDER BY received_at, batch_id) AS reported_on,
+       list(status ORDER BY received_at, batch_id) AS statuses, count(*) FILTER (WHERE changed) AS status_changes
+FROM steps GROUP BY order_id, sku
+"""

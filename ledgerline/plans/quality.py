@@ -70,6 +70,18 @@ FROM report_batches b LEFT JOIN lines l ON l.batch_id = b.batch_id AND l.channel
 GROUP BY b.batch_id, b.channel
 """
 
+LATE_LINE_BACKFILL_PLAN_SQL = f"""
+WITH lines AS (
+  SELECT batch_id, 'marketplace' AS channel, {mdy_sql('order_date')} AS date FROM ({SCANNED_MARKETPLACE_SQL}) m
+  UNION ALL
+  SELECT batch_id, 'international', {mdy_sql('sale_date')} FROM ({SCANNED_INTERNATIONAL_SQL}) i
+)
+SELECT l.channel, date_trunc('month', l.date)::DATE AS month, min(l.date) AS first_date, max(l.date) AS last_date,
+  list(DISTINCT l.batch_id ORDER BY l.batch_id) AS batch_ids, count(*) AS late_lines
+FROM lines l JOIN report_batches b ON l.batch_id = b.batch_id AND l.channel = b.channel
+WHERE l.date < b.period_start GROUP BY ALL
+"""
+
 REPEATED_REPORT_LINES_SQL = """
 SELECT 'marketplace' AS channel, batch_id, line_no, count(*) AS copies FROM market_report
 GROUP BY batch_id, line_no HAVING count(*) > 1
@@ -130,6 +142,13 @@ def late_lines_by_batch(spark: SparkSession, source_dir: str) -> DataFrame:
                                        frames.scanned_international(spark, source_dir))
 
 
+def late_line_backfill_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per channel and month, the dates to rebuild and files to reload so that late lines are absorbed."""
+    return quality.late_line_backfill_plan(read_report_batches(spark, source_dir),
+                                           frames.scanned_marketplace(spark, source_dir),
+                                           frames.scanned_international(spark, source_dir))
+
+
 def repeated_report_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines delivered more than once in the same file."""
     return quality.repeated_report_lines(read_market_report(spark, source_dir),

@@ -81,6 +81,19 @@ class ReportTables:
         write_version(self.path(name), write)
         return rows["n"]
 
+    def publish(self, name: str, database: str) -> None:
+        """Let ``database.name`` in the session's catalog stand for the current version of table ``name``.
+
+        Other tools then read it by name, every row once.  Only the catalog entry changes: data stay in place.
+        """
+        catalog, table, path = self.spark.catalog, f"{database}.{name}", self.current_path(name)
+        if catalog.tableExists(table):
+            location = path.replace("\\", "\\\\").replace("'", "\\'")
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+            catalog.refreshTable(table)
+        else:
+            catalog.createTable(table, path=path, source="parquet")
+
     def replace_from_self(self, name: str, df: DataFrame) -> int:
         """Replace table ``name`` with rows computed from that same table (a plain new version)."""
         return self.replace(name, df)

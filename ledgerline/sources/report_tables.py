@@ -18,6 +18,7 @@ from ledgerline.schemas import (
     MARKET_REPORT_COLUMNS,
     MARKET_REQUIRED,
 )
+from ledgerline.sources.landing import read_landed
 from ledgerline.workspace import path_exists
 
 
@@ -30,11 +31,17 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` of ``source_dir``; fail naming the path when it is absent."""
+    """Read table ``name`` of ``source_dir``; fail naming the path when it is absent.
+
+    ``source_dir`` may also be a landing folder (see ``sources.landing``).
+    """
     path = table_path(source_dir, name)
-    if not path_exists(spark, path):
+    if path_exists(spark, path):
+        return spark.read.parquet(path)
+    landed = read_landed(spark, source_dir.rstrip("/"), name)
+    if landed is None:
         raise MissingInputError(f"input table {name!r} not found at {path}")
-    return spark.read.parquet(path)
+    return landed
 
 
 def require_columns(df: DataFrame, table: str, columns) -> None:

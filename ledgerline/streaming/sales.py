@@ -152,7 +152,7 @@ def upsert_months(batch: DataFrame, table_path: str, keys) -> list:
         changed_keys = changed.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
         cond = [old[k].eqNullSafe(changed_keys[f"_new_{k}"]) for k in keys]
         merged = old.join(changed_keys, cond, "left_anti").unionByName(changed)
-        write_version(table_path, lambda p: merged.write.mode("errorifexists").partitionBy(MONTH).parquet(p))
+        write_version(table_path, lambda p: merged.hint("rebalance", MONTH).write.mode("errorifexists").partitionBy(MONTH).parquet(p))
         prune_superseded(spark, table_path, MONTH)
         return months
     finally:
@@ -205,7 +205,7 @@ def start_customer_daily_sales(spark: SparkSession, source_dir: str, table_path:
         sums = (read_month_table(spark, dedup_path, keep_month=True).where(F.col(MONTH).isin(months))
                 .groupBy(MONTH, "date", "customer")
                 .agg(F.sum("quantity").alias("total_qty"), F.sum("revenue").alias("total_revenue")))
-        write_version(table_path, lambda p: sums.write.mode("errorifexists").partitionBy(MONTH).parquet(p))
+        write_version(table_path, lambda p: sums.hint("rebalance", MONTH).write.mode("errorifexists").partitionBy(MONTH).parquet(p))
         prune_superseded(spark, table_path, MONTH)
 
     return _run(stream.writeStream.outputMode("update").foreachBatch(write), checkpoint, once)
