@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators.sales import daily_sales_from_detail
 from ledgerline.plans import frames
 from ledgerline.plans.sql_views import (
     CLEAN_INTERNATIONAL_SQL,
@@ -60,16 +59,9 @@ def write_sales_detail(spark: SparkSession, source_dir: str, tables: ReportTable
     return tables.replace("sales_detail", frames.sales_detail_rows(spark, source_dir))
 
 
-def write_daily_sales(spark: SparkSession, source_dir: str, tables: ReportTables,
-                      from_detail: bool = False) -> int:
-    """Replace daily_sales; return rows written.
-
-    With ``from_detail`` the aggregate reads the already written sales_detail
-    table (five narrow columns) instead of scanning and cleaning the raw report again.
-    """
-    rows = (daily_sales_from_detail(tables.read("sales_detail")) if from_detail
-            else frames.daily_sales_rows(spark, source_dir))
-    return tables.replace("daily_sales", rows)
+def write_daily_sales(spark: SparkSession, source_dir: str, tables: ReportTables) -> int:
+    """Replace daily_sales; return rows written."""
+    return tables.replace("daily_sales", frames.daily_sales_rows(spark, source_dir))
 
 
 def write_international_sales(spark: SparkSession, source_dir: str, tables: ReportTables) -> int:

@@ -19,7 +19,6 @@ import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerline.workspace import list_subdirs, path_exists
 
@@ -107,8 +106,3 @@ def prune_superseded(spark: SparkSession, folder: str, column: str | None = None
         for part in parts:
             if part not in current:
                 _delete(spark, part)
-
-
-def empty_with(df_schema_source: DataFrame, column: str, dtype: str) -> DataFrame:
-    """An empty frame with the columns of ``df_schema_source`` plus partition ``column``."""
-    return df_schema_source.limit(0).withColumn(column, F.lit(None).cast(dtype))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from ledgerline.operators.files import applied_files
+from ledgerline.operators.files import applied_files, write_file_partitions
 from ledgerline.plans import incremental as I
 from ledgerline.plans import loads
 from ledgerline.sinks.tables import ReportTables
@@ -96,6 +96,16 @@ def test_rebuild_range_keeps_other_dates(spark, sf_odd, scratch):
     assert_same_rows(_rows(after.where("category != 'Ghost'")), before)
 
 
+def test_files_written_do_not_grow_with_the_input_tasks(spark, scratch):
+    counts = []
+    for tasks in (2, 40):
+        path = os.path.join(scratch, str(tasks))
+        rows = spark.range(4000).selectExpr("id", "id % 5 AS batch_id").repartition(tasks)
+        write_file_partitions(rows, list(range(5)), path)
+        counts.append(sum(f.endswith(".parquet") for _, _, files in os.walk(path) for f in files))
+    assert counts == [5, 5]
+
+
 def test_a_stop_before_publishing_is_repaired_by_the_next_run(spark, sf_odd, scratch):
     from ledgerline.plans.incremental import _apply_daily, _marketplace_pending
 

@@ -52,6 +52,19 @@ def test_stream_restarts_from_checkpoint(spark, sf_odd, scratch, starter, sql, t
     assert_matches_sql(readers.get(starter, S.read_month_table)(spark, out), sql, sf_odd)
 
 
+@pytest.mark.parametrize("starter,sql", [
+    (S.start_international_dedup, loads.LOAD_INTERNATIONAL_SALES_SQL),
+    (S.start_customer_daily_sales, reports.CUSTOMER_DAILY_SALES_SQL),
+], ids=["dedup", "customer_daily"])
+def test_international_stream_restarts_with_state_on_disk(spark, sf_odd, scratch, starter, sql):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        test_stream_restarts_from_checkpoint(spark, sf_odd, scratch, starter, sql, "intl_report")
+    finally:
+        spark.conf.unset(setting)
+
+
 def test_an_epoch_writes_only_the_months_it_touches(spark, sf_odd, scratch):
     from ledgerline.sinks.versions import committed_versions
 
