@@ -2,8 +2,10 @@
 
     python -m ledgerline etl SOURCE_DIR --warehouse DIR [--no-archive]
     python -m ledgerline incremental SOURCE_DIR --state DIR
-    python -m ledgerline train SOURCE_DIR [--model-root DIR] [--trees N]
-    python -m ledgerline report NAME SOURCE_DIR [--rows N]
+    python -m ledgerline train SOURCE_DIR [--model-root DIR] [--trees N] [--warehouse DIR]
+    python -m ledgerline report NAME SOURCE_DIR [--rows N] [--warehouse DIR]
+
+Reports and training read the tables loaded in --warehouse, if it is given, instead of the raw reports.
 
 With spark-submit, the cluster settings (master, memory, spark.checkpoint.dir)
 come from the submit command; run directly, a local session is used.
@@ -13,6 +15,7 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
@@ -51,6 +54,8 @@ def main(argv=None) -> int:
     p_rep.add_argument("name", choices=sorted(_report_jobs()))
     p_rep.add_argument("source_dir")
     p_rep.add_argument("--rows", type=int, default=50)
+    for p in (p_train, p_rep):
+        p.add_argument("--warehouse")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"ledgerline-{args.command}").getOrCreate()
@@ -66,9 +71,13 @@ def main(argv=None) -> int:
         from ledgerline.plans.models import train_boosted_revenue_model
 
         train_boosted_revenue_model(spark, args.source_dir, model_root=args.model_root,
-                                    params=BoostedParams(trees=args.trees)).show(truncate=False)
+                                    params=BoostedParams(trees=args.trees), warehouse_dir=args.warehouse).show(truncate=False)
     else:
-        _report_jobs()[args.name](spark, args.source_dir).show(args.rows, truncate=False)
+        job = _report_jobs()[args.name]
+        loaded = {"warehouse_dir": args.warehouse} if args.warehouse else {}
+        if loaded and "warehouse_dir" not in inspect.signature(job).parameters:
+            parser.error(f"{args.name} reads the raw reports: leave out --warehouse")
+        job(spark, args.source_dir, **loaded).show(args.rows, truncate=False)
     return 0
 
 

@@ -1,6 +1,7 @@
 """Lazy DataFrames of each cleaning stage, built from a source folder.
 
-These compose the sources and operators; nothing here runs a Spark action.
+These compose the sources and operators; nothing here runs a Spark action.  The rows of the report tables
+come from the tables loaded in a warehouse folder, where one is given, without opening the raw reports.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.cleaning import clean_international_lines, clean_marketplace_lines, is_shipped
 from ledgerline.operators.sales import daily_sales, international_sales, sales_detail
+from ledgerline.sinks.tables import ReportTables
 from ledgerline.sources.report_tables import (
     read_intl_report,
     read_market_report,
@@ -36,13 +38,19 @@ def cleaned_international(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean_international_lines(scanned_international(spark, source_dir))
 
 
-def daily_sales_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+def daily_sales_rows(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    if warehouse_dir:
+        return ReportTables(spark, warehouse_dir).read("daily_sales")
     return daily_sales(cleaned_marketplace(spark, source_dir))
 
 
-def sales_detail_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_detail_rows(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    if warehouse_dir:
+        return ReportTables(spark, warehouse_dir).read("sales_detail")
     return sales_detail(cleaned_marketplace(spark, source_dir))
 
 
-def international_sales_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+def international_sales_rows(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    if warehouse_dir:
+        return ReportTables(spark, warehouse_dir).read("international_sales")
     return international_sales(cleaned_international(spark, source_dir))

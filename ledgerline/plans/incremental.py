@@ -18,7 +18,6 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ledgerline.functions.dates import parse_mdy
 from ledgerline.functions.ordering import pair_order
@@ -183,35 +182,24 @@ def order_line_state(lines: DataFrame) -> DataFrame:
             .agg(F.max("line_no").alias("line_no"), *latest))
 
 
-def fold_order_lines(state: DataFrame, with_category: bool = False) -> DataFrame:
-    """The current line of each (order_id, sku): newest file by received_at, then batch_id, line_no.
+def fold_order_lines(rows: DataFrame) -> DataFrame:
+    """The current line of each (order_id, sku): that of the newest file by received_at, then batch_id, line_no.
 
-    Files are numbered in arrival order over the distinct applied files (a
-    window over one row per file), and (file number, line_no) is packed into
-    one order key, so the fold is a hash aggregate.  ``times_reported`` is the
-    number of files holding the key (one state row per file).  ``with_category``
-    adds the current line's category.
+    ``times_reported`` counts the rows of a key, which are its files where ``rows`` has one row per file.
     """
-    files = state.select("batch_id", "received_at").distinct()
-    ranked = files.select("batch_id", F.row_number().over(
-        Window.orderBy("received_at", "batch_id")).cast("long").alias("_file_rank"))
-    # One row per applied file: broadcast after counting them.
-    keyed = state.join(bounded_broadcast(ranked), "batch_id")
-    order = pair_order(F.col("_file_rank"), F.col("line_no"))
-    newest = [F.max_by(F.col(c), order).alias(c)
-              for c in ("batch_id", "status", "order_date", "qty", "amount", "category")]
-    extra = ["category"] if with_category else []
-    return (keyed.groupBy("order_id", "sku").agg(*newest, F.count(F.lit(1)).alias("times_reported"))
-            .select("order_id", "sku", "batch_id", "status", parse_mdy(F.col("order_date")).alias("date"),
-                    "qty", "amount", "times_reported", *extra))
+    newest = F.max_by(F.struct("batch_id", "status", "order_date", "qty", "amount", "category"),
+                      F.struct("received_at", "batch_id", "line_no"))
+    return (rows.groupBy("order_id", "sku").agg(newest.alias("line"), F.count(F.lit(1)).alias("times_reported"))
+            .select("order_id", "sku", "line.batch_id", "line.status", parse_mdy(F.col("line.order_date")).alias("date"),
+                    "line.qty", "line.amount", "line.category", "times_reported"))
 
 
 def current_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """The latest reported line of every (order_id, sku) over all delivered marketplace files, with category."""
     batches = read_report_batches(spark, source_dir).where(F.col("channel") == MARKETPLACE)
     arrivals = batches.select("batch_id", "received_at")
-    lines = frames.scanned_marketplace(spark, source_dir).join(bounded_broadcast(arrivals), "batch_id")
-    return fold_order_lines(order_line_state(lines), with_category=True)
+    lines = frames.scanned_marketplace(spark, source_dir).where("order_id IS NOT NULL AND sku IS NOT NULL")
+    return fold_order_lines(lines.join(bounded_broadcast(arrivals), "batch_id")).drop("times_reported")
 
 
 def order_line_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -247,7 +235,7 @@ def apply_order_line_status(spark: SparkSession, source_dir: str, root: str,
         lines = (frames.scanned_marketplace(spark, source_dir).where(F.col("batch_id").isin(files))
                  .join(bounded_broadcast(arrivals, rows=len(files)), "batch_id"))
         write_file_partitions(order_line_state(lines), files, path)
-    return fold_order_lines(read_file_partitions(spark, path, ORDER_LINE_STATE_COLUMNS))
+    return fold_order_lines(read_file_partitions(spark, path, ORDER_LINE_STATE_COLUMNS)).drop("category")
 
 
 def reload_marketplace_file(spark: SparkSession, source_dir: str, root: str, batch_id: int) -> DataFrame:

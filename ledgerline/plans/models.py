@@ -17,6 +17,7 @@ from ledgerline.models import training as T
 from ledgerline.models.metrics import regression_metrics as _metrics
 from ledgerline.plans import frames
 from ledgerline.plans.sql_views import SALES_DETAIL_SQL
+from ledgerline.sinks.tables import ReportTables
 from ledgerline.sources.report_tables import table_path
 from ledgerline.workspace import path_fingerprint, shared_dir
 
@@ -77,14 +78,16 @@ FROM ({FEATURE_CARDINALITY_SQL}) c JOIN ({_POSITIONS}) p ON c.model = p.model AN
 """
 
 
-def _detail(spark: SparkSession, source_dir: str) -> DataFrame:
-    return frames.sales_detail_rows(spark, source_dir)
+def _detail(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return frames.sales_detail_rows(spark, source_dir, warehouse_dir)
 
 
-def model_store(spark: SparkSession, source_dir: str, model_root: str | None = None) -> T.ModelStore:
-    """The model folder for models trained on ``source_dir``'s marketplace report."""
+def model_store(spark: SparkSession, source_dir: str, model_root: str | None = None,
+                warehouse_dir: str | None = None) -> T.ModelStore:
+    """The model folder for models trained on ``source_dir``'s marketplace report, or on the loaded sales_detail."""
     if model_root is None:
-        fp = path_fingerprint(spark, table_path(source_dir, "market_report"))
+        loaded = ReportTables(spark, warehouse_dir).current_path("sales_detail") if warehouse_dir else None
+        fp = path_fingerprint(spark, loaded or table_path(source_dir, "market_report"))
         model_root = f"{shared_dir(spark)}/ledgerline/models/{fp}"
     return T.ModelStore(spark, model_root)
 
@@ -135,19 +138,28 @@ def train_test_split(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def train_boosted_revenue_model(spark: SparkSession, source_dir: str, model_root: str | None = None,
                                 run_time: _dt.datetime | None = None,
-                                params: T.BoostedParams = T.BoostedParams()) -> DataFrame:
-    """Train, evaluate and save the boosted model; return its metrics row."""
+                                params: T.BoostedParams = T.BoostedParams(),
+                                warehouse_dir: str | None = None) -> DataFrame:
+    """Train, evaluate and save the boosted model; return its metrics row.
+
+    With a warehouse folder the training rows come from the sales_detail table loaded there.
+    """
     run_time = run_time or _dt.datetime.now()
-    trained = T.train_boosted(_detail(spark, source_dir), model_store(spark, source_dir, model_root),
-                              run_time, params)
+    trained = T.train_boosted(_detail(spark, source_dir, warehouse_dir),
+                              model_store(spark, source_dir, model_root, warehouse_dir), run_time, params)
     return trained.metrics
 
 
 def train_linear_revenue_model(spark: SparkSession, source_dir: str, model_root: str | None = None,
-                               run_time: _dt.datetime | None = None) -> DataFrame:
-    """Train, evaluate and save the linear model; return its metrics row."""
+                               run_time: _dt.datetime | None = None,
+                               warehouse_dir: str | None = None) -> DataFrame:
+    """Train, evaluate and save the linear model; return its metrics row.
+
+    With a warehouse folder the training rows come from the sales_detail table loaded there.
+    """
     run_time = run_time or _dt.datetime.now()
-    trained = T.train_linear(_detail(spark, source_dir), model_store(spark, source_dir, model_root), run_time)
+    trained = T.train_linear(_detail(spark, source_dir, warehouse_dir),
+                             model_store(spark, source_dir, model_root, warehouse_dir), run_time)
     return trained.metrics
 
 

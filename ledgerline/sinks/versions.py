@@ -24,12 +24,17 @@ from ledgerline.workspace import list_subdirs, path_exists
 
 VERSION_KEY = "version"
 VERSION_PREFIX = f"{VERSION_KEY}=v"
+_STAMP = "%Y%m%dT%H%M%S%f"
 _WRITTEN_HERE: set[str] = set()
 
 
-def new_version_name() -> str:
-    now = _dt.datetime.now(_dt.timezone.utc)
-    return f"{VERSION_PREFIX}{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+def new_version_name(newest: str | None = None) -> str:
+    """A name that sorts after ``newest``, also where this host's clock is behind the one that named it."""
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime(_STAMP)
+    last = (newest or "").removeprefix(VERSION_PREFIX).split("-")[0]
+    if last >= stamp:
+        stamp = (_dt.datetime.strptime(last, _STAMP) + _dt.timedelta(microseconds=1)).strftime(_STAMP)
+    return f"{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
 
 
 def committed_versions(spark: SparkSession, folder: str) -> list[str]:
@@ -46,7 +51,9 @@ def latest_version(spark: SparkSession, folder: str) -> str | None:
 
 def write_version(folder: str, write_fn) -> str:
     """Run ``write_fn(path)`` for a new version path of ``folder``; return that path."""
-    path = f"{folder.rstrip('/')}/{new_version_name()}"
+    folder = folder.rstrip("/")
+    names = [d for d in list_subdirs(SparkSession.active(), folder) if d.startswith(VERSION_PREFIX)]
+    path = f"{folder}/{new_version_name(max(names, default=None))}"
     write_fn(path)
     _WRITTEN_HERE.add(path)
     return path

@@ -27,6 +27,8 @@ def shared_dir(spark: SparkSession) -> str:
     key = id(sc)
     if key not in _LOCAL_FALLBACK:
         if not sc.master.startswith("local"):
+            if found := sc.getCheckpointDir():  # set by the program instead of the settings
+                return found.rstrip("/")
             raise RuntimeError(
                 "spark.checkpoint.dir is not set: a cluster job needs a shared folder "
                 "that every executor can read"

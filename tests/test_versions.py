@@ -56,3 +56,10 @@ def test_fully_superseded_partition_versions_are_removed(spark, scratch):
     V.prune_superseded(spark, folder, "k")
     assert not os.path.exists(first.replace("file:", ""))
     assert len(V.committed_versions(spark, folder)) == 1
+
+
+def test_a_version_written_by_a_slow_clock_is_still_the_newest(spark, scratch):
+    ahead = V.VERSION_PREFIX + "29990101T000000000000-00000000"
+    spark.range(1).write.parquet(f"{scratch}/{ahead}")
+    path = V.write_version(scratch, lambda p: spark.range(2).write.parquet(p))
+    assert V.latest_version(spark, scratch) == path
