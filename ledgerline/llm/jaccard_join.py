@@ -229,6 +229,15 @@ def compare_groups(sets: DataFrame, groups: DataFrame) -> DataFrame:
     return dealt.groupBy("component", "low", "high").applyInArrow(compare, "a long, b long")
 
 
+def spare_copies(sets: DataFrame) -> DataFrame:
+    """``copy`` of every set but the first of its ``row``: rows equal in id and text need one set.
+
+    Mostly there are few or none, so leaving them out does not move the sets.
+    """
+    first = sets.groupBy("row").agg(F.min("copy").alias("first"), F.max("copy").alias("last")).where("first < last")
+    return saved(sets.select("row", "copy").join(first, "row").where("copy > first").select("copy"), "spare-copies")
+
+
 def document_components(docs: DataFrame) -> DataFrame:
     """``doc``, ``row``, shingle set size ``n`` and ``component`` (of similar documents) of every row."""
     rows = keyed(docs)
@@ -246,7 +255,8 @@ def document_components(docs: DataFrame) -> DataFrame:
                [rare_shingles(s, common_, seen).tobytes() for s in sets], [s.tobytes() for s in sets]]
 
     sets = saved(map_batches(rows.select("row", "text"), read, "row long, n int, digest binary, rare binary, shingles binary")
-                 .where("n > 0"), "shingle-sets")
+                 .where("n > 0").withColumn("copy", F.monotonically_increasing_id()), "shingle-sets")
+    sets = sets.join(spare_copies(sets), "copy", "left_anti").drop("copy")
     equal = saved(linked_by(sets.select("row", F.col("digest").alias("key"))), "equal-sets")
     one_of_each = lambda part: part.join(equal.select(F.col("a").alias("row")), "row", "left_anti")
     small = subset_boundary()

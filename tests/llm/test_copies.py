@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
 from ledgerline.llm import jaccard_join, line_runs, repeated_passages
 from ledgerline.llm.components import components
-from tests.llm.support import LOWER, SCHEMA, WORD, by_id, corpus, frame, odd_rows
+from tests.llm.support import LOWER, SCHEMA, WORD, by_id, corpus, frame, odd_rows, prose
 
 
 def test_repeated_lines_stay_in_the_last_document_only(spark):
@@ -64,6 +64,16 @@ def test_groups_are_compared_across_tiles(spark, monkeypatch):
     assert by_id(jaccard_join.near_duplicate_components(frame(spark, rows))) == brute_components(rows)
 
 
+def test_repeated_rows_are_compared_once(spark, monkeypatch):
+    text, compared, compare = prose(8, 80), [], jaccard_join.compare_groups
+    monkeypatch.setattr(jaccard_join, "compare_groups", lambda sets, groups: compared.append(sets.count()) or compare(sets, groups))
+    rows = [(None, text, None, None, None)] * 30 + [(5, text, None, None, None)] * 20 + [(7, text + " and more", None, None, None)]
+    found = Counter(map(tuple, jaccard_join.near_duplicate_components(frame(spark, rows)).collect()))
+    n = brute_components([(0, text), (1, text + " and more")])
+    assert found == {(None, n[0][0], 5): 30, (5, n[0][0], 5): 20, (7, n[1][0], 5): 1}
+    assert compared == [3]
+
+
 def test_one_document_of_each_group_stays(spark):
     kept = jaccard_join.keep_one_of_each(spark.createDataFrame(odd_rows(), SCHEMA))
     assert kept.columns == ["doc_id", "text", "lang", "source", "n_chars"]
