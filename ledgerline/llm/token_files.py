@@ -47,7 +47,6 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
         self.letters = byte_letters()
         self.marks = dict(zip(MARKS, self._encode(list(MARKS)), strict=True))
         self.known: dict[str, bytes] = {}

@@ -26,12 +26,14 @@ from tests.llm.support import SCHEMA, WORD, corpus, frame, odd_rows, prose
 
 def test_tokens_survive_a_round_trip(spark, scratch):
     path = os.path.join(scratch, "tokens")
-    token_files.write_token_files(frame(spark, corpus()), path, default_tokenizer(), files=4)
+    end = "<|endoftext|>"
+    rows = [*corpus(), (40, f"one {end} two\n{end}three, a{end}. {end}", None, None, None), (41, f"{end}  {end} \n", None, None, None)]
+    token_files.write_token_files(frame(spark, rows), path, default_tokenizer(), files=4)
     plain, start = Tokenizer.from_file(default_tokenizer()), 0
-    plain.encode_special_tokens = True
     read = {r.doc_id: r for r in token_files.read_tokens(spark, path).collect()}
     checks = {r.doc_id: r.ids_crc32 for r in token_files.token_checksums(token_files.read_tokens(spark, path)).collect()}
-    for doc, text, *_ in sorted(corpus()):
+    assert read[40].tokens.count(plain.token_to_id(end)) == 4
+    for doc, text, *_ in sorted(rows):
         ids = [*plain.encode(text or "", add_special_tokens=False).ids, 2]
         assert (read[doc].start, read[doc].n_tokens, read[doc].tokens) == (start, len(ids), ids)
         assert checks[doc] == zlib.crc32(np.array(ids, "<u4").tobytes())
