@@ -1,8 +1,8 @@
 """Personal data: e-mail addresses, IP addresses, card and phone numbers, plain or disguised.
 
 Plain identifiers are matched on the text itself.  For disguised ones the text is rewritten
-first: lookalike letters and full-width characters become ASCII, spelled digits become digits,
-and forms such as ``name [at] host (dot) com`` get their signs back.  Each rewritten part remembers
+first: lookalike letters and full-width characters become ASCII; in what that gives, spelled digits
+become digits, and forms such as ``name [at] host (dot) com`` get their signs back.  Each rewritten part remembers
 its place in the source, so what is found in the rewritten text is reported where it stands in
 the source.  Offsets count code points; ends are exclusive.
 """
@@ -32,9 +32,10 @@ _ip = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
 _card = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _phone = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-_digit_word = "(?:" + "|".join(DIGIT_WORDS) + ")"
+_digit_word = "(?ai:" + "|".join(DIGIT_WORDS) + ")"
 _odd = re.compile("[" + "".join(LOOKALIKES) + "！-～]")
-_spelled = re.compile(rf"\b{_digit_word}(?:[\s-]+{_digit_word})+\b", re.I)
+_spelled = re.compile(rf"\b{_digit_word}(?:[\s-]+{_digit_word})*\b")
+_between_digits = " \t\n\r().-"
 _at = r"\s*[\[({<]\s*at\s*[\])}>]\s*"
 _dot = r"\s*[\[({<]\s*dot\s*[\])}>]\s*|\s+dot\s+"
 # A bare "at" counts only if a disguised dot follows the next word.
@@ -76,16 +77,25 @@ def plain_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def _beside_digit(text: str, start: int, end: int) -> bool:
+    """Whether the next character on either side is a digit, but for a few that stand within numbers."""
+    before, after = text[max(0, start - 4) : start].rstrip(_between_digits), text[end : end + 4].lstrip(_between_digits)
+    return bool(_digits(before[-1:] + after[:1]))
+
+
 def undisguise(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
     """The rewritten text and its rewritten parts: (start, end, source start, source end)."""
     parts: list[tuple[int, int, str]] = []
     if not text.isascii():
         parts += [(m.start(), m.end(), LOOKALIKES.get(m[0]) or chr(ord(m[0]) - 0xFEE0)) for m in _odd.finditer(text)]
+        text = _odd.sub(lambda m: LOOKALIKES.get(m[0]) or chr(ord(m[0]) - 0xFEE0), text)  # as long as before
     for m in _spelled.finditer(text):
-        parts.append((*m.span(), "".join(DIGIT_WORDS[w] for w in re.split(r"[\s-]+", m[0].lower()))))
+        words = re.split(r"[\s-]+", m[0].lower())
+        if len(words) > 1 or _beside_digit(text, *m.span()):
+            parts.append((*m.span(), "".join(DIGIT_WORDS[w] for w in words)))
     if "dot" in (low := text.lower()) or re.search(r"[\[({<]\s*at\b", low):
         parts += [(*m.span(), "@" if m["at"] else ".") for m in _signs.finditer(text)]
-    parts.sort()
+    parts.sort(key=lambda p: (p[0], -p[1]))  # a lookalike within a longer part is rewritten with it
     out, changes, end, size = [], [], 0, 0
     for start, stop, new in parts:
         if start < end:

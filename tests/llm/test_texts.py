@@ -107,6 +107,15 @@ def test_personal_data_plain_and_disguised(spark):
     assert {found[k].spans for k in (2, 3, 4, None)} == {""}
 
 
+@pytest.mark.parametrize(("kind", "disguised"), [  # made up for the test
+    ("phone", "+1 555 five 1 0 zero 1 9 9"), ("phone", "+1 (five) 55-010-019 nine"), ("phone", "+1 555 \u043ene 10 0199"),
+    ("phone", "+\uff11 555 \u043ene zero 10 0199"), ("email", "a.b [\u0430t] mail (d\u043et) example.org"), ("email", "a.b \uff08at\uff09 mail.ex\u0430mple.org")])
+def test_disguises_are_found_together(kind, disguised):
+    text = f"We met at one, \u017fix 5 \u017fix. Write: {disguised}, or not."
+    found = personal_data.disguised_spans(text, personal_data.plain_spans(text))
+    assert [(personal_data.KINDS[k], text[a:b]) for k, a, b in found] == [(kind, disguised)]
+
+
 def test_quality_learns_boilerplate(spark):
     menu = lambda k: "\n".join(" | ".join(prose(k * 10 + j, 12).split()) for j in range(8))
     rows = [(k, prose(k, 120) if k % 2 else menu(k), None, None, None) for k in range(60)] + [(99, None, None, None, None), (None, "short", None, None, None)]
