@@ -11,8 +11,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 MAX_SHARD_BYTES = 64 << 20
 _step_bits = 4
@@ -86,3 +87,9 @@ def assign_shards(docs: DataFrame, directory: ShardDirectory) -> DataFrame:
 def write_shards(docs: DataFrame, directory: ShardDirectory, path: str) -> None:
     """Write the documents to a new folder, one sub-folder per shard, each by one task."""
     assign_shards(docs, directory).repartition(len(directory.first), "shard").write.partitionBy("shard").parquet(path)
+
+
+def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The documents that ``write_shards`` wrote, with their ``shard``; ``schema`` is that of the documents."""
+    columns = [c for c in schema if c.name != "shard"]
+    return spark.read.schema(StructType([*columns, StructField("shard", IntegerType())])).parquet(path)

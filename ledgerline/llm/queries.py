@@ -55,13 +55,15 @@ def source_mixing(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sharding(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Shard of each document, with the shard's hash-prefix length and bytes."""
+    """Documents written to shard files; the shard of each, read back from them, with its hash-prefix length and bytes."""
     docs = documents(spark, source_dir)
     directory = hash_shards.build_directory(docs)
     shards = spark.createDataFrame([(k, int(d), int(s)) for k, (d, s) in enumerate(zip(directory.depth, directory.size, strict=True))],
                                    "shard int, prefix_bits int, shard_bytes long")
-    rows = hash_shards.assign_shards(docs, directory).select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).alias("n_bytes"), "shard")
-    return rows.join(shards, "shard").select("doc_id", "n_bytes", "shard", "prefix_bits", "shard_bytes")
+    path = new_job_dir(spark, "shards")
+    hash_shards.write_shards(docs, directory, path)
+    rows = hash_shards.read_shards(spark, path, docs.schema).select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).alias("n_bytes"), "shard")
+    return rows.join(F.broadcast(shards), "shard").select("doc_id", "n_bytes", "shard", "prefix_bits", "shard_bytes")
 
 
 def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:

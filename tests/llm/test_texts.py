@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -17,6 +18,7 @@ from ledgerline.llm import (
     language_id,
     line_quality,
     personal_data,
+    queries,
     source_mix,
     token_files,
 )
@@ -92,6 +94,21 @@ def test_shards_fit_their_limit(spark):
     assert hash_shards.assign_shards(frame(spark, []), hash_shards.build_directory(frame(spark, []))).count() == 0
 
 
+def test_documents_come_back_from_shard_files(spark, scratch):
+    for name, rows in (("odd", odd_rows()), ("none", [])):
+        source = os.path.join(scratch, name)
+        docs = frame(spark, rows)
+        docs.write.parquet(f"{source}/documents.parquet")
+        directory = hash_shards.build_directory(docs, max_bytes=3000)
+        hash_shards.write_shards(docs, directory, f"{source}/shards")
+        read = hash_shards.read_shards(spark, f"{source}/shards", docs.schema)
+        assert Counter(read.collect()) == Counter(hash_shards.assign_shards(docs, directory).collect())
+        found = queries.sharding(spark, source)
+        assert Counter(r.doc_id for r in found.collect()) == Counter(r[0] for r in rows)
+        assert all("/shard=" in f for f in found.inputFiles())
+        assert bool(found.inputFiles()) == bool(rows)
+
+
 def test_personal_data_plain_and_disguised(spark):
     text = ("Write to a.b@mail.example.org, c.d [at] mail (dot) example (dot) org or е.f@example.org; "
             "call +1 (555) 010-0199 or +one five five five zero one zero zero one nine nine. "
