@@ -11,7 +11,7 @@ from __future__ import annotations
 import itertools
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.text import byte_texts, map_batches
@@ -70,16 +70,14 @@ def fit_codes(x: np.ndarray, y: np.ndarray, code: np.ndarray, steps: int = 300)
 
 
 def training_sample(docs: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Languages, and features and language numbers of about SAMPLE_PER_LANGUAGE documents of each.
+    """Languages, and features and language numbers of at most SAMPLE_PER_LANGUAGE texts of each.
 
-    The share taken of each language is set by its count; a hash of the text picks the documents.
+    Those are the first distinct texts in the order of a hash, so copies of a text weigh no more than one.
     """
-    rows = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-    counts = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
-    share = F.lit(0.0)
-    for lang, n in counts.items():
-        share = F.when(F.col("lang") == lang, SAMPLE_PER_LANGUAGE / n).otherwise(share)
-    picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30) < share)
+    rows = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text", F.xxhash64("text").alias("place"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("place"))  # Spark cuts each task's rows to the limit first
+    first = rows.select("lang", "place").distinct().withColumn("k", place).where(F.col("k") <= SAMPLE_PER_LANGUAGE).drop("k")
+    picked = rows.join(F.broadcast(first), ["lang", "place"]).dropDuplicates(["lang", "place"])
     found = map_batches(picked, lambda b: [[b["lang"], [ngram_shares(t).astype("<f4").tobytes() for t in byte_texts(b["text"])]]],
                         "lang string, shares binary").collect()
     languages = sorted({r.lang for r in found})

@@ -172,6 +172,13 @@ def test_items_with_edits_are_found(spark):
     assert decontaminate.find_contamination(docs, items.limit(0)).count() == 0
 
 
+def test_copies_do_not_fill_the_training_sample(spark):
+    rows = [(f"text {k} " + "abcdefghij"[k % 10] * (k // 10 + 1), "l0") for k in range(500)] + [("the same again", lang) for lang in ("l0", "l1") for _ in range(900)]
+    languages, x, y = language_id.training_sample(spark.createDataFrame(rows, "text string, lang string"))
+    assert languages == ["l0", "l1"] and len(x) == len(y)
+    assert np.bincount(y).tolist() == [language_id.SAMPLE_PER_LANGUAGE, 1]
+
+
 @pytest.mark.parametrize("languages", [1, 3, 9])
 def test_languages_of_held_out_texts(spark, languages):
     rows = [(k, prose(1000 * (k % languages) + 1, 5 + k % 60)[k % 5 :], f"l{k % languages}") for k in range(40 * languages)]
