@@ -19,7 +19,7 @@ from ledgerline.llm.text import keep_rows, map_batches
 
 # Edits allowed per character of an item.
 ERROR_RATE = 0.05
-# Shorter items have no budget and must stand between spaces.
+# Shorter items have no budget and must not stand within a word: no letter or digit is next to them.
 SHORT_ITEM = 20
 ITEMS_A_SCAN = 20_000
 
@@ -81,7 +81,7 @@ def find_items(text: str, items: tuple[str, ...], scanner: ahocorasick.Automaton
             item, edits = items[k], budget(items[k])
             if start >= 0 and text.startswith(item, start):
                 end = start + len(item)
-                if len(item) >= SHORT_ITEM or text[max(start - 1, 0) : end + 1].strip() == item:
+                if len(item) >= SHORT_ITEM or not any(map(str.isalnum, text[max(start - 1, 0) : start] + text[end : end + 1])):
                     found[k] = 0, end
             elif edits:
                 low = max(0, start - edits)

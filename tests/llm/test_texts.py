@@ -179,6 +179,14 @@ def test_copies_do_not_fill_the_training_sample(spark):
     assert np.bincount(y).tolist() == [language_id.SAMPLE_PER_LANGUAGE, 1]
 
 
+def test_short_items_stand_between_any_signs():
+    items = ("short one",)
+    found = lambda text: decontaminate.find_items(text, items, decontaminate.piece_scanner(items))
+    for text in ("short one", "a short one.", 'the "short one", it said', "(short one)", "short ones, then a short one!"):
+        assert found(text) == {0: (0, text.rindex("short one") + 9)}
+    assert not any(map(found, ("short ones", "ashort one", "2short one", "short one2", "short, one")))
+
+
 @pytest.mark.parametrize("languages", [1, 3, 9])
 def test_languages_of_held_out_texts(spark, languages):
     rows = [(k, prose(1000 * (k % languages) + 1, 5 + k % 60)[k % 5 :], f"l{k % languages}") for k in range(40 * languages)]
