@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import (
+    byte_pairs,
     decontaminate,
     hash_shards,
     jaccard_join,
@@ -16,6 +17,7 @@ from ledgerline.llm import (
     line_runs,
     personal_data,
     repeated_passages,
+    source_audit,
     source_mix,
     token_files,
 )
@@ -31,6 +33,11 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def default_ranks() -> str:
+    """The ranks of a byte-level BPE for many languages in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
 def line_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines of each document, how many repeat elsewhere and go, and a digest of the text kept."""
     kept = line_runs.drop_repeated_lines(documents(spark, source_dir))
@@ -94,3 +101,15 @@ def language_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = documents(spark, source_dir)
     found = language_id.identify_languages(docs, learn=~held_out)
     return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def source_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each source's words differ from those of the other sources of its language, and its own words."""
+    return source_audit.source_divergence(documents(spark, source_dir))
+
+
+def byte_pair_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number and digest of each document's token ids, and a digest of the bytes decoded from them."""
+    ranks = default_ranks()
+    encoded = byte_pairs.encode_documents(documents(spark, source_dir), ranks)
+    return byte_pairs.id_digests(byte_pairs.decode_documents(encoded, ranks))
