@@ -9,11 +9,11 @@ two living neighbours only.  A piece of n bytes thus takes n log n steps, howeve
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from ledgerline.llm.text import map_batches
@@ -97,15 +97,18 @@ class BytePairCodec:
         self.split = regex.compile(pattern).findall
         ranks = read_ranks(table)
         self.ids = PieceIds(ranks)
-        self.tokens = {rank: token for token, rank in ranks.items()}
+        by_id = {rank: token for token, rank in ranks.items()}
+        self.tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
 
     def encode(self, text: str) -> bytes:
         if len(self.ids) > REMEMBERED:
             self.ids.clear()
         return b"".join(map(self.ids.__getitem__, self.split(text)))
 
-    def decode(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
+        """The bytes that each list of ids stands for."""
+        offsets = pc.subtract(ids.offsets, ids.offsets[0])
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, self.tokens.take(ids.flatten())), b"")
 
 
 @lru_cache(maxsize=1)
@@ -146,7 +149,7 @@ def decode_documents(encoded: DataFrame, ranks_file: str, pattern: str = SPLIT_P
         own = codec(table, pattern)
         for lo in range(0, len(batch), _docs_a_batch):
             some = batch.slice(lo, _docs_a_batch)
-            yield [some["doc_id"], some["tokens"], [own.decode(ids) for ids in some["tokens"].to_pylist()]]
+            yield [some["doc_id"], some["tokens"], own.decode(some["tokens"])]
 
     return map_batches(encoded.select("doc_id", "tokens"), decode, "doc_id long, tokens array<int>, decoded binary")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import pyarrow as pa
 import pytest
 
 from ledgerline.llm import byte_pairs as B
@@ -32,7 +33,7 @@ def test_random_texts_have_the_ids_of_the_library(ranks_file, library):
     for text in texts:
         ids = library.encode_ordinary(text)
         assert codec.encode(text) == b"".join(k.to_bytes(4, "little") for k in ids), repr(text)
-        assert codec.decode(ids) == text.encode()
+        assert codec.decode(pa.array([[], ids], pa.list_(pa.int32()))).to_pylist() == [b"", text.encode()]
 
 
 def test_documents_are_encoded_whole_and_decoded_again(spark, ranks_file, library, monkeypatch):
