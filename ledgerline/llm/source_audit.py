@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerline.llm.text import byte_texts, saved
+from ledgerline.operators.joins import bounded_broadcast
 
 MIN_DOCUMENTS = 30
 TOP_TERMS = 50
@@ -92,7 +93,8 @@ def count_bitmaps(counts: DataFrame) -> DataFrame:
     bands = counts.withColumn("band", F.floor(F.log2("total")).cast("int"))
     sizes = bands.groupBy("lang", "band").agg(
         F.greatest(F.ceil(F.approx_count_distinct("term") / GROUP_TERMS), F.ceil(F.count("*") / GROUP_CELLS)).alias("parts"))
-    rows = bands.join(sizes, ["lang", "band"]).withColumn("part", F.pmod(F.xxhash64("term"), "parts"))
+    # A join that shuffles would leave a whole band in one task.
+    rows = bands.join(bounded_broadcast(sizes), ["lang", "band"]).withColumn("part", F.pmod(F.xxhash64("term"), "parts"))
     schema = "lang string, band int, part long, size int, source string, n long, bits binary"
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
