@@ -2,8 +2,8 @@
 
 Boosted model: gradient-boosted regression trees on ln(1 + amount), the
 category entering as its mean amount.  Linear model: least squares on raw
-amount.  Both are ``PipelineModel``s of a ``VectorAssembler`` and a stock
-regressor, so a saved model loads without this package; the boosted model's
+amount.  Both are ``PipelineModel``s of stock stages, so a saved model loads
+without this package; the boosted model's
 category means are saved beside it as a Parquet table.
 """
 
@@ -13,7 +13,7 @@ import datetime as _dt
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ from ledgerline.models.split import train_test_split
 from ledgerline.workspace import ensure_checkpoint_dir, list_subdirs, path_exists
 
 # Partitions of the rows a model is fitted on; larger inputs want more.
-TRAINING_PARTITIONS = 32
+TRAINING_PARTITIONS = 8
 BOOSTED_PREFIX = "revenue_boosted_model_"
 LINEAR_PREFIX = "revenue_linear_model_"
 METRICS_SCHEMA = T.StructType([
@@ -105,14 +105,20 @@ def _assembler(features) -> VectorAssembler:
 
 
 def fit_boosted(train: DataFrame, features, params: BoostedParams = BoostedParams()) -> PipelineModel:
-    """Fit the boosted pipeline on ``train`` rows (label = ln(1 + amount))."""
+    """Fit the boosted pipeline on ``train`` rows (label = ln(1 + amount)).
+
+    The sum of many trees may leave the range of the labels that they learned from, and its
+    exponential then misses by far.  The pipeline's last stage holds the score within that range.
+    """
     ensure_checkpoint_dir(train.sparkSession)
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", predictionCol="score",
+    low, high = train.agg(F.min("label"), F.max("label")).first()
+    within = SQLTransformer(statement=f"SELECT * EXCEPT (tree_sum), greatest({low!r}D, least({high!r}D, tree_sum)) AS score FROM __THIS__")
+    gbt = GBTRegressor(featuresCol="features", labelCol="label", predictionCol="tree_sum",
                        maxIter=params.trees, maxDepth=params.max_depth,
                        stepSize=params.learning_rate / 2.0, subsamplingRate=params.row_sample,
                        featureSubsetStrategy=str(params.feature_sample), maxBins=params.max_bins,
                        seed=params.seed, checkpointInterval=10, cacheNodeIds=False)
-    return Pipeline(stages=[_assembler(features), gbt]).fit(train)
+    return Pipeline(stages=[_assembler(features), gbt, within]).fit(train)
 
 
 def fit_linear(train: DataFrame, features, reg_param: float = 0.0) -> PipelineModel:

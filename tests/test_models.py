@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from ledgerline.models import features as FE
@@ -78,6 +79,15 @@ def test_boosted_fit_beats_the_mean(spark):
     assert metrics["test"]["r2"] > 0.9
 
 
+def test_the_saved_pipeline_holds_scores_within_the_labels_learned_from(spark, scratch):
+    rows = FE.with_log_label(_planted(spark, 300).withColumn("category_target_enc", F.col("category_encoded") * 1.0))
+    T.fit_boosted(rows, FE.BOOSTED_FEATURES, T.BoostedParams(trees=1)).write().save(f"{scratch}/model")
+    low, high = rows.agg(F.min("label"), F.max("label")).first()
+    sums = spark.createDataFrame([(-100.0,), (low,), ((low + high) / 2,), (high + 1e-9,), (100.0,)], "tree_sum double")
+    held = PipelineModel.load(f"{scratch}/model").stages[-1].transform(sums)
+    assert [r["score"] for r in held.collect()] == [low, low, (low + high) / 2, high, high]
+
+
 def test_constant_features_are_dropped_and_none_left_fails(spark):
     rows = _planted(spark).withColumn("month", F.lit(3))
     kept = FE.varying_features(rows, FE.LINEAR_FEATURES)
