@@ -1,11 +1,12 @@
 """Command line: run the ETL, the incremental upkeep, model training or a report.
 
-    python -m ledgerline etl SOURCE_DIR --warehouse DIR [--no-archive]
-    python -m ledgerline incremental SOURCE_DIR --state DIR
-    python -m ledgerline train SOURCE_DIR [--model-root DIR] [--trees N] [--warehouse DIR]
-    python -m ledgerline report NAME SOURCE_DIR [--rows N] [--warehouse DIR]
+    python -m ledgerline etl SOURCE_DIR --database NAME [--no-archive]
+    python -m ledgerline incremental SOURCE_DIR --state DIR --database NAME
+    python -m ledgerline train SOURCE_DIR [--model-root DIR] [--trees N] [--database NAME]
+    python -m ledgerline report NAME SOURCE_DIR [--rows N] [--database NAME]
 
-Reports and training read the tables loaded in --warehouse, if it is given, instead of the raw reports.
+Reports and training read the tables loaded in --database, if it is given, instead of the raw reports.
+The session's catalog must outlive the session for that (spark.sql.catalogImplementation=hive).
 
 With spark-submit, the cluster settings (master, memory, spark.checkpoint.dir)
 come from the submit command; run directly, a local session is used.
@@ -41,11 +42,12 @@ def main(argv=None) -> int:
     sub = parser.add_subparsers(dest="command", required=True)
     p_etl = sub.add_parser("etl", help="load the three report tables and archive the cleaned reports")
     p_etl.add_argument("source_dir")
-    p_etl.add_argument("--warehouse", required=True)
+    p_etl.add_argument("--database", required=True)
     p_etl.add_argument("--no-archive", action="store_true")
     p_inc = sub.add_parser("incremental", help="apply newly delivered report files to the tables")
     p_inc.add_argument("source_dir")
     p_inc.add_argument("--state", required=True)
+    p_inc.add_argument("--database", required=True)
     p_train = sub.add_parser("train", help="train and save the boosted revenue model")
     p_train.add_argument("source_dir")
     p_train.add_argument("--model-root")
@@ -55,15 +57,15 @@ def main(argv=None) -> int:
     p_rep.add_argument("source_dir")
     p_rep.add_argument("--rows", type=int, default=50)
     for p in (p_train, p_rep):
-        p.add_argument("--warehouse")
+        p.add_argument("--database")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"ledgerline-{args.command}").getOrCreate()
     if args.command == "etl":
-        etl.run_etl(spark, args.source_dir, warehouse_dir=args.warehouse,
+        etl.run_etl(spark, args.source_dir, database=args.database,
                     run_time=dt.datetime.now(), archive=not args.no_archive).show(truncate=False)
     elif args.command == "incremental":
-        incremental.apply_daily_sales(spark, args.source_dir, args.state)
+        incremental.apply_daily_sales(spark, args.source_dir, args.state, args.database)
         incremental.apply_sales_detail(spark, args.source_dir, args.state)
         incremental.apply_international_sales(spark, args.source_dir, args.state)
         print(f"applied all delivered files to {args.state}")
@@ -71,12 +73,12 @@ def main(argv=None) -> int:
         from ledgerline.plans.models import train_boosted_revenue_model
 
         train_boosted_revenue_model(spark, args.source_dir, model_root=args.model_root,
-                                    params=BoostedParams(trees=args.trees), warehouse_dir=args.warehouse).show(truncate=False)
+                                    params=BoostedParams(trees=args.trees), database=args.database).show(truncate=False)
     else:
         job = _report_jobs()[args.name]
-        loaded = {"warehouse_dir": args.warehouse} if args.warehouse else {}
-        if loaded and "warehouse_dir" not in inspect.signature(job).parameters:
-            parser.error(f"{args.name} reads the raw reports: leave out --warehouse")
+        loaded = {"database": args.database} if args.database else {}
+        if loaded and "database" not in inspect.signature(job).parameters:
+            parser.error(f"{args.name} reads the raw reports: leave out --database")
         job(spark, args.source_dir, **loaded).show(args.rows, truncate=False)
     return 0
 

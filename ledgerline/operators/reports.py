@@ -48,9 +48,11 @@ def top_categories(daily: DataFrame, k: int = 10) -> DataFrame:
 
 def size_distribution(detail: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` sizes with the most lines, with their revenue."""
-    return (detail.groupBy("size").agg(F.count(F.lit(1)).alias("count"),
-                                       F.sum("amount").alias("revenue"))
-            .orderBy(F.desc_nulls_first("count"), F.asc_nulls_last("size")).limit(k))
+    return _most_lines(detail.groupBy("size").agg(F.count(F.lit(1)).alias("count"), F.sum("amount").alias("revenue")), k)
+
+
+def _most_lines(sizes: DataFrame, k: int = 10) -> DataFrame:
+    return sizes.orderBy(F.desc_nulls_first("count"), F.asc_nulls_last("size")).limit(k)
 
 
 def size_share(size_dist: DataFrame) -> DataFrame:
@@ -79,18 +81,42 @@ def top_customers(intl: DataFrame, k: int = 10) -> DataFrame:
 
 def daily_category_size(detail: DataFrame, k: int = 100) -> DataFrame:
     """Lines, quantity and revenue per (date, category, size): the latest ``k`` groups."""
-    return (detail.groupBy("date", "category", "size")
-            .agg(F.count(F.lit(1)).alias("orders"), F.sum("quantity").alias("qty"),
-                 F.sum("amount").alias("revenue"))
-            .orderBy(F.desc_nulls_first("date"), F.asc_nulls_last("category"),
-                     F.asc_nulls_last("size")).limit(k))
+    return _latest_groups(detail.groupBy("date", "category", "size")
+                          .agg(F.count(F.lit(1)).alias("orders"), F.sum("quantity").alias("qty"), F.sum("amount").alias("revenue")), k)
+
+
+def _latest_groups(days: DataFrame, k: int = 100) -> DataFrame:
+    return days.orderBy(F.desc_nulls_first("date"), F.asc_nulls_last("category"), F.asc_nulls_last("size")).limit(k)
 
 
 def sku_performance(detail: DataFrame, k: int = 50) -> DataFrame:
     """The ``k`` (sku, category) groups with the most revenue, with lines, quantity and mean amount."""
-    return (detail.groupBy("sku", "category").agg(*_line_measures())
-            .orderBy(F.desc_nulls_first("total_revenue"), F.asc_nulls_last("sku"),
-                     F.asc_nulls_last("category")).limit(k))
+    return _most_revenue(detail.groupBy("sku", "category").agg(*_line_measures()), k)
+
+
+def _most_revenue(skus: DataFrame, k: int = 50) -> DataFrame:
+    return skus.orderBy(F.desc_nulls_first("total_revenue"), F.asc_nulls_last("sku"), F.asc_nulls_last("category")).limit(k)
+
+
+def detail_groups(detail: DataFrame) -> DataFrame:
+    """sales_detail summed by (date, category, size) and by (sku, category) in one pass over its lines.
+
+    ``by_sku`` tells the two kinds of groups apart; see :func:`detail_reports`.
+    """
+    sets = [("date", "category", "size"), ("sku", "category")]
+    return (detail.groupingSets(sets, "date", "sku", "category", "size")
+            .agg(F.grouping("date").cast("boolean").alias("by_sku"), F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("quantity"),
+                 F.sum("amount").alias("amount"), F.count("amount").alias("amounts")))
+
+
+def detail_reports(groups: DataFrame) -> dict[str, DataFrame]:
+    """size_distribution, daily_category_size and sku_performance from the sums of :func:`detail_groups`."""
+    by_size, by_sku = groups.where("NOT by_sku"), groups.where("by_sku")
+    sizes = by_size.groupBy("size").agg(F.sum("lines").alias("count"), F.sum("amount").alias("revenue"))
+    days = by_size.select("date", "category", "size", F.col("lines").alias("orders"), F.col("quantity").alias("qty"), F.col("amount").alias("revenue"))
+    skus = by_sku.select("sku", "category", F.col("lines").alias("order_count"), F.col("quantity").alias("total_quantity"),
+                         F.col("amount").alias("total_revenue"), F.try_divide("amount", "amounts").alias("avg_order_value"))
+    return {"size_distribution": _most_lines(sizes), "daily_category_size": _latest_groups(days), "sku_performance": _most_revenue(skus)}
 
 
 def daily_timeline(daily: DataFrame) -> DataFrame:

@@ -27,13 +27,16 @@ from ledgerline.operators.cleaning import clean_international_lines, clean_marke
 from ledgerline.operators.sales import daily_sales_from_detail, international_sales, sales_detail
 from ledgerline.plans import frames
 from ledgerline.plans.models import model_store
-from ledgerline.sinks.files import archive_csv, dated_name, read_csv_archive, write_csv
-from ledgerline.sinks.tables import ReportTables
+from ledgerline.sinks.files import archive_csv, dated_name, read_archive, write_archive
+from ledgerline.sinks.tables import ReportTables, new_database
 from ledgerline.sources.report_tables import read_intl_report, scan_international_report
-from ledgerline.workspace import new_job_dir
 
 log = logging.getLogger(__name__)
 
+# Archive tables, and what the file names in them begin with.
+MARKETPLACE_ARCHIVE = "marketplace_archive"
+INTERNATIONAL_ARCHIVE = "international_archive"
+CATEGORY_STATS_ARCHIVE = "category_stats_archive"
 MARKETPLACE_ARCHIVE_PREFIX = "amazon_sales"
 INTERNATIONAL_ARCHIVE_PREFIX = "international_sales"
 CATEGORY_STATS_PREFIX = "category_stats"
@@ -62,18 +65,16 @@ MODEL_RUN_SCHEMA = T.StructType([
 ])
 
 
-def declare_sales_tables(spark: SparkSession, warehouse_dir: str) -> list[str]:
+def declare_sales_tables(spark: SparkSession, database: str) -> list[str]:
     """Create daily_sales, sales_detail and international_sales if absent; return those created."""
-    return ReportTables(spark, warehouse_dir).declare()
+    return ReportTables(spark, database).declare()
 
 
-def run_etl(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
-            archive_dir: str | None = None, run_time: _dt.datetime | None = None,
-            archive: bool = True) -> DataFrame:
+def run_etl(spark: SparkSession, source_dir: str, database: str | None = None,
+            run_time: _dt.datetime | None = None, archive: bool = True) -> DataFrame:
     """Run the whole sales ETL and return the one-row run summary."""
     run_time = run_time or _dt.datetime.now()
-    tables = ReportTables(spark, warehouse_dir or new_job_dir(spark, "etl_run"))
-    archive_dir = archive_dir or f"{tables.root}/archive"
+    tables = ReportTables(spark, database or new_database(spark, "etl_run"))
     # Fail before writing anything when an input or a required column is missing.
     scanned_market = frames.scanned_marketplace(spark, source_dir)
     scanned_intl = frames.scanned_international(spark, source_dir)
@@ -88,7 +89,7 @@ def run_etl(spark: SparkSession, source_dir: str, warehouse_dir: str | None = No
                    & parse_mdy(F.col("order_date")).isNotNull()).alias("dated"))
     detail_rows = tables.replace("sales_detail", sales_detail(clean_marketplace_lines(observed_market)))
     daily_rows = tables.replace("daily_sales", daily_sales_from_detail(tables.read("sales_detail")))
-    archive_csv(clean_marketplace_lines(scanned_market), archive_dir, MARKETPLACE_ARCHIVE_PREFIX,
+    archive_csv(clean_marketplace_lines(scanned_market), tables, MARKETPLACE_ARCHIVE, MARKETPLACE_ARCHIVE_PREFIX,
                 run_time.date(), archive)
 
     clean_intl = clean_international_lines(scanned_intl)
@@ -109,7 +110,7 @@ def run_etl(spark: SparkSession, source_dir: str, warehouse_dir: str | None = No
         intl_rows = tables.replace("international_sales",
                                    international_sales(clean_international_lines(observed_scan)))
         intl_stages = {**read_stages.get, **clean_stages.get}
-    archive_csv(clean_intl, archive_dir, INTERNATIONAL_ARCHIVE_PREFIX, run_time.date(), archive)
+    archive_csv(clean_intl, tables, INTERNATIONAL_ARCHIVE, INTERNATIONAL_ARCHIVE_PREFIX, run_time.date(), archive)
 
     stages = dict(market_stages.get)
     stage_rows = [("marketplace", k, int(stages.get(k, 0))) for k in ("read", "shipped", "dated")]
@@ -130,62 +131,60 @@ def run_etl(spark: SparkSession, source_dir: str, warehouse_dir: str | None = No
 
 
 def etl_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The ETL job into a fresh warehouse folder below the session's shared folder."""
+    """The ETL job into a fresh database."""
     return run_etl(spark, source_dir)
 
 
-def _archive(spark: SparkSession, lines: DataFrame, prefix: str, output_dir: str | None,
+def _archive(spark: SparkSession, lines: DataFrame, archive: str, prefix: str, database: str | None,
              run_date: _dt.date | None) -> DataFrame:
-    folder = output_dir or new_job_dir(spark, f"archive_{prefix}")
+    tables = ReportTables(spark, database or new_database(spark, archive))
     run_date = run_date or _dt.date.today()
-    ok, _ = archive_csv(lines, folder, prefix, run_date)
+    ok, _ = archive_csv(lines, tables, archive, prefix, run_date)
     if not ok:
-        raise RuntimeError(f"archive {prefix} could not be written to {folder}")
-    return read_csv_archive(spark, f"{folder}/{dated_name(prefix, run_date)}", lines.schema)
+        raise RuntimeError(f"{dated_name(prefix, run_date)} could not be written to {tables.full_name(archive)}")
+    return read_archive(tables, archive, dated_name(prefix, run_date))
 
 
-def archive_marketplace_snapshot(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+def archive_marketplace_snapshot(spark: SparkSession, source_dir: str, database: str | None = None,
                                  run_date: _dt.date | None = None) -> DataFrame:
     """Archive all cleaned marketplace lines as a dated CSV data set; return it read back."""
-    return _archive(spark, frames.cleaned_marketplace(spark, source_dir), MARKETPLACE_ARCHIVE_PREFIX,
-                    output_dir, run_date)
+    return _archive(spark, frames.cleaned_marketplace(spark, source_dir), MARKETPLACE_ARCHIVE, MARKETPLACE_ARCHIVE_PREFIX,
+                    database, run_date)
 
 
-def archive_international_snapshot(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+def archive_international_snapshot(spark: SparkSession, source_dir: str, database: str | None = None,
                                    run_date: _dt.date | None = None) -> DataFrame:
     """Archive all cleaned international lines (not de-duplicated); return them read back."""
-    return _archive(spark, frames.cleaned_international(spark, source_dir), INTERNATIONAL_ARCHIVE_PREFIX,
-                    output_dir, run_date)
+    return _archive(spark, frames.cleaned_international(spark, source_dir), INTERNATIONAL_ARCHIVE, INTERNATIONAL_ARCHIVE_PREFIX,
+                    database, run_date)
 
 
-def write_category_stats(stats: DataFrame, folder: str, run_date: _dt.date) -> tuple[str, int]:
-    """Write the ordered category report as one CSV file; (path, rows written).
+def write_category_stats(stats: DataFrame, tables: ReportTables, run_date: _dt.date) -> tuple[str, int]:
+    """Write the ordered category report as one CSV file; (its name, rows written).
 
     The report has one row per category, so a single ordered part file is small.
     """
-    path = f"{folder.rstrip('/')}/{dated_name(CATEGORY_STATS_PREFIX, run_date, sep='_')}"
-    return path, write_csv(stats, path, single_file=True)
+    name = dated_name(CATEGORY_STATS_PREFIX, run_date, sep="_")
+    return name, write_archive(stats.coalesce(1), tables, CATEGORY_STATS_ARCHIVE, name)
 
 
-def export_category_stats(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+def export_category_stats(spark: SparkSession, source_dir: str, database: str | None = None,
                           run_date: _dt.date | None = None) -> DataFrame:
     """Write category_stats as ``category_stats_YYYYMMDD.csv``; return the file read back in order."""
-    stats = R.category_stats(frames.sales_detail_rows(spark, source_dir))
-    path, _ = write_category_stats(stats, output_dir or new_job_dir(spark, "export_category_stats"),
-                                   run_date or _dt.date.today())
-    return read_csv_archive(spark, path, stats.schema)
+    tables = ReportTables(spark, database or new_database(spark, "export_category_stats"))
+    name, _ = write_category_stats(R.category_stats(frames.sales_detail_rows(spark, source_dir)), tables, run_date or _dt.date.today())
+    return read_archive(tables, CATEGORY_STATS_ARCHIVE, name)
 
 
 def model_training_run(spark: SparkSession, source_dir: str, run_time: _dt.datetime | None = None,
-                       output_dir: str | None = None, model_root: str | None = None,
+                       database: str | None = None, model_root: str | None = None,
                        params: MT.BoostedParams = MT.BoostedParams()) -> DataFrame:
     """Train and save the boosted model, export category statistics, return a summary row."""
     run_time = run_time or _dt.datetime.now()
     detail = frames.sales_detail_rows(spark, source_dir)
     trained = MT.train_boosted(detail, model_store(spark, source_dir, model_root), run_time, params)
     metrics = trained.metrics.first()
-    _, categories = write_category_stats(R.category_stats(detail),
-                                         output_dir or new_job_dir(spark, "model_training_run"),
-                                         run_time.date())
+    tables = ReportTables(spark, database or new_database(spark, "model_training_run"))
+    _, categories = write_category_stats(R.category_stats(detail), tables, run_time.date())
     row = ("SUCCESS", metrics["test_r2"], metrics["test_mse"], categories, run_time)
     return spark.createDataFrame([row], MODEL_RUN_SCHEMA)

@@ -1,7 +1,7 @@
 """Lazy DataFrames of each cleaning stage, built from a source folder.
 
 These compose the sources and operators; nothing here runs a Spark action.  The rows of the report tables
-come from the tables loaded in a warehouse folder, where one is given, without opening the raw reports.
+come from the tables loaded in a database, where one is given, without opening the raw reports.
 """
 
 from __future__ import annotations
@@ -38,19 +38,19 @@ def cleaned_international(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean_international_lines(scanned_international(spark, source_dir))
 
 
-def daily_sales_rows(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    if warehouse_dir:
-        return ReportTables(spark, warehouse_dir).read("daily_sales")
+def daily_sales_rows(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    if database:
+        return ReportTables(spark, database).read("daily_sales")
     return daily_sales(cleaned_marketplace(spark, source_dir))
 
 
-def sales_detail_rows(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    if warehouse_dir:
-        return ReportTables(spark, warehouse_dir).read("sales_detail")
+def sales_detail_rows(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    if database:
+        return ReportTables(spark, database).read("sales_detail")
     return sales_detail(cleaned_marketplace(spark, source_dir))
 
 
-def international_sales_rows(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    if warehouse_dir:
-        return ReportTables(spark, warehouse_dir).read("international_sales")
+def international_sales_rows(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    if database:
+        return ReportTables(spark, database).read("international_sales")
     return international_sales(cleaned_international(spark, source_dir))

@@ -7,8 +7,8 @@ State lives below one folder, per-file partitioned (see ``operators.files``):
     international_by_file/  per-file new international keys
     order_lines_by_file/    per-file latest line of each (order_id, sku)
 
-The published tables are folds over those partitions.  daily_sales, for
-instance, is the sum of every applied file's partial sums: the partial sums
+The results are folds over those partitions.  daily_sales, which is published as a table
+of a database, is the sum of every applied file's partial sums: the partial sums
 are already aggregated, so the fold reads a few rows per file and date.
 """
 
@@ -33,7 +33,7 @@ from ledgerline.operators.sales import first_line_per_key, sales_detail
 from ledgerline.plans import frames
 from ledgerline.plans.sql_views import CLEAN_INTERNATIONAL_SQL, SCANNED_MARKETPLACE_SQL, mdy_sql
 from ledgerline.schemas import DAILY_SALES_SCHEMA, SALES_DETAIL_SCHEMA
-from ledgerline.sinks.tables import ReportTables
+from ledgerline.sinks.tables import ReportTables, new_database
 from ledgerline.sinks.versions import latest_version
 from ledgerline.sources.report_tables import read_report_batches
 from ledgerline.workspace import new_job_dir
@@ -42,6 +42,8 @@ DAILY_BY_FILE = "daily_by_file"
 DETAIL_BY_FILE = "detail_by_file"
 INTERNATIONAL_BY_FILE = "international_by_file"
 ORDER_LINES_BY_FILE = "order_lines_by_file"
+# The table property that names the state which a published table was made from.
+STATE_NOTE = "ledgerline.state"
 MARKETPLACE = "marketplace"
 INTERNATIONAL = "international"
 
@@ -92,39 +94,40 @@ def _marketplace_pending(spark, source_dir, root, table, max_files):
     return files if max_files is None else files[:max_files]
 
 
-def publish_daily_sales(spark: SparkSession, root: str) -> DataFrame:
-    """Fold the applied files into the daily_sales table of ``root`` and return it."""
-    tables = ReportTables(spark, root)
+def publish_daily_sales(spark: SparkSession, root: str, database: str) -> DataFrame:
+    """Fold the files applied in ``root`` into the daily_sales table of ``database`` and return it.
+
+    The table notes the state that it was made from.
+    """
+    tables, state = ReportTables(spark, database), latest_version(spark, _path(root, DAILY_BY_FILE))
     tables.replace("daily_sales", _daily_fold(spark, root))
+    tables.note("daily_sales", STATE_NOTE, str(state))
     return tables.read("daily_sales")
 
 
-def apply_daily_sales(spark: SparkSession, source_dir: str, root: str,
+def apply_daily_sales(spark: SparkSession, source_dir: str, root: str, database: str,
                       max_files: int | None = None) -> DataFrame:
-    """Merge each marketplace file not yet applied into daily_sales; return daily_sales.
+    """Merge each marketplace file not yet applied into daily_sales of ``database``; return daily_sales.
 
     ``max_files`` limits how many pending files this run takes (the rest wait
     for the next run), e.g. to bound one run's work.  A run with nothing new to
     apply leaves the published table as it is.
     """
     files = _marketplace_pending(spark, source_dir, root, DAILY_BY_FILE, max_files)
-    if not files and _published_after_state(spark, root):
-        return ReportTables(spark, root).read("daily_sales")
+    if not files and _is_published(spark, root, database):
+        return ReportTables(spark, database).read("daily_sales")
     _apply_daily(spark, source_dir, root, files)
-    return publish_daily_sales(spark, root)
+    return publish_daily_sales(spark, root, database)
 
 
-def _published_after_state(spark: SparkSession, root: str) -> bool:
-    """True when daily_sales was published after the newest per-file state version.
+def _is_published(spark: SparkSession, root: str, database: str) -> bool:
+    """True when daily_sales was made from the newest per-file state.
 
-    A run stopped between committing file state and publishing leaves the
-    published table older than the state; the next run then publishes again.
+    A run stopped between committing file state and publishing leaves a table made
+    from older state; the next run then publishes again.
     """
-    published = latest_version(spark, _path(root, "daily_sales"))
-    state = latest_version(spark, _path(root, DAILY_BY_FILE))
-    if published is None:
-        return False
-    return state is None or published.rsplit("/", 1)[-1] > state.rsplit("/", 1)[-1]
+    tables, state = ReportTables(spark, database), latest_version(spark, _path(root, DAILY_BY_FILE))
+    return tables.exists("daily_sales") and tables.noted("daily_sales", STATE_NOTE) == str(state)
 
 
 def apply_sales_detail(spark: SparkSession, source_dir: str, root: str,
@@ -238,7 +241,7 @@ def apply_order_line_status(spark: SparkSession, source_dir: str, root: str,
     return fold_order_lines(read_file_partitions(spark, path, ORDER_LINE_STATE_COLUMNS)).drop("category")
 
 
-def reload_marketplace_file(spark: SparkSession, source_dir: str, root: str, batch_id: int) -> DataFrame:
+def reload_marketplace_file(spark: SparkSession, source_dir: str, root: str, database: str, batch_id: int) -> DataFrame:
     """Replace one marketplace file's contribution to daily_sales and sales_detail; return daily_sales."""
     batches = read_report_batches(spark, source_dir)
     known = batches.where((F.col("batch_id") == batch_id) & (F.col("channel") == MARKETPLACE)).count()
@@ -246,27 +249,32 @@ def reload_marketplace_file(spark: SparkSession, source_dir: str, root: str, bat
         raise ValueError(f"batch {batch_id} is not a delivered marketplace file")
     _apply_daily(spark, source_dir, root, [batch_id])
     _apply_detail(spark, source_dir, root, [batch_id])
-    return publish_daily_sales(spark, root)
+    return publish_daily_sales(spark, root, database)
 
 
 def rebuild_daily_sales_range(spark: SparkSession, source_dir: str, tables: ReportTables,
                               first: _dt.date, last: _dt.date) -> DataFrame:
     """Recompute daily_sales rows dated ``first``..``last`` from the whole report; keep the rest.
 
-    Groups of the range that no longer have lines disappear.  The new rows are
-    computed from the current version and written as the next one.
+    Each date is a partition of the table: those of the range are overwritten, those without lines are
+    dropped, and the files of other dates stay as they are.  A table that is not yet partitioned is
+    first written anew.
     """
+    if tables.partition_columns("daily_sales") != ["date"]:
+        tables.replace("daily_sales", tables.read("daily_sales"), partition_by="date")
     in_range = F.col("date").between(F.lit(first), F.lit(last))
-    kept = tables.read("daily_sales").where(~in_range | F.col("date").isNull())
+    held = {str(r["date"]) for r in tables.read("daily_sales").where(in_range).select("date").distinct().collect()}
     fresh = frames.daily_sales_rows(spark, source_dir).where(in_range)
-    tables.replace_from_self("daily_sales", kept.unionByName(fresh))
+    tables.drop_partitions("daily_sales", "date", held - tables.replace_partitions("daily_sales", fresh, "date"))
     return tables.read("daily_sales")
 
 
 # Registered jobs: a fresh state folder per call, every delivered file applied.
 
-def incremental_daily_sales(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    return apply_daily_sales(spark, source_dir, root or new_job_dir(spark, "incremental_daily_sales"))
+def incremental_daily_sales(spark: SparkSession, source_dir: str, root: str | None = None,
+                            database: str | None = None) -> DataFrame:
+    return apply_daily_sales(spark, source_dir, root or new_job_dir(spark, "incremental_daily_sales"),
+                             database or new_database(spark, "incremental_daily_sales"))
 
 
 def incremental_sales_detail(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -284,25 +292,25 @@ def upsert_order_line_status(spark: SparkSession, source_dir: str, root: str | N
 
 
 def reload_report_file(spark: SparkSession, source_dir: str, root: str | None = None,
-                       batch_id: int | None = None) -> DataFrame:
+                       database: str | None = None, batch_id: int | None = None) -> DataFrame:
     """Apply all marketplace files, then reload one (by default the earliest received)."""
-    root = root or new_job_dir(spark, "reload_report_file")
-    apply_daily_sales(spark, source_dir, root)
+    root, database = root or new_job_dir(spark, "reload_report_file"), database or new_database(spark, "reload_report_file")
+    apply_daily_sales(spark, source_dir, root, database)
     apply_sales_detail(spark, source_dir, root)
     if batch_id is None:
         files = pending_files(read_report_batches(spark, source_dir), MARKETPLACE, set())
         if not files:
-            return publish_daily_sales(spark, root)
+            return publish_daily_sales(spark, root, database)
         batch_id = files[0]
-    return reload_marketplace_file(spark, source_dir, root, batch_id)
+    return reload_marketplace_file(spark, source_dir, root, database, batch_id)
 
 
-def rebuild_daily_sales_range_job(spark: SparkSession, source_dir: str, root: str | None = None,
+def rebuild_daily_sales_range_job(spark: SparkSession, source_dir: str, database: str | None = None,
                                   first: _dt.date = _dt.date(2024, 1, 1),
                                   last: _dt.date = _dt.date(2024, 3, 31)) -> DataFrame:
     """Load daily_sales, then rebuild the dates ``first``..``last`` in place."""
-    tables = ReportTables(spark, root or new_job_dir(spark, "rebuild_daily_sales_range"))
-    tables.replace("daily_sales", frames.daily_sales_rows(spark, source_dir))
+    tables = ReportTables(spark, database or new_database(spark, "rebuild_daily_sales_range"))
+    tables.replace("daily_sales", frames.daily_sales_rows(spark, source_dir), partition_by="date")
     return rebuild_daily_sales_range(spark, source_dir, tables, first, last)
 
 

@@ -1,6 +1,6 @@
 """Jobs over loaded sales tables: published dashboard tables, baskets, accounts and forecasts.
 
-Each takes an optional warehouse folder.  Tables that it holds are read as they are; the raw reports are
+Each takes an optional database.  Tables that it holds are read as they are; the raw reports are
 opened only for those that are missing.
 """
 
@@ -15,47 +15,56 @@ from pyspark.sql import functions as F
 from ledgerline.operators import insights, reports
 from ledgerline.plans import loads
 from ledgerline.plans.sql_views import SALES_DETAIL_SQL
-from ledgerline.sinks.tables import ReportTables
-from ledgerline.workspace import new_job_dir
+from ledgerline.sinks.tables import ReportTables, new_database
+from ledgerline.workspace import ensure_checkpoint_dir, new_job_dir
 
 LOADS = {
     "daily_sales": loads.load_daily_sales,
     "sales_detail": loads.load_sales_detail,
     "international_sales": loads.load_international_sales,
 }
-# Dashboard tables: the loaded table each is computed from, and how.
+# Dashboard tables and the loaded table each is computed from.
 DASHBOARD_TABLES = {
-    "sales_kpis": ("daily_sales", reports.sales_kpis),
-    "daily_timeline": ("daily_sales", reports.daily_timeline),
-    "top_categories": ("daily_sales", reports.top_categories),
-    "size_distribution": ("sales_detail", reports.size_distribution),
-    "daily_category_size": ("sales_detail", reports.daily_category_size),
-    "sku_performance": ("sales_detail", reports.sku_performance),
-    "customer_daily_sales": ("international_sales", reports.customer_daily_sales),
-    "top_customers": ("international_sales", reports.top_customers),
+    "sales_kpis": "daily_sales",
+    "daily_timeline": "daily_sales",
+    "top_categories": "daily_sales",
+    "size_distribution": "sales_detail",
+    "daily_category_size": "sales_detail",
+    "sku_performance": "sales_detail",
+    "customer_daily_sales": "international_sales",
+    "top_customers": "international_sales",
 }
 
 
-def loaded_tables(spark: SparkSession, source_dir: str, warehouse_dir: str | None, names) -> ReportTables:
-    """The warehouse with tables ``names``, those that are missing built from the raw reports."""
-    tables = ReportTables(spark, warehouse_dir or new_job_dir(spark, "warehouse"))
+def loaded_tables(spark: SparkSession, source_dir: str, database: str | None, names) -> ReportTables:
+    """The database with tables ``names``, those that are missing built from the raw reports."""
+    tables = ReportTables(spark, database or new_database(spark, "sales"))
     for name in [n for n in names if not tables.exists(n)]:
-        LOADS[name](spark, source_dir, tables.root)
+        LOADS[name](spark, source_dir, tables.database)
     return tables
 
 
-def refresh_dashboard_tables(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
-                             database: str | None = None) -> DataFrame:
-    """Compute the dashboard reports from the loaded tables, write each as a table and sum them up.
+def refresh_dashboard_tables(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    """Compute the dashboard reports from the loaded tables, write each as a table beside them and sum them up.
 
-    With ``database`` they are also published in the session's catalog, where other tools read them by name.
+    Each loaded table is read once: further reports come from the small results of the first pass over it.
     """
-    tables = loaded_tables(spark, source_dir, warehouse_dir, LOADS)
+    tables = loaded_tables(spark, source_dir, database, LOADS)
+    ensure_checkpoint_dir(spark)
+    tables.replace("daily_timeline", reports.daily_timeline(tables.read("daily_sales")))
+    tables.replace("customer_daily_sales", reports.customer_daily_sales(tables.read("international_sales")))
+    daily, customers = tables.read("daily_timeline"), tables.read("customer_daily_sales")
+    groups = reports.detail_groups(tables.read("sales_detail")).checkpoint()
+    derived = {
+        "sales_kpis": reports.sales_kpis(daily),
+        "top_categories": reports.top_categories(daily),
+        "top_customers": reports.top_customers(customers.withColumnsRenamed({"total_revenue": "revenue", "total_qty": "quantity"})),
+        **reports.detail_reports(groups),
+    }
+    for name, report in derived.items():
+        tables.replace(name, report)
     summaries = []
-    for name, (source, report) in DASHBOARD_TABLES.items():
-        tables.replace(name, report(tables.read(source)))
-        if database:
-            tables.publish(name, database)
+    for name, source in DASHBOARD_TABLES.items():
         written = tables.read(name)
         revenue = next(c for c in ("total_revenue", "revenue") if c in written.columns)
         summaries.append(written.agg(F.count("*").alias("rows"), F.sum(revenue).alias("revenue"))
@@ -63,24 +72,24 @@ def refresh_dashboard_tables(spark: SparkSession, source_dir: str, warehouse_dir
     return reduce(DataFrame.unionByName, summaries)
 
 
-def skus_bought_together(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def skus_bought_together(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
     """SKUs that orders hold together, and how much more often than by chance."""
-    tables = loaded_tables(spark, source_dir, warehouse_dir, ["sales_detail"])
+    tables = loaded_tables(spark, source_dir, database, ["sales_detail"])
     path = new_job_dir(spark, "order-items")
     insights.order_items(tables.read("sales_detail")).write.parquet(path)
     return insights.skus_bought_together(spark.read.parquet(path))
 
 
-def unify_customer_names(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def unify_customer_names(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
     """International customers with the spelling variants of their names merged."""
-    tables = loaded_tables(spark, source_dir, warehouse_dir, ["international_sales"])
+    tables = loaded_tables(spark, source_dir, database, ["international_sales"])
     return insights.unify_customer_names(tables.read("international_sales"))
 
 
-def forecast_category_revenue(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
+def forecast_category_revenue(spark: SparkSession, source_dir: str, database: str | None = None,
                               first: _dt.date = _dt.date(2024, 12, 4)) -> DataFrame:
     """Daily revenue of each category four weeks ahead, beside what was sold."""
-    tables = loaded_tables(spark, source_dir, warehouse_dir, ["daily_sales"])
+    tables = loaded_tables(spark, source_dir, database, ["daily_sales"])
     return insights.forecast_category_revenue(tables.read("daily_sales"), first)
 
 

@@ -14,8 +14,7 @@ from ledgerline.plans.sql_views import (
     SCANNED_INTERNATIONAL_SQL,
     SCANNED_MARKETPLACE_SQL,
 )
-from ledgerline.sinks.tables import ReportTables
-from ledgerline.workspace import new_job_dir
+from ledgerline.sinks.tables import ReportTables, new_database
 
 # Reference SQL of the scan and clean jobs (DuckDB dialect).
 SCAN_MARKETPLACE_REPORT_SQL = SCANNED_MARKETPLACE_SQL
@@ -30,8 +29,8 @@ LOAD_SALES_DETAIL_SQL = SALES_DETAIL_SQL
 LOAD_INTERNATIONAL_SALES_SQL = INTERNATIONAL_SALES_SQL
 
 
-def _tables(spark: SparkSession, warehouse_dir: str | None, job: str) -> ReportTables:
-    return ReportTables(spark, warehouse_dir or new_job_dir(spark, job))
+def _tables(spark: SparkSession, database: str | None, job: str) -> ReportTables:
+    return ReportTables(spark, database or new_database(spark, job))
 
 
 def scan_marketplace_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -75,24 +74,24 @@ def write_international_sales(spark: SparkSession, source_dir: str, tables: Repo
     return tables.replace("international_sales", frames.international_sales_rows(spark, source_dir))
 
 
-def load_daily_sales(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Write daily_sales into the warehouse and return the written table."""
-    tables = _tables(spark, warehouse_dir, "load_daily_sales")
+def load_daily_sales(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    """Write daily_sales into the database and return the written table."""
+    tables = _tables(spark, database, "load_daily_sales")
     write_daily_sales(spark, source_dir, tables)
     return tables.read("daily_sales")
 
 
-def load_sales_detail(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Write sales_detail into the warehouse and return the written table."""
-    tables = _tables(spark, warehouse_dir, "load_sales_detail")
+def load_sales_detail(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    """Write sales_detail into the database and return the written table."""
+    tables = _tables(spark, database, "load_sales_detail")
     write_sales_detail(spark, source_dir, tables)
     return tables.read("sales_detail")
 
 
 def load_international_sales(spark: SparkSession, source_dir: str,
-                             warehouse_dir: str | None = None) -> DataFrame:
-    """Write international_sales into the warehouse and return the table as it stands."""
-    tables = _tables(spark, warehouse_dir, "load_international_sales")
+                             database: str | None = None) -> DataFrame:
+    """Write international_sales into the database and return the table as it stands."""
+    tables = _tables(spark, database, "load_international_sales")
     tables.declare()
     write_international_sales(spark, source_dir, tables)
     return tables.read("international_sales")

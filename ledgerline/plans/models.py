@@ -78,15 +78,15 @@ FROM ({FEATURE_CARDINALITY_SQL}) c JOIN ({_POSITIONS}) p ON c.model = p.model AN
 """
 
 
-def _detail(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    return frames.sales_detail_rows(spark, source_dir, warehouse_dir)
+def _detail(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    return frames.sales_detail_rows(spark, source_dir, database)
 
 
 def model_store(spark: SparkSession, source_dir: str, model_root: str | None = None,
-                warehouse_dir: str | None = None) -> T.ModelStore:
+                database: str | None = None) -> T.ModelStore:
     """The model folder for models trained on ``source_dir``'s marketplace report, or on the loaded sales_detail."""
     if model_root is None:
-        loaded = ReportTables(spark, warehouse_dir).current_path("sales_detail") if warehouse_dir else None
+        loaded = ReportTables(spark, database).location("sales_detail") if database else None
         fp = path_fingerprint(spark, loaded or table_path(source_dir, "market_report"))
         model_root = f"{shared_dir(spark)}/ledgerline/models/{fp}"
     return T.ModelStore(spark, model_root)
@@ -139,27 +139,27 @@ def train_test_split(spark: SparkSession, source_dir: str) -> DataFrame:
 def train_boosted_revenue_model(spark: SparkSession, source_dir: str, model_root: str | None = None,
                                 run_time: _dt.datetime | None = None,
                                 params: T.BoostedParams = T.BoostedParams(),
-                                warehouse_dir: str | None = None) -> DataFrame:
+                                database: str | None = None) -> DataFrame:
     """Train, evaluate and save the boosted model; return its metrics row.
 
-    With a warehouse folder the training rows come from the sales_detail table loaded there.
+    With a database the training rows come from the sales_detail table loaded there.
     """
     run_time = run_time or _dt.datetime.now()
-    trained = T.train_boosted(_detail(spark, source_dir, warehouse_dir),
-                              model_store(spark, source_dir, model_root, warehouse_dir), run_time, params)
+    trained = T.train_boosted(_detail(spark, source_dir, database),
+                              model_store(spark, source_dir, model_root, database), run_time, params)
     return trained.metrics
 
 
 def train_linear_revenue_model(spark: SparkSession, source_dir: str, model_root: str | None = None,
                                run_time: _dt.datetime | None = None,
-                               warehouse_dir: str | None = None) -> DataFrame:
+                               database: str | None = None) -> DataFrame:
     """Train, evaluate and save the linear model; return its metrics row.
 
-    With a warehouse folder the training rows come from the sales_detail table loaded there.
+    With a database the training rows come from the sales_detail table loaded there.
     """
     run_time = run_time or _dt.datetime.now()
-    trained = T.train_linear(_detail(spark, source_dir, warehouse_dir),
-                             model_store(spark, source_dir, model_root, warehouse_dir), run_time)
+    trained = T.train_linear(_detail(spark, source_dir, database),
+                             model_store(spark, source_dir, model_root, database), run_time)
     return trained.metrics
 
 

@@ -17,9 +17,8 @@ from ledgerline.plans.sql_views import (
     null_token_sql,
     number_sql,
 )
-from ledgerline.sinks.tables import ReportTables
+from ledgerline.sinks.tables import ReportTables, new_database
 from ledgerline.sources.report_tables import read_intl_report, read_market_report, read_report_batches
-from ledgerline.workspace import new_job_dir
 
 STAGE_ROW_COUNTS_SQL = f"""
 SELECT 'marketplace' AS channel, 'read' AS stage, count(*)::BIGINT AS row_count FROM market_report
@@ -155,20 +154,20 @@ def repeated_report_lines(spark: SparkSession, source_dir: str) -> DataFrame:
                                          read_intl_report(spark, source_dir))
 
 
-def _written(spark: SparkSession, table: str, rows: DataFrame, warehouse_dir: str | None) -> DataFrame:
-    """``rows`` written to their own table of the warehouse (a fresh one by default) and read back."""
-    tables = ReportTables(spark, warehouse_dir or new_job_dir(spark, table))
+def _written(spark: SparkSession, table: str, rows: DataFrame, database: str | None) -> DataFrame:
+    """``rows`` written to their own table of the database (a fresh one by default) and read back."""
+    tables = ReportTables(spark, database or new_database(spark, table))
     tables.replace(table, rows)
     return tables.read(table)
 
 
-def quarantine_marketplace_lines(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def quarantine_marketplace_lines(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
     """Marketplace lines dropped by cleaning or kept without a date, with the reason, in their own table."""
     rows = cleaning.quarantine_marketplace_lines(frames.scanned_marketplace(spark, source_dir))
-    return _written(spark, "quarantine_marketplace_lines", rows, warehouse_dir)
+    return _written(spark, "quarantine_marketplace_lines", rows, database)
 
 
-def quarantine_international_lines(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def quarantine_international_lines(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
     """International lines that do not reach international_sales, with the first reason, in their own table."""
     rows = cleaning.quarantine_international_lines(read_intl_report(spark, source_dir))
-    return _written(spark, "quarantine_international_lines", rows, warehouse_dir)
+    return _written(spark, "quarantine_international_lines", rows, database)

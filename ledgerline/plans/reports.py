@@ -1,7 +1,7 @@
 """Dashboard report jobs over the report tables built from a source folder.
 
 Each job composes load and report steps into one lazy plan, so Catalyst
-prunes the scan to the columns the report needs.  With a warehouse folder, a job reads the
+prunes the scan to the columns the report needs.  With a database, a job reads the
 tables loaded there and leaves the raw reports alone.
 """
 
@@ -151,82 +151,82 @@ FROM grouped GROUP BY month, category
 """
 
 
-def sales_kpis(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    return R.sales_kpis(frames.daily_sales_rows(spark, source_dir, warehouse_dir))
+def sales_kpis(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    return R.sales_kpis(frames.daily_sales_rows(spark, source_dir, database))
 
 
-def category_stats(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    return R.category_stats(frames.sales_detail_rows(spark, source_dir, warehouse_dir))
+def category_stats(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    return R.category_stats(frames.sales_detail_rows(spark, source_dir, database))
 
 
-def top_categories(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    return R.top_categories(frames.daily_sales_rows(spark, source_dir, warehouse_dir))
+def top_categories(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    return R.top_categories(frames.daily_sales_rows(spark, source_dir, database))
 
 
-def size_distribution(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    return R.size_distribution(frames.sales_detail_rows(spark, source_dir, warehouse_dir))
+def size_distribution(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    return R.size_distribution(frames.sales_detail_rows(spark, source_dir, database))
 
 
-def size_share(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    return R.size_share(R.size_distribution(frames.sales_detail_rows(spark, source_dir, warehouse_dir)))
+def size_share(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    return R.size_share(R.size_distribution(frames.sales_detail_rows(spark, source_dir, database)))
 
 
-def customer_daily_sales(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    return R.customer_daily_sales(frames.international_sales_rows(spark, source_dir, warehouse_dir))
+def customer_daily_sales(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    return R.customer_daily_sales(frames.international_sales_rows(spark, source_dir, database))
 
 
-def top_customers(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    return R.top_customers(frames.international_sales_rows(spark, source_dir, warehouse_dir))
+def top_customers(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    return R.top_customers(frames.international_sales_rows(spark, source_dir, database))
 
 
-def daily_category_size(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    return R.daily_category_size(frames.sales_detail_rows(spark, source_dir, warehouse_dir))
+def daily_category_size(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    return R.daily_category_size(frames.sales_detail_rows(spark, source_dir, database))
 
 
-def sku_performance(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    return R.sku_performance(frames.sales_detail_rows(spark, source_dir, warehouse_dir))
+def sku_performance(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    return R.sku_performance(frames.sales_detail_rows(spark, source_dir, database))
 
 
-def daily_timeline(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    return R.daily_timeline(frames.daily_sales_rows(spark, source_dir, warehouse_dir))
+def daily_timeline(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    return R.daily_timeline(frames.daily_sales_rows(spark, source_dir, database))
 
 
-def distinct_categories(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    return R.distinct_categories(frames.daily_sales_rows(spark, source_dir, warehouse_dir))
+def distinct_categories(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    return R.distinct_categories(frames.daily_sales_rows(spark, source_dir, database))
 
 
-def default_categories(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    return R.default_categories(frames.daily_sales_rows(spark, source_dir, warehouse_dir))
+def default_categories(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    return R.default_categories(frames.daily_sales_rows(spark, source_dir, database))
 
 
-def recent_customer_sales(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    return R.recent_customer_sales(R.customer_daily_sales(frames.international_sales_rows(spark, source_dir, warehouse_dir)))
+def recent_customer_sales(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    return R.recent_customer_sales(R.customer_daily_sales(frames.international_sales_rows(spark, source_dir, database)))
 
 
 def category_timeline(spark: SparkSession, source_dir: str,
-                      categories=DEFAULT_TIMELINE_CATEGORIES, warehouse_dir: str | None = None) -> DataFrame:
-    return R.category_timeline(frames.daily_sales_rows(spark, source_dir, warehouse_dir), categories)
+                      categories=DEFAULT_TIMELINE_CATEGORIES, database: str | None = None) -> DataFrame:
+    return R.category_timeline(frames.daily_sales_rows(spark, source_dir, database), categories)
 
 
-def default_category_timeline(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    return R.default_category_timeline(frames.daily_sales_rows(spark, source_dir, warehouse_dir))
+def default_category_timeline(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    return R.default_category_timeline(frames.daily_sales_rows(spark, source_dir, database))
 
 
-def formatted_kpis(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    return R.formatted_kpis(R.sales_kpis(frames.daily_sales_rows(spark, source_dir, warehouse_dir)))
+def formatted_kpis(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    return R.formatted_kpis(R.sales_kpis(frames.daily_sales_rows(spark, source_dir, database)))
 
 
-def formatted_sku_performance(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    return R.formatted_sku_performance(R.sku_performance(frames.sales_detail_rows(spark, source_dir, warehouse_dir)))
+def formatted_sku_performance(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    return R.formatted_sku_performance(R.sku_performance(frames.sales_detail_rows(spark, source_dir, database)))
 
 
-def channel_daily_revenue(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    return R.channel_daily_revenue(frames.daily_sales_rows(spark, source_dir, warehouse_dir),
-                                   frames.international_sales_rows(spark, source_dir, warehouse_dir))
+def channel_daily_revenue(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    return R.channel_daily_revenue(frames.daily_sales_rows(spark, source_dir, database),
+                                   frames.international_sales_rows(spark, source_dir, database))
 
 
-def distinct_orders_by_day(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    return R.distinct_orders_by_day(frames.sales_detail_rows(spark, source_dir, warehouse_dir))
+def distinct_orders_by_day(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    return R.distinct_orders_by_day(frames.sales_detail_rows(spark, source_dir, database))
 
 
 def order_status_mix(spark: SparkSession, source_dir: str) -> DataFrame:

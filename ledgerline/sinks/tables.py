@@ -1,11 +1,12 @@
-"""Report tables stored as versioned Parquet data sets below one warehouse folder.
-
-A table is the folder ``{root}/{name}``; its content is the newest committed
-version inside it (see ``sinks.versions``).  Replacing a table writes a new
-version, so a replacement cut short by a failure leaves the previous content
-readable, and a table may be rebuilt from itself without first materialising
-the new rows.  The row count of a write comes from an ``Observation`` on that
-same write, so counting costs no second pass over the data.
+"""Report tables as managed tables of one database in the session's catalog.
+
+Any tool of the cluster reads them by name, every row once.  Spark owns their folders, so replacing a table
+needs no path.  New rows are written to a table of their own first, which then takes the old one's name: a
+write cut short leaves the old table as it was, and a table may be computed from itself.
+The row count of a write comes from an ``Observation`` on that same write, so counting costs no second
+pass over the data.
+
+A catalog that outlives the session (a Hive metastore, say) keeps the tables for later sessions.
 """
 
 from __future__ import annotations
@@ -16,34 +17,45 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.schemas import REPORT_TABLE_SCHEMAS
-from ledgerline.sinks.versions import latest_version, write_version
+from ledgerline.workspace import new_job_dir
 
 
 def write_counted(df: DataFrame, writer_fn) -> int:
     """Run ``writer_fn(observed_df.write)`` and return the number of rows written."""
-    obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    observed, rows = observed_rows(df)
     writer_fn(observed.write)
-    return int(obs.get.get("rows", 0))
+    return rows()
+
+
+def observed_rows(df: DataFrame):
+    """``df``, and a function that gives the number of its rows once they have been written."""
+    obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+    return df.observe(obs, F.count(F.lit(1)).alias("rows")), lambda: int(obs.get.get("rows", 0))
+
+
+def new_database(spark: SparkSession, job: str) -> str:
+    """A new database for one run of ``job``, stored in the session's shared folder."""
+    folder = new_job_dir(spark, job)
+    name = folder.rsplit("/", 1)[-1].replace("-", "_")
+    location = folder.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{location}'")
+    return name
 
 
 class ReportTables:
-    """The report tables of one warehouse folder."""
+    """The report tables of one database, which is created if it does not exist."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, database: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.database = database
+        if not spark.catalog.databaseExists(database):
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
 
-    def path(self, name: str) -> str:
-        """The folder of table ``name`` (holding its versions)."""
-        return f"{self.root}/{name}"
-
-    def current_path(self, name: str) -> str | None:
-        """The folder of the current version of table ``name``, or None."""
-        return latest_version(self.spark, self.path(name))
+    def full_name(self, name: str) -> str:
+        return f"{self.database}.{name}"
 
     def exists(self, name: str) -> bool:
-        return self.current_path(name) is not None
+        return self.spark.catalog.tableExists(self.full_name(name))
 
     def declare(self, schemas=None) -> list[str]:
         """Create each table that does not exist yet as an empty table; return those created.
@@ -58,42 +70,59 @@ class ReportTables:
         return created
 
     def read(self, name: str) -> DataFrame:
-        current = self.current_path(name)
-        if current is None:
-            raise FileNotFoundError(f"table {name!r} has no committed version in {self.path(name)}")
-        return self.spark.read.parquet(current)
-
-    def replace(self, name: str, df: DataFrame, partition_by=None) -> int:
-        """Replace table ``name`` with the rows of ``df``; return the rows written.
-
-        ``df`` may read the table it replaces: the new rows go to a new version.
-        """
-        rows = {}
+        if not self.exists(name):
+            raise FileNotFoundError(f"there is no table {self.full_name(name)}")
+        rows = self.spark.table(self.full_name(name))
+        # Spark puts a partition column last; report tables keep the order of their schema.
+        return rows.select(*REPORT_TABLE_SCHEMAS[name].fieldNames()) if name in REPORT_TABLE_SCHEMAS else rows
 
-        def write(path):
-            def go(w):
-                w = w.mode("errorifexists")
-                if partition_by:
-                    w = w.partitionBy(*partition_by)
-                w.parquet(path)
-            rows["n"] = write_counted(df, go)
+    def location(self, name: str) -> str:
+        """The folder in which Spark keeps the table's files."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.full_name(name)}")
+        return rows.where("col_name = 'Location'").first()["data_type"]
 
-        write_version(self.path(name), write)
-        return rows["n"]
+    def partition_columns(self, name: str) -> list[str]:
+        return [c.name for c in self.spark.catalog.listColumns(self.full_name(name)) if c.isPartition]
 
-    def publish(self, name: str, database: str) -> None:
-        """Let ``database.name`` in the session's catalog stand for the current version of table ``name``.
+    def replace(self, name: str, df: DataFrame, partition_by: str | None = None) -> int:
+        """Replace table ``name`` with the rows of ``df``; return the rows written.
 
-        Other tools then read it by name, every row once.  Only the catalog entry changes: data stay in place.
+        With ``partition_by`` each value of that column gets a partition with one file, or a few where it has many rows.
         """
-        catalog, table, path = self.spark.catalog, f"{database}.{name}", self.current_path(name)
-        if catalog.tableExists(table):
-            location = path.replace("\\", "\\\\").replace("'", "\\'")
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
-            catalog.refreshTable(table)
+        staged, table = self.full_name(f"{name}_{uuid.uuid4().hex[:12]}"), self.full_name(name)
+        rows = write_counted(df, lambda w: w.format("parquet").saveAsTable(staged))
+        if partition_by:
+            # Some catalogs lose sight of partitions when their table is renamed, so these are written anew.
+            (self.spark.table(staged).hint("rebalance", partition_by).write.format("parquet").mode("overwrite")
+             .partitionBy(partition_by).option("partitionOverwriteMode", "dynamic").saveAsTable(table))
+            self.spark.sql(f"DROP TABLE {staged}")
         else:
-            catalog.createTable(table, path=path, source="parquet")
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            self.spark.sql(f"ALTER TABLE {staged} RENAME TO {table}")
+        return rows
 
-    def replace_from_self(self, name: str, df: DataFrame) -> int:
-        """Replace table ``name`` with rows computed from that same table (a plain new version)."""
-        return self.replace(name, df)
+    def replace_partitions(self, name: str, df: DataFrame, column: str) -> set[str]:
+        """Replace the partitions that ``df`` has rows for; return their values.  No other file of the table changes.
+
+        The rows are staged first, so ``df`` may read the table.
+        """
+        staged, table = self.full_name(f"{name}_{uuid.uuid4().hex[:12]}"), self.full_name(name)
+        df.select(*self.spark.table(table).columns).write.format("parquet").saveAsTable(staged)
+        rows = self.spark.table(staged)
+        values = {r[0] for r in rows.select(F.col(column).cast("string")).distinct().collect()}
+        rows.hint("rebalance", column).write.insertInto(table, overwrite=True)
+        self.spark.sql(f"DROP TABLE {staged}")
+        return values
+
+    def drop_partitions(self, name: str, column: str, values) -> None:
+        if values:
+            gone = ", ".join(f"PARTITION ({column} = '{value}')" for value in sorted(values))
+            self.spark.sql(f"ALTER TABLE {self.full_name(name)} DROP IF EXISTS {gone}")
+
+    def note(self, name: str, key: str, value: str) -> None:
+        """Keep a short text with the table, until the table is replaced."""
+        self.spark.sql(f"ALTER TABLE {self.full_name(name)} SET TBLPROPERTIES ('{key}' = '{value}')")
+
+    def noted(self, name: str, key: str) -> str | None:
+        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.full_name(name)}").collect()
+        return dict(map(tuple, properties)).get(key)

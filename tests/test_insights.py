@@ -8,6 +8,7 @@ import pytest
 
 from ledgerline.operators import insights as I
 from ledgerline.plans import incremental, insights, quality, reports
+from ledgerline.sinks.tables import ReportTables
 from tests.support import assert_matches_sql, assert_same_rows
 
 CASES = [
@@ -55,13 +56,15 @@ def test_forecast_beats_repeating_the_last_weeks(spark, request, which):
     assert again == {(r["category"], r["date"]): r["forecast"] for r in rows}
 
 
-def test_dashboard_tables_are_read_by_name_and_need_no_raw_report(spark, sf_mid, scratch):
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS dashboard LOCATION '{scratch}/catalog'")
-    first = insights.refresh_dashboard_tables(spark, sf_mid, scratch, "dashboard").collect()
-    again = insights.refresh_dashboard_tables(spark, "/no/such/folder", scratch, "dashboard").collect()
+def test_dashboard_tables_are_read_by_name_and_need_no_raw_report(spark, sf_mid, database, monkeypatch):
+    first = insights.refresh_dashboard_tables(spark, sf_mid, database).collect()
+    reads, read = [], ReportTables.read
+    monkeypatch.setattr(ReportTables, "read", lambda tables, name: reads.append(name) or read(tables, name))
+    again = insights.refresh_dashboard_tables(spark, "/no/such/folder", database).collect()
+    assert [reads.count(name) for name in insights.LOADS] == [1, 1, 1]
     assert_same_rows(again, first)
     assert len(first) == 8
     revenue = {r["report"]: r["revenue"] for r in first}
     assert revenue["sales_kpis"] == pytest.approx(revenue["daily_timeline"])
     for name in insights.DASHBOARD_TABLES:
-        assert_same_rows(spark.table(f"dashboard.{name}").collect(), getattr(reports, name)(spark, sf_mid).collect())
+        assert_same_rows(spark.table(f"{database}.{name}").collect(), getattr(reports, name)(spark, sf_mid).collect())

@@ -15,9 +15,9 @@ from ledgerline.plans import models as P
 from tests.support import assert_same_rows
 
 
-def test_model_training_run_meets_the_quality_bar(spark, sf_small, scratch):
+def test_model_training_run_meets_the_quality_bar(spark, sf_small, scratch, database):
     run = dt.datetime(2025, 2, 3, 4, 5, 6)
-    row = etl.model_training_run(spark, sf_small, run_time=run, output_dir=scratch, model_root=scratch).first()
+    row = etl.model_training_run(spark, sf_small, run_time=run, database=database, model_root=scratch).first()
     assert row["status"] == "SUCCESS" and row["timestamp"] == run
     assert row["model_test_r2"] >= 0.75
     assert row["categories_analyzed"] == P._detail(spark, sf_small).select("category").distinct().count()

@@ -42,9 +42,9 @@ def test_stage_counts_never_rise(spark, sf_odd):
     assert m == sorted(m, reverse=True) and i == sorted(i, reverse=True)
 
 
-def test_quarantined_lines_are_in_their_own_tables(spark, sf_odd, scratch):
+def test_quarantined_lines_are_in_their_own_tables(spark, sf_odd, database):
     from ledgerline.sinks.tables import ReportTables
 
     for job in (Q.quarantine_marketplace_lines, Q.quarantine_international_lines):
-        rows = job(spark, sf_odd, warehouse_dir=scratch).count()
-        assert rows > 0 and ReportTables(spark, scratch).read(job.__name__).count() == rows
+        rows = job(spark, sf_odd, database=database).count()
+        assert rows > 0 and ReportTables(spark, database).read(job.__name__).count() == rows

@@ -38,15 +38,15 @@ def test_report_matches_reference_sql(spark, request, which, job, sql, ordered):
     assert_matches_sql(job(spark, sf_dir), sql, sf_dir, ordered=ordered)
 
 
-def test_reports_and_training_read_loaded_tables_only(spark, sf_odd, sf_small, scratch):
+def test_reports_and_training_read_loaded_tables_only(spark, sf_odd, sf_small, scratch, database):
     """The source folder does not exist, so a job that opened the raw reports would fail."""
     for load in (loads.load_daily_sales, loads.load_sales_detail, loads.load_international_sales):
-        load(spark, sf_odd, f"{scratch}/odd")
+        load(spark, sf_odd, database)
     for job, sql, ordered in CASES:
         if job is not P.order_status_mix:  # needs lines of every status
-            assert_matches_sql(job(spark, "no-such-folder", warehouse_dir=f"{scratch}/odd"), sql, sf_odd, ordered=ordered)
-    loads.load_sales_detail(spark, sf_small, f"{scratch}/small")
-    loaded = models.train_linear_revenue_model(spark, "no-such-folder", f"{scratch}/a", warehouse_dir=f"{scratch}/small").first()
+            assert_matches_sql(job(spark, "no-such-folder", database=database), sql, sf_odd, ordered=ordered)
+    loads.load_sales_detail(spark, sf_small, database)
+    loaded = models.train_linear_revenue_model(spark, "no-such-folder", f"{scratch}/a", database=database).first()
     raw = models.train_linear_revenue_model(spark, sf_small, f"{scratch}/b").first()
     assert loaded.test_r2 == pytest.approx(raw.test_r2, rel=1e-6)
 

@@ -5,20 +5,17 @@ from __future__ import annotations
 import os
 
 from ledgerline.sinks import versions as V
-from ledgerline.sinks.tables import ReportTables
 
 
 def test_uncommitted_version_is_ignored(spark, scratch):
-    tables = ReportTables(spark, scratch)
-    tables.replace("t", spark.range(3))
-    committed = tables.current_path("t")
+    folder = os.path.join(scratch, "t")
+    committed = V.write_version(folder, lambda p: spark.range(3).write.parquet(p))
     # A newer version folder without a commit marker, as a failed write would leave.
-    broken = os.path.join(scratch, "t", "version=v99991231T000000000000-deadbeef")
+    broken = os.path.join(folder, "version=v99991231T000000000000-deadbeef")
     os.makedirs(broken)
     with open(os.path.join(broken, "part-00000.parquet"), "w") as fh:
         fh.write("not parquet")
-    assert tables.current_path("t") == committed
-    assert sorted(r[0] for r in tables.read("t").collect()) == [0, 1, 2]
+    assert V.latest_version(spark, folder) == committed
 
 
 def test_prune_removes_only_superseded_versions_written_here(spark, scratch):
