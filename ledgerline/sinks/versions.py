@@ -9,8 +9,7 @@ committed version is the current content.  For partitioned data the current
 content of each partition value is the newest committed version holding it,
 so a write may replace just some partitions.
 
-The only folders removed are superseded versions written earlier by this same
-process (for example by the previous epochs of a running stream).
+They hold what the jobs themselves remember from run to run; tables for users are in the catalog (``sinks.tables``).
 """
 
 from __future__ import annotations
@@ -25,7 +24,6 @@ from ledgerline.workspace import list_subdirs, path_exists
 VERSION_KEY = "version"
 VERSION_PREFIX = f"{VERSION_KEY}=v"
 _STAMP = "%Y%m%dT%H%M%S%f"
-_WRITTEN_HERE: set[str] = set()
 
 
 def new_version_name(newest: str | None = None) -> str:
@@ -55,7 +53,6 @@ def write_version(folder: str, write_fn) -> str:
     names = [d for d in list_subdirs(SparkSession.active(), folder) if d.startswith(VERSION_PREFIX)]
     path = f"{folder}/{new_version_name(max(names, default=None))}"
     write_fn(path)
-    _WRITTEN_HERE.add(path)
     return path
 
 
@@ -83,33 +80,3 @@ def read_latest_partitions(spark: SparkSession, folder: str, column: str, empty:
     if not paths:
         return empty
     return spark.read.option("basePath", folder).parquet(*paths).drop(VERSION_KEY)
-
-
-def _delete(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
-
-
-def prune_superseded(spark: SparkSession, folder: str, column: str | None = None) -> None:
-    """Remove versions (or partition folders) of ``folder`` that this process wrote and that are superseded."""
-    versions = [f"{folder}/{v}" for v in committed_versions(spark, folder)]
-    if column is None:
-        for path in versions[:-1]:
-            if path in _WRITTEN_HERE:
-                _delete(spark, path)
-                _WRITTEN_HERE.discard(path)
-        return
-    current = set(latest_partitions(spark, folder, column).values())
-    for path in versions:
-        if path not in _WRITTEN_HERE:
-            continue
-        parts = [f"{path}/{d}" for d in list_subdirs(spark, path) if d.startswith(f"{column}=")]
-        if parts and not any(p in current for p in parts):
-            # Nothing in this version is current any more: drop it whole, so listings stay short.
-            _delete(spark, path)
-            _WRITTEN_HERE.discard(path)
-            continue
-        for part in parts:
-            if part not in current:
-                _delete(spark, part)

@@ -8,18 +8,14 @@ No watermark is used: a line may arrive arbitrarily late and still update its
 group, so the streaming aggregates keep one state row per group.
 
 * daily_sales and the headline figures: one state row per (date, category),
-  days times categories, not lines.  They run in complete mode into a
-  ``foreachBatch`` sink that writes the small table as a new version.
+  days times categories, not lines.  They run in complete mode, and each epoch
+  replaces the small table.
 * international de-duplication: one state row per (date, customer, sku), which
   grows with the data.  It runs in update mode: each epoch brings only the keys
-  it changed, and the sink writes new versions of only the calendar months
-  those keys fall in (the table is partitioned by month), merging the current
-  rows of those months with the changed keys.
-
-Tables are versioned folders (see ``sinks.versions``): readers see the newest
-committed version, and superseded versions written by the running stream are
-removed as it goes.
+  it changed, and only the calendar months those keys fall in are overwritten
+  (the table is partitioned by month).
 
+The results are tables of a database (see ``sinks.tables``), which other tools read by name.
 Every sink is idempotent, so replaying an epoch after a failure gives the same
 table and the query's checkpoint makes the pipeline exactly-once.  The detail
 stream is stateless and appends through Spark's file sink, whose commit log
@@ -35,13 +31,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.operators import reports as R
 from ledgerline.operators.cleaning import clean_international_lines, clean_marketplace_lines
 from ledgerline.operators.sales import daily_sales, international_sales, sales_detail
+from ledgerline.sinks.tables import ReportTables
 from ledgerline.sources.report_tables import scan_international_report, scan_marketplace_report
-from ledgerline.sinks.versions import (
-    latest_version,
-    prune_superseded,
-    read_latest_partitions,
-    write_version,
-)
 from ledgerline.workspace import path_exists
 
 MONTH = "_month"
@@ -70,27 +61,29 @@ def read_table_stream(spark: SparkSession, source_dir: str, name: str,
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(base)
 
 
-def _new_version_sink(path: str, transform=None):
-    """A foreachBatch sink writing each epoch's rows as a new version of the table at ``path``."""
+def _of_epoch(tables: ReportTables, batch: DataFrame) -> ReportTables:
+    """The tables as seen by the session that runs an epoch."""
+    return ReportTables(batch.sparkSession, tables.database)
+
+
+def _replacing_sink(tables: ReportTables, name: str, transform=None):
+    """A foreachBatch sink that replaces table ``name`` with each epoch's rows."""
     def write(batch: DataFrame, epoch_id: int) -> None:
-        rows = transform(batch) if transform else batch
-        write_version(path, lambda p: rows.write.mode("errorifexists").parquet(p))
-        prune_superseded(batch.sparkSession, path)
+        _of_epoch(tables, batch).replace(name, transform(batch) if transform else batch)
     return write
 
 
-def read_stream_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current version of a table written by a complete-mode stream sink."""
-    current = latest_version(spark, path)
-    if current is None:
-        raise FileNotFoundError(f"no committed version of the stream table at {path}")
-    return spark.read.parquet(current)
+def read_stream_table(tables: ReportTables, name: str) -> DataFrame:
+    """A table that a stream keeps, as it is now."""
+    # The stream writes from a session of its own; this one may still remember older files.
+    tables.spark.catalog.refreshTable(tables.full_name(name))
+    return tables.read(name).drop(MONTH)
 
 
-def _run(query_writer, checkpoint: str, once: bool) -> StreamingQuery:
+def _run(query_writer, checkpoint: str, once: bool, table: str | None = None) -> StreamingQuery:
     writer = query_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
-    query = writer.start()
+    query = writer.toTable(table) if table else writer.start()
     if once:
         query.awaitTermination()
     return query
@@ -104,75 +97,57 @@ def international_dedup_stream(lines: DataFrame) -> DataFrame:
     return international_sales(clean_international_lines(scan_international_report(lines)))
 
 
-def start_daily_sales(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
+def start_daily_sales(spark: SparkSession, source_dir: str, tables: ReportTables, checkpoint: str,
                       once: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep daily_sales at ``table_path`` current from the marketplace line stream."""
+    """Keep daily_sales current from the marketplace line stream."""
     stream = daily_sales_stream(read_table_stream(spark, source_dir, "market_report", max_files_per_trigger))
-    return _run(stream.writeStream.outputMode("complete").foreachBatch(_new_version_sink(table_path)),
+    return _run(stream.writeStream.outputMode("complete").foreachBatch(_replacing_sink(tables, "daily_sales")),
                 checkpoint, once)
 
 
-def start_sales_kpis(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
+def start_sales_kpis(spark: SparkSession, source_dir: str, tables: ReportTables, checkpoint: str,
                      once: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep the one-row headline figures at ``table_path`` equal to sales_kpis of the current daily_sales."""
+    """Keep the one-row headline figures equal to sales_kpis of the current daily_sales."""
     stream = daily_sales_stream(read_table_stream(spark, source_dir, "market_report", max_files_per_trigger))
-
-    sink = _new_version_sink(table_path, R.sales_kpis)
+    sink = _replacing_sink(tables, "sales_kpis", R.sales_kpis)
     return _run(stream.writeStream.outputMode("complete").foreachBatch(sink), checkpoint, once)
 
 
-def start_sales_detail(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
+def start_sales_detail(spark: SparkSession, source_dir: str, tables: ReportTables, checkpoint: str,
                        once: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Append the shipped lines of the marketplace stream to sales_detail at ``table_path``."""
+    """Append the shipped lines of the marketplace stream to sales_detail."""
     lines = read_table_stream(spark, source_dir, "market_report", max_files_per_trigger)
     stream = sales_detail(clean_marketplace_lines(scan_marketplace_report(lines)))
-    return _run(stream.writeStream.outputMode("append").format("parquet").option("path", table_path),
-                checkpoint, once)
+    return _run(stream.writeStream.outputMode("append").format("parquet"), checkpoint, once, tables.full_name("sales_detail"))
 
 
-def upsert_months(batch: DataFrame, table_path: str, keys) -> list:
-    """Merge the changed rows ``batch`` into the month-partitioned table at ``table_path``.
+def upsert_months(batch: DataFrame, tables: ReportTables, name: str, keys) -> list:
+    """Merge the changed rows ``batch`` into table ``name``, which is partitioned by month.
 
-    Current rows of the touched months whose key is in ``batch`` are replaced;
-    the merged months are written as a new version, and other months are not
-    read or written.  Returns the touched months (one per calendar month
-    present in the epoch).
+    Current rows of the touched months whose key is in ``batch`` are replaced; other months are not
+    read or written.  Returns the touched months (one per calendar month present in the epoch).
     """
-    spark = batch.sparkSession
     # The epoch's rows are used three times; an epoch can always be recomputed
     # from its fixed source offsets, so caching (not checkpoint files that would
     # pile up epoch after epoch) is enough.
     changed = batch.withColumn(MONTH, F.trunc("date", "month").cast("date")).persist()
     try:
+        if not tables.exists(name):
+            tables.replace(name, changed.limit(0), partition_by=MONTH)
         months = [r[0] for r in changed.select(MONTH).distinct().collect()]
-        if not months:
-            return []
-        current = read_month_table(spark, table_path, keep_month=True, empty=changed.limit(0))
-        old = current.where(F.col(MONTH).isin(months))
-        changed_keys = changed.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
-        cond = [old[k].eqNullSafe(changed_keys[f"_new_{k}"]) for k in keys]
-        merged = old.join(changed_keys, cond, "left_anti").unionByName(changed)
-        write_version(table_path, lambda p: merged.hint("rebalance", MONTH).write.mode("errorifexists").partitionBy(MONTH).parquet(p))
-        prune_superseded(spark, table_path, MONTH)
+        if months:
+            old = tables.spark.table(tables.full_name(name)).where(F.col(MONTH).isin(months))
+            changed_keys = changed.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+            cond = [old[k].eqNullSafe(changed_keys[f"_new_{k}"]) for k in keys]
+            tables.replace_partitions(name, old.join(changed_keys, cond, "left_anti").unionByName(changed), MONTH)
         return months
     finally:
         changed.unpersist()
 
 
-def read_month_table(spark: SparkSession, table_path: str, keep_month: bool = False,
-                     empty: DataFrame | None = None) -> DataFrame:
-    """The current months of a month-partitioned stream table (without the month column by default)."""
-    if empty is None:
-        empty = spark.createDataFrame([], f"{MONTH} date")
-    df = read_latest_partitions(spark, table_path, MONTH, empty)
-    if MONTH in df.columns:
-        df = df.withColumn(MONTH, F.col(MONTH).cast("date"))
-    return df if keep_month else df.drop(MONTH)
-
-
-def start_international_dedup(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
+def start_international_dedup(spark: SparkSession, source_dir: str, tables: ReportTables, checkpoint: str,
                               once: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep international_sales at ``table_path``: per key, the earliest line in report order seen so far.
+    """Keep international_sales: per key, the earliest line in report order seen so far.
 
     The state per key is ``min_by`` over the packed report order, so a line that
     arrives late but comes earlier in report order replaces the kept one.
@@ -181,31 +156,30 @@ def start_international_dedup(spark: SparkSession, source_dir: str, table_path:
                                                           max_files_per_trigger))
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        upsert_months(batch, table_path, INTERNATIONAL_KEYS)
+        upsert_months(batch, _of_epoch(tables, batch), "international_sales", INTERNATIONAL_KEYS)
 
     return _run(stream.writeStream.outputMode("update").foreachBatch(write), checkpoint, once)
 
 
-def start_customer_daily_sales(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
+def start_customer_daily_sales(spark: SparkSession, source_dir: str, tables: ReportTables, checkpoint: str,
                                once: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep customer_daily_sales at ``table_path`` over the de-duplicated international stream.
+    """Keep customer_daily_sales over the de-duplicated international stream.
 
-    Each epoch upserts the changed keys into a de-duplicated table beside the
-    output (``{table_path}_dedup``), then recomputes the (date, customer) sums of
+    Each epoch upserts the changed keys into international_sales, then recomputes the (date, customer) sums of
     the touched months only, so a replaced line's old contribution is taken back.
     """
     stream = international_dedup_stream(read_table_stream(spark, source_dir, "intl_report",
                                                           max_files_per_trigger))
-    dedup_path = f"{table_path.rstrip('/')}_dedup"
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        months = upsert_months(batch, dedup_path, INTERNATIONAL_KEYS)
-        if not months:
-            return
-        sums = (read_month_table(spark, dedup_path, keep_month=True).where(F.col(MONTH).isin(months))
-                .groupBy(MONTH, "date", "customer")
+        own = _of_epoch(tables, batch)
+        months = upsert_months(batch, own, "international_sales", INTERNATIONAL_KEYS)
+        sales = batch.sparkSession.table(own.full_name("international_sales"))
+        sums = (sales.where(F.col(MONTH).isin(months)).groupBy("date", "customer", MONTH)
                 .agg(F.sum("quantity").alias("total_qty"), F.sum("revenue").alias("total_revenue")))
-        write_version(table_path, lambda p: sums.hint("rebalance", MONTH).write.mode("errorifexists").partitionBy(MONTH).parquet(p))
-        prune_superseded(spark, table_path, MONTH)
+        if own.exists("customer_daily_sales"):
+            own.replace_partitions("customer_daily_sales", sums, MONTH)
+        else:
+            own.replace("customer_daily_sales", sums, partition_by=MONTH)
 
     return _run(stream.writeStream.outputMode("update").foreachBatch(write), checkpoint, once)

@@ -1,4 +1,4 @@
-"""Versioned folders: a write cut short is never read; only this process's superseded writes are pruned."""
+"""Versioned folders: a write cut short is never read, and the newest version of each partition counts."""
 
 from __future__ import annotations
 
@@ -18,19 +18,6 @@ def test_uncommitted_version_is_ignored(spark, scratch):
     assert V.latest_version(spark, folder) == committed
 
 
-def test_prune_removes_only_superseded_versions_written_here(spark, scratch):
-    folder = os.path.join(scratch, "t")
-    # A version written by someone else (an earlier process) stays.
-    foreign = os.path.join(folder, "version=v00000101T000000000000-00000000")
-    spark.range(1).write.parquet(foreign)
-    first = V.write_version(folder, lambda p: spark.range(2).write.parquet(p))
-    second = V.write_version(folder, lambda p: spark.range(3).write.parquet(p))
-    V.prune_superseded(spark, folder)
-    assert os.path.isdir(foreign)
-    assert not os.path.exists(first.replace("file:", ""))
-    assert V.latest_version(spark, folder) == second
-
-
 def test_partition_versions_keep_the_newest_per_value(spark, scratch):
     folder = os.path.join(scratch, "p")
     df1 = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
@@ -40,19 +27,6 @@ def test_partition_versions_keep_the_newest_per_value(spark, scratch):
     empty = spark.createDataFrame([], "v string, k long")
     rows = sorted((int(r["k"]), r["v"]) for r in V.read_latest_partitions(spark, folder, "k", empty).collect())
     assert rows == [(1, "a"), (2, "B")]
-    V.prune_superseded(spark, folder, "k")
-    rows = sorted((int(r["k"]), r["v"]) for r in V.read_latest_partitions(spark, folder, "k", empty).collect())
-    assert rows == [(1, "a"), (2, "B")]
-
-
-def test_fully_superseded_partition_versions_are_removed(spark, scratch):
-    folder = os.path.join(scratch, "q")
-    one = spark.createDataFrame([(1, "a")], "k long, v string")
-    first = V.write_version(folder, lambda p: one.write.partitionBy("k").parquet(p))
-    V.write_version(folder, lambda p: one.write.partitionBy("k").parquet(p))
-    V.prune_superseded(spark, folder, "k")
-    assert not os.path.exists(first.replace("file:", ""))
-    assert len(V.committed_versions(spark, folder)) == 1
 
 
 def test_a_version_written_by_a_slow_clock_is_still_the_newest(spark, scratch):
