@@ -7,7 +7,10 @@ one row per category text and are broadcast into the join after a size check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -81,6 +84,24 @@ def join_category_means(features: DataFrame, means: DataFrame,
     return joined.select(*features.columns, "category_target_enc")
 
 
+def cross_fitted_encoding(features: DataFrame, folds: int = 5) -> DataFrame:
+    """Add ``category_target_enc``: the mean amount of the row's category in the other folds.
+
+    So no row's encoding depends on its own amount.  The fold comes from a hash of the other columns.  A category
+    that no other fold has takes the mean of the means there.  The tables joined have a row per category and fold.
+    """
+    ensure_checkpoint_dir(features.sparkSession)
+    fold = F.pmod(F.xxhash64(*(c for c in features.columns if c != TARGET)), F.lit(folds)).cast("int")
+    rows = features.withColumn("_fold", fold)
+    sums = rows.groupBy("category", "_fold").agg(F.sum(TARGET).alias("total"), F.count(TARGET).alias("n"))
+    means = (sums.withColumn("own", F.explode(F.array(*map(F.lit, range(folds))))).where("own != _fold")
+             .groupBy("category", "own").agg((F.sum("total") / F.sum("n")).alias("mean")).checkpoint())
+    general = means.groupBy("own").agg(F.avg("mean").alias("general")).withColumnRenamed("own", "_fold")
+    side = bounded_broadcast(means.withColumnRenamed("category", "_category"), limit=folds * MAX_BROADCAST_CATEGORIES)
+    joined = rows.join(side, rows["category"].eqNullSafe(side["_category"]) & (rows["_fold"] == side["own"]), "left")
+    return joined.join(F.broadcast(general), "_fold", "left").select(*features.columns, F.coalesce("mean", "general").alias("category_target_enc"))
+
+
 def target_encode_category(features: DataFrame, training: DataFrame) -> DataFrame:
     """engineer_features rows with the category mean amount of all training rows attached."""
     return join_category_means(features, fitted_means(training))
@@ -88,32 +109,40 @@ def target_encode_category(features: DataFrame, training: DataFrame) -> DataFram
 
 def complete_rows(df: DataFrame, features) -> DataFrame:
     """Rows with none of ``features`` nor the target NULL."""
-    cond = F.col(TARGET).isNotNull()
-    for f in features:
-        cond = cond & F.col(f).isNotNull()
-    return df.where(cond)
+    return df.where(_complete(features))
+
+
+def _complete(features) -> Column:
+    """True where neither a feature nor the target is NULL."""
+    return reduce(and_, (F.col(c).isNotNull() for c in (TARGET, *features)))
 
 
-def feature_cardinality(df: DataFrame, features, model: str) -> DataFrame:
-    """Distinct non-NULL values of each feature over ``df``, one row per feature.
+def feature_cardinality(df: DataFrame, models: dict) -> DataFrame:
+    """Distinct values of each model's features over the rows that are complete for it, in one pass.
 
-    The features are unpivoted to (feature, value) and grouped twice.  Most
+    The features are unpivoted to (model, feature, value) and grouped twice.  Most
     features have a handful of values, so map-side combining shrinks the data
     to a few rows per task before the shuffle, where ``count(DISTINCT)`` over
-    nine columns would expand every row nine times.
+    all columns would expand every row as often.
     """
-    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"))
-                      for f in features])
-    per_value = (df.select(F.explode(pairs).alias("p")).select("p.*")
-                 .where(F.col("value").isNotNull())
-                 .groupBy("feature", "value").agg(F.count(F.lit(1)).alias("_n")))
-    counts = per_value.groupBy("feature").agg(F.count(F.lit(1)).alias("distinct_values"))
-    order = F.create_map(*[x for i, f in enumerate(features) for x in (F.lit(f), F.lit(i + 1))])
-    all_features = df.sparkSession.createDataFrame([(f,) for f in features], "feature string")
-    return (F.broadcast(all_features).join(counts, "feature", "left")
-            .select(F.lit(model).alias("model"), "feature",
-                    F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values"),
-                    order[F.col("feature")].cast("int").alias("position")))
+    pairs = [F.when(_complete(features), F.struct(F.lit(m).alias("model"), F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")))
+             for m, features in models.items() for f in features]
+    counts = (df.select(F.explode(F.array(*pairs)).alias("p")).where(F.col("p").isNotNull()).select("p.*")
+              .groupBy("model", "feature", "value").agg(F.lit(1).alias("one"))
+              .groupBy("model", "feature").agg(F.count("*").alias("distinct_values")))
+    every = df.sparkSession.createDataFrame([(m, f) for m, features in models.items() for f in features], "model string, feature string")
+    return F.broadcast(every).join(counts, ["model", "feature"], "left").select("model", "feature", F.coalesce("distinct_values", F.lit(0)).alias("distinct_values"))
+
+
+def kept_features(df: DataFrame, models: dict) -> DataFrame:
+    """Each model's features, their position, and whether they vary over the rows that are complete for it."""
+    varies = {(m, f): (F.min(F.when(_complete(features), F.col(f))) < F.max(F.when(_complete(features), F.col(f))))
+              for m, features in models.items() for f in features}
+    row = df.agg(*(v.alias(f"{m}.{f}") for (m, f), v in varies.items()))
+    return row.select(F.inline(F.array(*(
+        F.struct(F.lit(m).alias("model"), F.lit(f).alias("feature"), F.lit(k + 1).alias("position"),
+                 F.coalesce(F.col(f"`{m}.{f}`"), F.lit(False)).alias("kept"))
+        for m, features in models.items() for k, f in enumerate(features)))))
 
 
 def varying_features(df: DataFrame, features) -> list[str]:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +25,28 @@ def regression_metrics(scored: DataFrame, label: str = "amount", prediction: str
                       F.when(F.col("_sst") > 0, 1 - F.col("_sse") / F.col("_sst")).alias("r2"))
 
 
+def r2_intervals(scored: DataFrame, label: str = "amount", prediction: str = "prediction", by: str = "split",
+                 resamples: int = 200, confidence: float = 0.95, seed: int = 42) -> DataFrame:
+    """Per ``by`` group: R², and the interval that holds ``confidence`` of its values over resampled rows.
+
+    In each resample a row counts as often as a Poisson draw with mean 1 says, which needs no second pass
+    and no exchange of rows.  A few rows that decide the score show as a wide interval.
+    """
+    # Steps of the Poisson distribution: a uniform number above k of them gives the count k.
+    steps = [sum(math.exp(-1) / math.factorial(j) for j in range(k + 1)) for k in range(12)]
+    count = reduce(add, ((F.col("_u") > step).cast("int") for step in steps))
+    error, y, n = F.pow(F.col(label) - F.col(prediction), 2), F.col(label), F.col("_n")
+    draws = (scored.select(by, y.alias("_y"), error.alias("_e"), F.explode(F.sequence(F.lit(0), F.lit(resamples))).alias("_draw"))
+             .withColumn("_u", F.rand(seed)).withColumn("_n", F.when(F.col("_draw") == 0, 1).otherwise(count)).where("_n > 0"))
+    sums = draws.groupBy(by, "_draw").agg(F.sum(n * F.col("_e")).alias("sse"), F.sum(n * F.col("_y")).alias("s"),
+                                          F.sum(n * F.col("_y") * F.col("_y")).alias("ss"), F.sum(n).alias("n"))
+    spread = F.col("ss") - F.col("s") * F.col("s") / F.col("n")
+    r2 = sums.select(by, "_draw", F.when(spread > 0, 1 - F.col("sse") / spread).alias("r2"))
+    drawn, tail = F.when(F.col("_draw") > 0, F.col("r2")), (1 - confidence) / 2
+    return r2.groupBy(by).agg(F.max(F.when(F.col("_draw") == 0, F.col("r2"))).alias("r2"),
+                              F.percentile(drawn, tail).alias("r2_low"), F.percentile(drawn, 1 - tail).alias("r2_high"))
+
+
 def metrics_row(metrics: DataFrame) -> dict:
     """The per-split metrics as one dict of train_/test_ values (two rows collected)."""
     out = {}

@@ -24,6 +24,7 @@ from ledgerline.models.features import (
     LINEAR_FEATURES,
     TARGET,
     complete_rows,
+    cross_fitted_encoding,
     engineer_features,
     fitted_means,
     join_category_means,
@@ -73,12 +74,18 @@ def boosted_inputs(detail: DataFrame, means: DataFrame | None = None,
     The split hashes the training rows as they were reported, before the means are
     joined: sums of doubles differ in their last digits with the partitioning, and
     the split must not.  Unless saved ``means`` are given they are fitted, before
-    completeness filtering, on ``all`` training rows or on the ``train`` rows only.
+    completeness filtering, on ``all`` training rows or on the ``train`` rows only.  With ``folds`` the
+    test rows take the means of the train rows, and each train row those of other train rows.
     """
     training = train_test_split(training_rows(detail))
     if means is None:
         means = fitted_means(training if encode_from == "all" else training.where("split = 'train'"))
-    encoded = join_category_means(engineer_features(training), means)
+    featured = engineer_features(training)
+    if encode_from == "folds":
+        encoded = (cross_fitted_encoding(featured.where("split = 'train'"))
+                   .unionByName(join_category_means(featured.where("split = 'test'"), means)))
+    else:
+        encoded = join_category_means(featured, means)
     rows = complete_rows(encoded, BOOSTED_FEATURES).select(*BOOSTED_FEATURES, TARGET, "split")
     return with_log_label(rows), means
 
@@ -217,12 +224,13 @@ def train_boosted(detail: DataFrame, store: ModelStore | None, run_time: _dt.dat
     ``encode_from="all"`` fits the category means on every training row before
     the split, so test labels take part in the encoding (the established
     behaviour).  ``"train"`` splits the training rows first and fits the means
-    on the train rows only; the saved means are then free of test labels.
+    on the train rows only; the saved means are then free of test labels.  ``"folds"``
+    moreover keeps each train row's own amount out of its encoding.
     """
     spark = detail.sparkSession
     ensure_checkpoint_dir(spark)
-    if encode_from not in ("all", "train"):
-        raise ValueError(f"encode_from must be 'all' or 'train', not {encode_from!r}")
+    if encode_from not in ("all", "train", "folds"):
+        raise ValueError(f"encode_from must be 'all', 'train' or 'folds', not {encode_from!r}")
     if store:
         store.check_free(BOOSTED_PREFIX, stamp(run_time))
     inputs, means = boosted_inputs(detail, encode_from=encode_from)

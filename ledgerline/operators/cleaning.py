@@ -31,14 +31,14 @@ def is_shipped(status):
     return status.isin(*SHIPPED_STATUSES)
 
 
-def clean_marketplace_lines(scanned: DataFrame, statuses=SHIPPED_STATUSES) -> DataFrame:
+def clean_marketplace_lines(scanned: DataFrame, statuses=SHIPPED_STATUSES, extra=()) -> DataFrame:
     """Shipped marketplace lines with a parsed date, filled dimensions and filled measures.
 
     Keeps rows whose status is exactly one of ``statuses`` (NULL is dropped).
     ``date`` is ``order_date`` read as M-D-YY, NULL when it does not parse (the
     row stays).  NULL category and size become 'Unknown'.  ``total_revenue``
     and ``quantity`` are amount and qty with NULL as 0; ``qty`` and ``amount``
-    keep their raw values.
+    keep their raw values.  ``extra`` names scanned columns to carry along.
     """
     return (scanned.where(F.col("status").isin(*statuses))
             .select(
@@ -49,7 +49,7 @@ def clean_marketplace_lines(scanned: DataFrame, statuses=SHIPPED_STATUSES) -> Da
                 F.coalesce("size", F.lit(FILL_DIMENSION)).alias("size"),
                 "qty", "amount", "b2b",
                 F.coalesce("amount", F.lit(0.0)).alias("total_revenue"),
-                F.coalesce("qty", F.lit(0.0)).alias("quantity"),
+                F.coalesce("qty", F.lit(0.0)).alias("quantity"), *extra,
             ))
 
 

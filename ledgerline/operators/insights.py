@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 FORECAST_DAYS = 28
 # Weeks of the same weekday whose median is the forecast.
@@ -67,6 +68,24 @@ def unify_customer_names(sales: DataFrame) -> DataFrame:
             .withColumn("customer", F.when(F.col("account").isNotNull(), F.col("customer"))))
 
 
+def customer_retention(sales: DataFrame) -> DataFrame:
+    """Per month of first purchase and months since: how many customer accounts buy, and for how much.
+
+    Accounts are those of :func:`unify_customer_names`; rows without one are left out.
+    """
+    month = F.trunc("date", "month").cast("date").alias("month")
+    months = (sales.groupBy("customer", month).agg(F.sum("revenue").alias("revenue"))
+              .withColumn("account", _account("customer")).where(F.col("account").isNotNull())
+              .groupBy("account", "month").agg(F.sum("revenue").alias("revenue"))
+              .withColumn("cohort", F.min("month").over(Window.partitionBy("account"))))
+    since = F.months_between("month", "cohort").cast("int").alias("months_since")
+    active = months.groupBy("cohort", since).agg(F.count("*").alias("active"), F.sum("revenue").alias("revenue"))
+    # Every account of a cohort buys in its first month.
+    customers = F.max(F.when(F.col("months_since") == 0, F.col("active"))).over(Window.partitionBy("cohort"))
+    return active.select("cohort", "months_since", customers.alias("customers"), "active",
+                         (F.col("active") / customers).alias("retention"), "revenue")
+
+
 def forecast_category_revenue(daily: DataFrame, first: _dt.date, days: int = FORECAST_DAYS,
                               weeks: int = FORECAST_WEEKS) -> DataFrame:
     """Revenue per category and day from ``first`` on, forecast from earlier days, beside the real one.

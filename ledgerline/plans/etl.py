@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,13 +24,20 @@ from ledgerline.functions.numbers import parse_plain_number
 from ledgerline.models import training as MT
 from ledgerline.operators import reports as R
 from ledgerline.operators.quality import international_stage_counts
-from ledgerline.operators.cleaning import clean_international_lines, clean_marketplace_lines, is_shipped
+from ledgerline.operators.cleaning import (
+    CLEAN_INTERNATIONAL_COLUMNS,
+    CLEAN_MARKETPLACE_COLUMNS,
+    clean_international_lines,
+    clean_marketplace_lines,
+    is_shipped,
+)
 from ledgerline.operators.sales import daily_sales_from_detail, international_sales, sales_detail
 from ledgerline.plans import frames
 from ledgerline.plans.models import model_store
+from ledgerline.plans.sql_views import DAILY_SALES_SQL, INTERNATIONAL_SALES_SQL, SALES_DETAIL_SQL
 from ledgerline.sinks.files import archive_csv, dated_name, read_archive, write_archive
 from ledgerline.sinks.tables import ReportTables, new_database
-from ledgerline.sources.report_tables import read_intl_report, scan_international_report
+from ledgerline.sources.report_tables import read_intl_report, require_columns, scan_international_report
 
 log = logging.getLogger(__name__)
 
@@ -159,6 +167,41 @@ def archive_international_snapshot(spark: SparkSession, source_dir: str, databas
                     database, run_date)
 
 
+def restore_from_archives(spark: SparkSession, archives: ReportTables, run_date: _dt.date, tables: ReportTables) -> DataFrame:
+    """Rebuild daily_sales, sales_detail and international_sales from the archives of one day; sum them up by date.
+
+    Nothing but the archives is read.  When one is missing, or lacks a column, no table changes.
+    """
+    market = read_archive(archives, MARKETPLACE_ARCHIVE, dated_name(MARKETPLACE_ARCHIVE_PREFIX, run_date))
+    intl = read_archive(archives, INTERNATIONAL_ARCHIVE, dated_name(INTERNATIONAL_ARCHIVE_PREFIX, run_date))
+    for name, rows, columns in ((MARKETPLACE_ARCHIVE, market, CLEAN_MARKETPLACE_COLUMNS), (INTERNATIONAL_ARCHIVE, intl, CLEAN_INTERNATIONAL_COLUMNS)):
+        require_columns(rows, name, columns)
+    tables.replace("sales_detail", sales_detail(market))
+    tables.replace("daily_sales", daily_sales_from_detail(tables.read("sales_detail")))
+    tables.replace("international_sales", international_sales(intl))
+    measures = {"daily_sales": ("total_revenue", "total_quantity"), "sales_detail": ("amount", "quantity"), "international_sales": ("revenue", "quantity")}
+    total = lambda column, name: F.coalesce(F.sum(column), F.lit(0.0)).alias(name)
+    return reduce(DataFrame.unionByName, [
+        tables.read(name).groupBy("date").agg(F.count("*").alias("rows"), total(revenue, "revenue"), total(quantity, "quantity"))
+        .select(F.lit(name).alias("table_name"), "date", "rows", "revenue", "quantity") for name, (revenue, quantity) in measures.items()])
+
+
+def restore_sales_tables(spark: SparkSession, source_dir: str, database: str | None = None,
+                         run_date: _dt.date | None = None) -> DataFrame:
+    """Archive both cleaned reports, then restore the three loaded tables from those archives alone."""
+    tables, run_date = ReportTables(spark, database or new_database(spark, "restore_sales_tables")), run_date or _dt.date.today()
+    archive_marketplace_snapshot(spark, source_dir, tables.database, run_date)
+    archive_international_snapshot(spark, source_dir, tables.database, run_date)
+    return restore_from_archives(spark, tables, run_date, tables)
+
+
+RESTORE_SALES_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, date, count(*) AS rows, coalesce(sum({revenue}), 0) AS revenue, coalesce(sum({quantity}), 0) AS quantity "
+    f"FROM ({sql}) t GROUP BY date" for name, revenue, quantity, sql in (
+        ("daily_sales", "total_revenue", "total_quantity", DAILY_SALES_SQL), ("sales_detail", "amount", "quantity", SALES_DETAIL_SQL),
+        ("international_sales", "revenue", "quantity", INTERNATIONAL_SALES_SQL)))
+
+
 def write_category_stats(stats: DataFrame, tables: ReportTables, run_date: _dt.date) -> tuple[str, int]:
     """Write the ordered category report as one CSV file; (its name, rows written).
 

@@ -28,10 +28,10 @@ def scanned_international(spark: SparkSession, source_dir: str) -> DataFrame:
     return scan_international_report(read_intl_report(spark, source_dir))
 
 
-def cleaned_marketplace(spark: SparkSession, source_dir: str) -> DataFrame:
+def cleaned_marketplace(spark: SparkSession, source_dir: str, extra=()) -> DataFrame:
     # No status that is kept is a null token, so this filter can come first and reach the scan.
     shipped = read_market_report(spark, source_dir).where(is_shipped(F.col("status")))
-    return clean_marketplace_lines(scan_marketplace_report(shipped))
+    return clean_marketplace_lines(scan_marketplace_report(shipped), extra=extra)
 
 
 def cleaned_international(spark: SparkSession, source_dir: str) -> DataFrame:

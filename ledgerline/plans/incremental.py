@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import parse_mdy
 from ledgerline.functions.ordering import pair_order
-from ledgerline.operators.cleaning import clean_international_lines, clean_marketplace_lines
+from ledgerline.operators.cleaning import FILL_DIMENSION, clean_international_lines, clean_marketplace_lines, is_shipped
 from ledgerline.operators.files import (
     applied_files,
     pending_files,
@@ -31,7 +31,7 @@ from ledgerline.operators.files import (
 from ledgerline.operators.joins import bounded_broadcast
 from ledgerline.operators.sales import first_line_per_key, sales_detail
 from ledgerline.plans import frames
-from ledgerline.plans.sql_views import CLEAN_INTERNATIONAL_SQL, SCANNED_MARKETPLACE_SQL, mdy_sql
+from ledgerline.plans.sql_views import CLEAN_INTERNATIONAL_SQL, DAILY_SALES_SQL, SCANNED_MARKETPLACE_SQL, mdy_sql
 from ledgerline.schemas import DAILY_SALES_SCHEMA, SALES_DETAIL_SCHEMA
 from ledgerline.sinks.tables import ReportTables, new_database
 from ledgerline.sinks.versions import latest_version
@@ -205,6 +205,29 @@ def current_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return fold_order_lines(lines.join(bounded_broadcast(arrivals), "batch_id")).drop("times_reported")
 
 
+def restate_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """daily_sales as reported, beside the same with each order line counted once in its latest state.
+
+    Lines without order id or SKU cannot be matched with later reports and count once each.
+    """
+    files = read_report_batches(spark, source_dir).where(F.col("channel") == MARKETPLACE).select("batch_id")
+    unmatched = (frames.scanned_marketplace(spark, source_dir).where("order_id IS NULL OR sku IS NULL")
+                 .join(bounded_broadcast(files), "batch_id", "left_semi").dropDuplicates(["batch_id", "line_no"]))
+    columns = ["status", "date", "qty", "amount", "category"]
+    lines = (current_order_lines(spark, source_dir).select(*columns)
+             .unionByName(unmatched.withColumn("date", parse_mdy(F.col("order_date"))).select(*columns))
+             .where(is_shipped(F.col("status")) & F.col("date").isNotNull()))
+    zero = F.lit(0.0)
+    restated = lines.select("date", F.coalesce("category", F.lit(FILL_DIMENSION)).alias("category"), zero.alias("reported_revenue"),
+                            F.coalesce("amount", zero).alias("restated_revenue"), zero.alias("reported_quantity"),
+                            F.coalesce("qty", zero).alias("restated_quantity"))
+    reported = frames.daily_sales_rows(spark, source_dir).select(
+        "date", "category", F.col("total_revenue").alias("reported_revenue"), zero.alias("restated_revenue"),
+        F.col("total_quantity").alias("reported_quantity"), zero.alias("restated_quantity"))
+    return reported.unionByName(restated).groupBy("date", "category").agg(
+        *(F.sum(c).alias(c) for c in reported.columns if c not in ("date", "category")))
+
+
 def order_line_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The statuses of every (order_id, sku) in the order its files arrived, and how often they changed.
 
@@ -337,6 +360,22 @@ FROM (
 ) r WHERE rn = 1
 """
 
+RESTATE_DAILY_SALES_SQL = f"""
+WITH lines AS (
+  SELECT s.*, b.received_at, row_number() OVER (PARTITION BY s.order_id, s.sku ORDER BY b.received_at DESC, s.batch_id DESC, s.line_no DESC) AS latest,
+         row_number() OVER (PARTITION BY s.batch_id, s.line_no) AS copy
+  FROM ({SCANNED_MARKETPLACE_SQL}) s JOIN report_batches b ON b.batch_id = s.batch_id AND b.channel = 'marketplace'
+), restated AS (
+  SELECT {mdy_sql('order_date')} AS date, coalesce(category, 'Unknown') AS category,
+         sum(coalesce(amount, 0)) AS revenue, sum(coalesce(qty, 0)) AS quantity
+  FROM lines WHERE CASE WHEN order_id IS NULL OR sku IS NULL THEN copy ELSE latest END = 1
+    AND status IN ('Shipped', 'Shipped - Delivered to Buyer') AND {mdy_sql('order_date')} IS NOT NULL GROUP BY ALL
+)
+SELECT date, category, coalesce(total_revenue, 0) AS reported_revenue, coalesce(revenue, 0) AS restated_revenue,
+       coalesce(total_quantity, 0) AS reported_quantity, coalesce(quantity, 0) AS restated_quantity
+FROM ({DAILY_SALES_SQL}) d FULL JOIN restated USING (date, category)
+"""
+
 ORDER_LINE_STATUS_HISTORY_SQL = f"""
 WITH reports AS (
   SELECT s.order_id, s.sku, s.batch_id, b.received_at, s.status,

@@ -86,6 +86,12 @@ def unify_customer_names(spark: SparkSession, source_dir: str, database: str | N
     return insights.unify_customer_names(tables.read("international_sales"))
 
 
+def customer_retention(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    """How long international customers keep buying, by month of first purchase."""
+    tables = loaded_tables(spark, source_dir, database, ["international_sales"])
+    return insights.customer_retention(tables.read("international_sales"))
+
+
 def forecast_category_revenue(spark: SparkSession, source_dir: str, database: str | None = None,
                               first: _dt.date = _dt.date(2024, 12, 4)) -> DataFrame:
     """Daily revenue of each category four weeks ahead, beside what was sold."""

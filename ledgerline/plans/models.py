@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.models import features as FE
 from ledgerline.models import training as T
+from ledgerline.models.metrics import r2_intervals
 from ledgerline.models.metrics import regression_metrics as _metrics
 from ledgerline.plans import frames
 from ledgerline.plans.sql_views import SALES_DETAIL_SQL
@@ -109,21 +110,15 @@ def target_encode_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return FE.target_encode_category(FE.engineer_features(training), training)
 
 
-def _cardinalities(spark: SparkSession, source_dir: str) -> DataFrame:
-    detail = _detail(spark, source_dir)
-    linear = FE.feature_cardinality(T.linear_inputs(detail), FE.LINEAR_FEATURES, "linear")
-    boosted_rows, _ = T.boosted_inputs(detail)
-    boosted = FE.feature_cardinality(boosted_rows, FE.BOOSTED_FEATURES, "boosted")
-    return linear.unionByName(boosted)
+_MODELS = {"linear": FE.LINEAR_FEATURES, "boosted": FE.BOOSTED_FEATURES}
 
 
 def feature_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _cardinalities(spark, source_dir).select("model", "feature", "distinct_values")
+    return FE.feature_cardinality(target_encode_category(spark, source_dir), _MODELS)
 
 
 def drop_constant_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _cardinalities(spark, source_dir).select(
-        "model", "feature", "position", (F.col("distinct_values") > 1).alias("kept"))
+    return FE.kept_features(target_encode_category(spark, source_dir), _MODELS)
 
 
 def boosted_model_inputs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -207,6 +202,11 @@ def regression_metrics(spark: SparkSession, source_dir: str, model_dir: str | No
     return _metrics(score_sales_lines(spark, source_dir, model_dir))
 
 
+def regression_metric_intervals(spark: SparkSession, source_dir: str, model_dir: str | None = None) -> DataFrame:
+    """R² per split of the saved boosted model's predictions, with the interval that resampled lines give."""
+    return r2_intervals(score_sales_lines(spark, source_dir, model_dir))
+
+
 def score_new_lines(spark: SparkSession, source_dir: str, model_dir: str | None = None) -> DataFrame:
     """Predicted amount of every dated sales_detail line with a known b2b flag.
 

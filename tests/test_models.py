@@ -5,13 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from ledgerline.models import features as FE
 from ledgerline.models import training as T
-from ledgerline.models.metrics import regression_metrics
+from ledgerline.models.metrics import r2_intervals, regression_metrics
 from ledgerline.models.split import train_test_split
 from ledgerline.plans import models as P
 from tests.support import assert_matches_sql, assert_same_rows, duck_rows
@@ -109,6 +110,39 @@ def test_metrics_are_exact_given_predictions(spark, sf_mid):
     assert_same_rows([tuple(r) for r in got.collect()], want)
 
 
+def test_intervals_match_a_numpy_resampling(spark):
+    # Made-up predictions with one line that is far off.
+    r = np.random.default_rng(1)
+    y = r.gamma(2, 400, 300)
+    p = y + r.normal(0, 150, 300)
+    p[7] += 4000
+    rows = spark.createDataFrame([("test", float(a), float(b)) for a, b in zip(y, p)] + [("train", 5.0, 4.0)] * 3, "split string, amount double, prediction double")
+    got = {x["split"]: x for x in r2_intervals(rows, resamples=1000).collect()}
+
+    def r2(k):
+        return 1 - ((y[k] - p[k]) ** 2).sum() / ((y[k] - y[k].mean()) ** 2).sum()
+
+    low, high = np.quantile([r2(r.integers(0, 300, 300)) for _ in range(4000)], [0.025, 0.975])
+    assert got["test"]["r2"] == pytest.approx(r2(np.arange(300)))
+    assert got["test"]["r2_low"] == pytest.approx(low, abs=0.06) and got["test"]["r2_high"] == pytest.approx(high, abs=0.03)
+    assert got["train"]["r2"] is None and got["train"]["r2_low"] is None
+
+
+def test_a_rows_own_amount_does_not_enter_its_encoding(spark):
+    # Made-up rows; category D has one row only.
+    rows = [(k, "ABC"[k % 3] if k else "D", float(10 * k + 1)) for k in range(60)] + [(60, None, 5.0), (61, None, 7.0)]
+
+    def encoded(changed):
+        df = spark.createDataFrame([(k, c, a + 1000 * (k == changed)) for k, c, a in rows], "sku int, category string, amount double")
+        return {r["sku"]: r["category_target_enc"] for r in FE.cross_fitted_encoding(df).collect()}
+
+    before = encoded(None)
+    assert len(before) == len(rows) and None not in before.values()
+    for k in (0, 4, 60):
+        assert encoded(k)[k] == before[k]
+    assert encoded(4) != before
+
+
 def test_saved_model_rescores_identically(spark, sf_small, scratch):
     run = dt.datetime(2025, 1, 2, 3, 4, 5)
     store = T.ModelStore(spark, scratch)
@@ -158,6 +192,8 @@ def test_train_only_encoding_uses_no_test_labels(spark, sf_small):
     expected = {r[0]: r[1] for r in FE.category_mean_amount(train_rows).collect()}
     assert {r[0]: r[1] for r in trained.means.collect()} == pytest.approx(expected, rel=1e-12)
     assert trained.metrics.first()["test_r2"] is not None
+    folded = T.train_boosted(detail, None, dt.datetime(2025, 1, 1), T.BoostedParams(trees=3), encode_from="folds")
+    assert folded.split_rows.count() == trained.split_rows.count()
     with pytest.raises(ValueError):
         T.train_boosted(detail, None, dt.datetime(2025, 1, 1), T.BoostedParams(trees=1), encode_from="x")
 
