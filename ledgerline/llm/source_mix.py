@@ -5,7 +5,8 @@ blocks it takes from each source, with the quotas that are left as odds, so the
 random draws and all of them together meet each quota exactly.  The blocks drawn are numbered per source;
 a pseudorandom permutation of the source's block numbers says which block each number stands for, and
 a join on the block number brings in the words.  A source that is wanted more than once is
-permuted anew for each pass, so no block is taken twice before all have been taken once.
+permuted anew for each pass, so no block is taken twice before all have been taken once.  A source's
+last, shorter block comes last in each pass, and the last block drawn is cut, so every target is met to the word.
 """
 
 from __future__ import annotations
@@ -78,19 +79,21 @@ def packed_documents(docs: DataFrame, seed: int) -> DataFrame:
     """Each document's size in words and where its words start in the stream of its source.
 
     The stream's order comes from a hash.  Running sums are taken within slices of the hash range and
-    over the slices' totals, so a source of any size is summed by many tasks.
+    over the slices' totals, so a source of any size is summed by many tasks.  Rows equal in id, text and
+    source are numbered by ``copy``.
     """
     rows = keyed(docs, "source").withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
-    rows = saved(rows.groupBy("doc", "row", "source").agg(F.max("size").alias("size"))
-                 .withColumn("order", F.xxhash64("row", "doc", F.lit(seed)))
+    rows = saved(rows.groupBy("doc", "row", "source").agg(F.max("size").alias("size"), F.count("*").alias("copies"))
+                 .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).drop("copies")
+                 .withColumn("order", F.xxhash64("row", "doc", "copy", F.lit(seed)))
                  .withColumn("slice", F.pmod("order", F.lit(_slices))), "document-sizes")
     ahead = lambda w: F.coalesce(F.sum("size").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     slices = rows.groupBy("source", "slice").agg(F.sum("size").alias("size"))
     slices = slices.select(F.col("source").alias("s"), F.col("slice").alias("k"),
                            ahead(Window.partitionBy("source").orderBy("slice")).alias("base"))
-    inner = rows.withColumn("ahead", ahead(Window.partitionBy("source", "slice").orderBy("order", "doc", "row")))
+    inner = rows.withColumn("ahead", ahead(Window.partitionBy("source", "slice").orderBy("order", "doc", "row", "copy")))
     return (inner.join(slices, F.col("source").eqNullSafe(F.col("s")) & (F.col("slice") == F.col("k")))
-            .select("doc", "row", "source", "size", (F.col("base") + F.col("ahead")).alias("start")))
+            .select("doc", "row", "copy", "source", "size", (F.col("base") + F.col("ahead")).alias("start")))
 
 
 def mix_sources(docs: DataFrame, seed: int = 17, block_words: int = BLOCK_WORDS,
@@ -99,7 +102,7 @@ def mix_sources(docs: DataFrame, seed: int = 17, block_words: int = BLOCK_WORDS,
 
     The mix has one row per part of a document in a block drawn: shard, slot in the shard, pass over the
     source, document, its first word there and the number of words.  Documents without words are
-    in no block.  Rows equal in id, text and source are one document.  The driver keeps a few numbers per
+    in no block.  Repeated rows are documents of their own.  The driver keeps a few numbers per
     source, and per shard and source.
     """
     spark = docs.sparkSession
@@ -109,8 +112,11 @@ def mix_sources(docs: DataFrame, seed: int = 17, block_words: int = BLOCK_WORDS,
     names = list(target)
     blocks = np.array([-(-sizes[s] // block_words) for s in names], np.int64)
     passes = [int(target[s] // max(sizes[s], 1)) for s in names]
-    quotas = np.array([n * p + round((target[s] - p * sizes[s]) / max(sizes[s], 1) * n)
-                       for s, n, p in zip(names, blocks, passes, strict=True)], np.int64)
+    full = np.array([sizes[s] // block_words for s in names], np.int64)
+    # Words wanted beyond the whole passes, in blocks of which the last is cut.
+    rest = np.array([round(target[s] - p * sizes[s]) for s, p in zip(names, passes, strict=True)], np.int64)
+    quotas = blocks * passes + -(-rest // block_words)
+    last_words = np.where(rest > 0, (rest - 1) % block_words + 1, block_words)
     sources = spark.createDataFrame([(k, s, sizes[s], target[s]) for k, s in enumerate(names)],
                                     "source_no long, s string, source_size long, target double")
     documents = (packed.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("s"))).drop("s"))
@@ -127,24 +133,30 @@ def mix_sources(docs: DataFrame, seed: int = 17, block_words: int = BLOCK_WORDS,
         turn[:] = number // blocks[c["source_no"]] if len(number) else 0
         for s, p in {*zip(c["source_no"].tolist(), turn.tolist(), strict=True)}:
             own = (c["source_no"] == s) & (turn == p)
-            block[own] = permuted(number[own] % blocks[s], int(blocks[s]), hash((seed, s, p)) % 2**40)
+            block[own] = number[own] % blocks[s]
+            own &= block < full[s]
+            if own.any():
+                block[own] = permuted(block[own], int(full[s]), hash((seed, s, p)) % 2**40)
         for shard in set(c["shard"].tolist()):
             own = c["shard"] == shard
             slot[own] = permuted((c["place"] + c["k"])[own], int(c["shard_size"][own][0]), hash((seed, -7, shard)) % 2**40)
-        yield [c["shard"], slot, turn, c["source_no"], block]
+        words = np.where(number == quotas[c["source_no"]] - 1, last_words[c["source_no"]], block_words)
+        yield [c["shard"], slot, turn, c["source_no"], block, words]
 
-    slots = map_batches(numbers, place, "shard long, slot long, pass long, source_no long, block long")
+    slots = map_batches(numbers, place, "shard long, slot long, pass long, source_no long, block long, words long")
     begin, stop = F.greatest("start", F.col("block") * block_words), F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
-    parts = (documents.where("size > 0").select("source_no", "doc", "row", "start", "size", F.explode(F.sequence(
+    parts = (documents.where("size > 0").select("source_no", "source", "doc", "row", "copy", "start", "size", F.explode(F.sequence(
         F.floor(F.col("start") / block_words), F.floor((F.col("start") + F.col("size") - 1) / block_words))).alias("block"))
-        .select("source_no", "block", "doc", "row", (begin - F.col("start")).alias("first_word"), (stop - begin).alias("n_words")))
-    return documents, slots.join(parts, ["source_no", "block"])
+        .select("source_no", "source", "block", "doc", "row", "copy", (begin - F.col("start")).alias("first_word"),
+                (stop - begin).alias("n_words"), (begin - F.col("block") * block_words).alias("ahead")))
+    mix = slots.join(parts, ["source_no", "block"]).withColumn("n_words", F.least("n_words", F.col("words") - F.col("ahead")))
+    return documents, mix.where("n_words > 0").drop("words", "ahead")
 
 
 def words_taken(documents: DataFrame, mix: DataFrame) -> DataFrame:
     """Per document: its size, its source's size and target, and the words that the mix takes of it."""
-    taken = mix.groupBy("doc", "row", "source_no").agg(F.sum("n_words").alias("taken"))
-    return (documents.join(taken, ["doc", "row", "source_no"], "left")
+    taken = mix.groupBy("doc", "row", "copy", "source_no").agg(F.sum("n_words").alias("taken"))
+    return (documents.join(taken, ["doc", "row", "copy", "source_no"], "left")
             .select(doc_id(), "size", "source", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
 
 
@@ -154,10 +166,11 @@ def mixed_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     The columns are those of ``docs``; ``n_chars``, where there is one, counts the text taken.  White space
     stays with the word before it.
     """
-    spans = (mix.groupBy("doc", "row", "pass").agg(F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("spans")))
-    rows = keyed(docs, *(F.col(c).alias(f"_{c}") for c in docs.columns if c != "text")).dropDuplicates(["doc", "row", *(
-        ["_source"] if "source" in docs.columns else [])])
-    taken = rows.join(spans, ["doc", "row"])
+    spans = (mix.groupBy("doc", "row", "copy", F.col("source").alias("own_source"), "pass")
+             .agg(F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("spans"))
+             .withColumnsRenamed({"doc": "own_doc", "row": "own_row"}))
+    rows = keyed(docs, *(F.col(c).alias(f"_{c}") for c in docs.columns if c != "text")).dropDuplicates(["doc", "row", "_source"])
+    taken = rows.join(spans, (F.col("doc") == F.col("own_doc")) & (F.col("row") == F.col("own_row")) & F.col("_source").eqNullSafe(F.col("own_source")))
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:

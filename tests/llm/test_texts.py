@@ -77,9 +77,37 @@ def test_targets_are_capped_and_reshared():
     assert all(target[s] <= 3 * n for s, n in {"a": 100, None: 1000}.items())
 
 
+@pytest.mark.parametrize("words,block", [(120, 256), (300, 256), (1000, 7), (512, 256)])
+def test_small_sources_meet_their_targets_to_the_word(spark, words, block):
+    rows = [(10 * s + k, prose(10 * s + k, words // 4), "en", f"s{s}", 1) for s in range(6) for k in range(4)]
+    documents, mix = source_mix.mix_sources(spark.createDataFrame(rows, SCHEMA), block_words=block, shard_blocks=5)
+    taken, target = Counter(), {}
+    for r in source_mix.words_taken(documents, mix).collect():
+        taken[r.source] += r.taken
+        target[r.source] = r.target
+        assert r.taken <= 3 * r.size
+    assert taken == {s: round(t) for s, t in target.items()} and len(taken) == 6
+
+
+def test_repeated_rows_and_a_text_under_two_sources_count_each_time(spark):
+    text = prose(1, 300)
+    rows = [(1, text, "en", "a", 1)] * 5 + [(2, text, "en", s, 1) for s in ("b", "c", None)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    documents, mix = source_mix.mix_sources(docs, block_words=16)
+    found = source_mix.words_taken(documents, mix).collect()
+    assert len(found) == 8 and {r.source_size for r in found if r.source == "a"} == {1500}
+    written = Counter()
+    for r in source_mix.mixed_documents(docs, mix).collect():
+        written[r.source] += len(r.text.split())
+    taken = Counter()
+    for r in found:
+        taken[r.source] += r.taken
+    assert written == taken
+
+
 def test_mix_of_odd_and_empty_tables(spark):
     documents, mix = source_mix.mix_sources(frame(spark, odd_rows()), block_words=8)
-    assert source_mix.words_taken(documents, mix).count() == len(set(odd_rows()))
+    assert source_mix.words_taken(documents, mix).count() == len(odd_rows())
     documents, mix = source_mix.mix_sources(frame(spark, []))
     assert source_mix.words_taken(documents, mix).count() == mix.count() == 0
 
