@@ -21,7 +21,7 @@ def test_model_training_run_meets_the_quality_bar(spark, sf_small, scratch, data
     assert row["status"] == "SUCCESS" and row["timestamp"] == run
     assert row["model_test_r2"] >= 0.75
     assert row["categories_analyzed"] == P._detail(spark, sf_small).select("category").distinct().count()
-    saved = spark.read.json(f"{scratch}/model_metrics_20250203_040506.json").first()
+    saved = spark.read.json(T.ModelStore(spark, scratch).metrics_path(T.BOOSTED_PREFIX, "20250203_040506")).first()
     assert saved["test_r2"] == pytest.approx(row["model_test_r2"], rel=1e-12)
 
 
