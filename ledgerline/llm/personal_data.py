@@ -1,16 +1,20 @@
 """Personal data: e-mail addresses, IP addresses, card and phone numbers, plain or disguised.
 
-Plain identifiers are matched on the text itself.  For disguised ones the text is rewritten
-first: lookalike letters and full-width characters become ASCII; in what that gives, spelled digits
-become digits, and forms such as ``name [at] host (dot) com`` get their signs back.  Each rewritten part remembers
-its place in the source, so what is found in the rewritten text is reported where it stands in
-the source.  Offsets count code points; ends are exclusive.
+Plain identifiers are matched on the text itself.  For disguised ones the text is rewritten in two
+steps.  The first works on characters: lookalikes, styled letters and digits of any script become
+ASCII, and invisible characters go.  The second works on what that gives: spelled digits and the
+letter O within a number become digits, and forms such as ``name [at] host (dot) com`` or
+``10[.]0[.]0[.]1`` get their signs back.  Each step remembers where its rewritten parts come from, so
+what is found in the end is reported where it stands in the source.  Offsets count code points; ends
+are exclusive.
 """
 
 from __future__ import annotations
 
 import re
+import unicodedata
 from bisect import bisect_right
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +26,29 @@ KINDS = ("email", "ip", "card", "phone")
 # Letters of other alphabets that look like an ASCII letter, and the letter.
 LOOKALIKES = dict(zip("асеорхуіјѕԁɡһνοραικ", "aceopxyijsdghvopaik", strict=False))
 LOOKALIKES |= {"А": "A", "В": "B", "Е": "E", "К": "K", "М": "M", "Н": "H", "О": "O", "Р": "P", "С": "C", "Т": "T", "Х": "X"}
+LOOKALIKES |= dict(zip("ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "ABEZHIKMNOPTYX", strict=True))
 DIGIT_WORDS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4",
                "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
 
+
+
+def _ascii_form(c: str) -> str | None:
+    """What a character outside ASCII stands for: one ASCII character, nothing if it is invisible, or None."""
+    if c in LOOKALIKES:
+        return LOOKALIKES[c]
+    if unicodedata.category(c) == "Cf" or "\ufe00" <= c <= "\ufe0f":  # format characters and variation selectors
+        return ""
+    if c.isdecimal():
+        return str(unicodedata.decimal(c))
+    form = unicodedata.normalize("NFKC", c)
+    raised = unicodedata.decomposition(c).startswith(("<super>", "<sub>"))  # footnote marks and powers
+    return form if len(form) == 1 and form.isascii() and not raised else None
+
+
+# The first two planes hold all letters with a styled form; the tags are invisible.
+_planes, _tags = range(0x80, 0x20000), range(0xE0000, 0xE0080)
+ASCII_FORMS = {c: form for c in map(chr, chain(_planes, _tags)) if (form := _ascii_form(c)) is not None}
+
 _local = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 _email = re.compile(r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _numbers = re.compile(r"[0-9+][0-9+().\x20-]{6,}")
@@ -33,11 +57,11 @@ _card = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _phone = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 _digit_word = "(?ai:" + "|".join(DIGIT_WORDS) + ")"
-_odd = re.compile("[" + "".join(LOOKALIKES) + "！-～]")
+_letter_o = re.compile(r"\b(?:[0-9]+[Oo]|[Oo]+[0-9])[0-9Oo]*\b")
 _spelled = re.compile(rf"\b{_digit_word}(?:[\s-]+{_digit_word})*\b")
 _between_digits = " \t\n\r().-"
-_at = r"\s*[\[({<]\s*at\s*[\])}>]\s*"
-_dot = r"\s*[\[({<]\s*dot\s*[\])}>]\s*|\s+dot\s+"
+_at = r"\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*"
+_dot = r"\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+"
 # A bare "at" counts only if a disguised dot follows the next word.
 _signs = re.compile(rf"(?P<at>{_at}|\s+at\s+(?=[\w-]+(?:{_dot})))|(?P<dot>{_dot})", re.I)
 
@@ -83,21 +107,17 @@ def _beside_digit(text: str, start: int, end: int) -> bool:
     return bool(_digits(before[-1:] + after[:1]))
 
 
-def undisguise(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
-    """The rewritten text and its rewritten parts: (start, end, source start, source end)."""
-    parts: list[tuple[int, int, str]] = []
-    if not text.isascii():
-        parts += [(m.start(), m.end(), LOOKALIKES.get(m[0]) or chr(ord(m[0]) - 0xFEE0)) for m in _odd.finditer(text)]
-        text = _odd.sub(lambda m: LOOKALIKES.get(m[0]) or chr(ord(m[0]) - 0xFEE0), text)  # as long as before
-    for m in _spelled.finditer(text):
-        words = re.split(r"[\s-]+", m[0].lower())
-        if len(words) > 1 or _beside_digit(text, *m.span()):
-            parts.append((*m.span(), "".join(DIGIT_WORDS[w] for w in words)))
-    if "dot" in (low := text.lower()) or re.search(r"[\[({<]\s*at\b", low):
-        parts += [(*m.span(), "@" if m["at"] else ".") for m in _signs.finditer(text)]
-    parts.sort(key=lambda p: (p[0], -p[1]))  # a lookalike within a longer part is rewritten with it
+# A rewritten part: start, end, source start, source end.
+Change = tuple[int, int, int, int]
+
+
+def rewrite(text: str, parts: list[tuple[int, int, str]]) -> tuple[str, list[Change]]:
+    """``text`` with each (start, end, new text) put in, and where the new parts stand.
+
+    Of parts that overlap, the first and longest counts.
+    """
     out, changes, end, size = [], [], 0, 0
-    for start, stop, new in parts:
+    for start, stop, new in sorted(parts, key=lambda p: (p[0], -p[1])):
         if start < end:
             continue
         out += [text[end:start], new]
@@ -107,25 +127,52 @@ def undisguise(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
     return "".join([*out, text[end:]]), changes
 
 
+def source_span(changes: list[Change], start: int, end: int) -> tuple[int, int, bool]:
+    """Where a span of a rewritten text stands in its source, and whether it holds a rewritten part.
+
+    A part that was dropped counts if it stood within the span, not at its edges.
+    """
+    first = bisect_right(changes, start, key=lambda c: c[0]) - 1
+    last = bisect_right(changes, end - 1, key=lambda c: c[0]) - 1
+    place = lambda at, k: at if k < 0 else changes[k][3] + at - changes[k][1]
+    a = changes[first][2] if first >= 0 and start < changes[first][1] else place(start, first)
+    b = changes[last][3] if last >= 0 and end <= changes[last][1] else place(end, last)
+    return a, b, last > first or (last >= 0 and start < changes[last][1])
+
+
+def undisguise(text: str) -> tuple[str, list[list[Change]]]:
+    """The rewritten text and the changes of each step, last step first."""
+    steps = []
+    if not text.isascii() and (odd := ASCII_FORMS.keys() & set(text)):
+        text, changes = rewrite(text, [(*m.span(), ASCII_FORMS[m[0]]) for m in re.finditer(f"[{''.join(sorted(odd))}]", text)])
+        steps.append(changes)
+    parts = []
+    for m in _spelled.finditer(text):
+        words = re.split(r"[\s-]+", m[0].lower())
+        if len(words) > 1 or _beside_digit(text, *m.span()):
+            parts.append((*m.span(), "".join(DIGIT_WORDS[w] for w in words)))
+    for m in _letter_o.finditer(text):
+        parts += [(k, k + 1, "0") for k in range(*m.span()) if text[k] in "Oo"]
+    if "dot" in (low := text.lower()) or re.search(r"[\[({<]\s*(?:at\b|[@.])", low):
+        parts += [(*m.span(), "@" if m["at"] else ".") for m in _signs.finditer(text)]
+    text, changes = rewrite(text, parts)
+    return text, [changes, *steps]
+
+
 def disguised_spans(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Identifiers that only the rewritten text shows, at their places in ``text``.
 
-    A span must hold a rewritten part and not overlap a plain span of its kind.
+    A span must hold a rewritten part and not lie within a plain span of its kind.  Where only a part
+    of an identifier is disguised, the rest may be a plain span; the whole is then reported beside it.
     """
-    clean, changes = undisguise(text)
-    if not changes:
-        return []
-    starts = [c[0] for c in changes]
+    clean, steps = undisguise(text)
     found = []
-    for kind, start, end in plain_spans(clean):
-        first, last = bisect_right(starts, start) - 1, bisect_right(starts, end - 1) - 1
-        if last < 0 or changes[last][1] <= start:
-            continue
-        place = lambda pos, k, side: (pos if k < 0 else changes[k][side] if pos < changes[k][1]
-                                      else changes[k][3] + pos - changes[k][1])
-        a = place(start, first, 2)
-        b = changes[last][3] if end <= changes[last][1] else changes[last][3] + end - changes[last][1]
-        if not any(k == kind and s < b and a < e for k, s, e in plain):
+    for kind, a, b in plain_spans(clean) if any(steps) else []:
+        rewritten = False
+        for changes in steps:
+            a, b, here = source_span(changes, a, b)
+            rewritten |= here
+        if rewritten and not any(k == kind and s <= a and b <= e for k, s, e in plain):
             found.append((kind, a, b))
     return found
 
