@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -161,6 +163,70 @@ def test_disguises_are_found_together(kind, disguised):
     assert [(personal_data.KINDS[k], text[a:b]) for k, a, b in found] == [(kind, disguised)]
 
 
+@pytest.mark.parametrize(("kind", "disguised"), [  # made up for the test
+    ("email", "john[@]mail[.]com"), ("ip", "10[.]0[.]0[.]255"), ("email", "\U0001d423\U0001d428\U0001d421\U0001d427@mail.com"),
+    ("email", "jo\u200bhn@ma\u200bil.com"), ("email", "\u0391\u0392\u0395@mail.com"), ("phone", "+1 4O5 555 O1O3"),
+    ("phone", "+\u0664\u0664 20 7946 0958"), ("ip", "1O.0.0.\uff11")])
+def test_signs_styles_and_invisible_characters(kind, disguised):
+    for text in (f"Write: {disguised} or not.", f"\u200b{disguised}\u200b"):
+        found = personal_data.disguised_spans(text, personal_data.plain_spans(text))
+        assert [(personal_data.KINDS[k], text[a:b]) for k, a, b in found] == [(kind, disguised)]
+
+
+def test_partly_disguised_address_is_reported_beside_its_plain_part():
+    text = "to j\u043ehn@mail.com"  # made up for the test
+    plain = personal_data.plain_spans(text)
+    assert [text[a:b] for _, a, b in plain] == ["hn@mail.com"]
+    assert [text[a:b] for _, a, b in personal_data.disguised_spans(text, plain)] == ["j\u043ehn@mail.com"]
+    for clean in ("a\u200b b@mail.com\u200b", "\u00e9t\u00e9 b@mail.com", "10\u00b2 and 3O b@mail.com"):
+        assert personal_data.disguised_spans(clean, personal_data.plain_spans(clean)) == []
+
+
+def test_plain_spans_equal_the_patterns():
+    """Random texts of the characters that matter, against the plain patterns applied one by one."""
+    digits = lambda t: re.sub("[^0-9]", "", t)
+    rules = (
+        (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda t: True),
+        (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda t: all(int(p) <= 255 for p in t.split("."))),
+        (r"[0-9]([\x20-]?[0-9])+", lambda t: 13 <= len(digits(t)) <= 19 and personal_data.passes_luhn(digits(t))),
+        (r"\+[0-9][\x20().0-9-]+[0-9]", lambda t: 9 <= len(digits(t)) <= 15))
+    r, seen = random.Random(5), Counter()
+    for _ in range(20_000):
+        text = "".join(r.choice(r.choice(("0123456789", "0123456789", " .-+()", "ab@."))) for _ in range(r.randint(0, 40)))
+        expected = [(k, *m.span()) for k, (pattern, holds) in enumerate(rules) for m in re.finditer(pattern, text) if holds(m[0])]
+        assert personal_data.plain_spans(text) == expected
+        seen.update(k for k, *_ in expected)
+    assert len(seen) == 4
+
+
+def test_viterbi_finds_the_best_labelling():
+    r = np.random.default_rng(1)
+    for _ in range(200):
+        masks, sizes = r.integers(1, 1 << line_quality.FEATURES, 7).tolist(), r.integers(1, 99, 7).tolist()
+        weights, moves = r.normal(size=(line_quality.FEATURES, 2)), r.normal(size=(2, 2))
+        line = [[sum(weights[k, y] for k in range(line_quality.FEATURES) if m >> k & 1) for y in (0, 1)] for m in masks]
+        score = lambda ys, line=line, moves=moves: sum(e[y] for e, y in zip(line, ys, strict=True)) + sum(moves[a, b] for a, b in itertools.pairwise(ys))
+        best = max(itertools.product((0, 1), repeat=len(masks)), key=score)
+        assert line_quality.content_words(masks, sizes, {}, weights, moves.tolist()) == sum(n * y for n, y in zip(sizes, best, strict=True))
+
+
+def test_menu_above_an_article_is_its_boilerplate(spark):
+    menu = lambda k: "\n".join(" | ".join(prose(k * 10 + j, 12).split()) for j in range(8))
+    article = lambda k: "\n".join(line + "." for line in prose(k, 120).split("\n"))
+    texts = [article(k) if k % 3 else menu(k) + "\n" + article(k).split("\n")[0] for k in range(60)]
+    docs = spark.createDataFrame([*enumerate(texts), (60, menu(60) + "\n" + article(61))], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 3 > 0)) for k in range(60)], "doc_id long, quality int")
+    page = line_quality.judge_quality(docs, labels).where("doc_id = 60").first()
+    words = len(article(61).split())
+    assert page.content_share == words / page.n_words and 0 < page.content_share < 1
+
+
+def test_lines_between_different_neighbours_are_boilerplate():
+    footer, copied = 7, [1, 2, 3]
+    sample = [(1, [1, 1], [10 + k, footer]) for k in range(3)] + [(1, [1, 1, 1], copied)] * 5
+    assert line_quality.line_labels(sample) == [[1, 0]] * 3 + [[1, 1, 1]] * 5
+
+
 def test_quality_learns_boilerplate(spark):
     menu = lambda k: "\n".join(" | ".join(prose(k * 10 + j, 12).split()) for j in range(8))
     rows = [(k, prose(k, 120) if k % 2 else menu(k), None, None, None) for k in range(60)] + [(99, None, None, None, None), (None, "short", None, None, None)]
