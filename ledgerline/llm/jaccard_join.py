@@ -160,8 +160,8 @@ def common_shingles(common: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return found.index.to_numpy().astype(np.uint64), found.to_numpy()
 
 
-def rare_shingles(shingles: np.ndarray, common: np.ndarray, seen: np.ndarray) -> np.ndarray:
-    """The first shingles in one order for all documents, as many as ensure that similar sets share one.
+def split_by_rarity(shingles: np.ndarray, common: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first shingles in one order for all documents, as many as ensure that similar sets share one; and the rest.
 
     Any order gives right results; this one has the counted shingles first, and common ones late.
     """
@@ -170,7 +170,9 @@ def rare_shingles(shingles: np.ndarray, common: np.ndarray, seen: np.ndarray) ->
     if len(common):
         at = np.minimum(np.searchsorted(common, short), len(common) - 1)
         count = np.where(common[at] == short, seen[at], 0)
-    return shingles[np.lexsort((shingles, count, shingles & np.uint64(1)))[: may_lack(len(shingles)) + 1]]
+    rare = np.zeros(len(shingles), bool)
+    rare[np.lexsort((shingles, count, shingles & np.uint64(1)))[: may_lack(len(shingles)) + 1]] = True
+    return shingles[rare], shingles[~rare]
 
 
 def row_filter(rows: DataFrame) -> np.ndarray:
@@ -219,7 +221,7 @@ def compare_groups(sets: DataFrame, groups: DataFrame) -> DataFrame:
     tiles = members.groupBy("component").agg(F.ceil(F.sum("n") / TILE_SHINGLES).alias("tiles"))
     members = members.join(tiles, "component").drop("n")
     tile, other = F.pmod(F.xxhash64("row"), F.col("tiles")), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    dealt = (sets.select("row", "shingles").join(members, "row").select("component", "row", "shingles", tile.alias("tile"), other.alias("other"))
+    dealt = (sets.select("row", F.concat("rare", "rest").alias("shingles")).join(members, "row").select("component", "row", "shingles", tile.alias("tile"), other.alias("other"))
              .select("component", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "row", "shingles"))
 
     def compare(table: pa.Table) -> pa.Table:
@@ -251,10 +253,11 @@ def document_components(docs: DataFrame) -> DataFrame:
         place = batch["row"].to_numpy() & ((1 << FILTER_BITS) - 1)
         some = batch.filter(pa.array((bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)))
         sets = [shingle_set(t) for t in byte_texts(some["text"])]
+        parts = [split_by_rarity(s, common_, seen) for s in sets]
         yield [some["row"], [len(s) for s in sets], [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
-               [rare_shingles(s, common_, seen).tobytes() for s in sets], [s.tobytes() for s in sets]]
+               *([p[k].tobytes() for p in parts] for k in (0, 1))]
 
-    sets = saved(map_batches(rows.select("row", "text"), read, "row long, n int, digest binary, rare binary, shingles binary")
+    sets = saved(map_batches(rows.select("row", "text"), read, "row long, n int, digest binary, rare binary, rest binary")
                  .where("n > 0").withColumn("copy", F.monotonically_increasing_id()), "shingle-sets")
     sets = sets.join(spare_copies(sets), "copy", "left_anti").drop("copy")
     equal = saved(linked_by(sets.select("row", F.col("digest").alias("key"))), "equal-sets")
@@ -262,14 +265,14 @@ def document_components(docs: DataFrame) -> DataFrame:
     small = subset_boundary()
 
     def subsets(batch):
-        own = [subset_keys(np.frombuffer(b, np.uint64)) for b in batch["shingles"].to_pylist()]
+        own = [subset_keys(np.sort(np.frombuffer(b, np.uint64))) for b in batch["shingles"].to_pylist()]
         yield [np.repeat(batch["row"].to_numpy(), [len(k) for k in own]), [x for k in own for x in k], [x for k in own for x in k.values()]]
 
     def rarest(batch):
         own = [np.frombuffer(b, np.int64) for b in batch["rare"].to_pylist()]
         yield [np.repeat(batch["row"].to_numpy(), [len(k) for k in own]), np.concatenate([np.zeros(0, np.int64), *own])]
 
-    tiny = one_of_each(sets.where(F.col("n") <= small).select("row", "shingles"))
+    tiny = one_of_each(sets.where(F.col("n") <= small).select("row", F.concat("rare", "rest").alias("shingles")))
     by_subset = linked_by(map_batches(tiny, subsets, "row long, key binary, smaller boolean"), "smaller")
     large = sets.where(F.col("n") > SIMILARITY * small // 100)
     posts = map_batches(one_of_each(large.select("row", "rare")), rarest, "row long, key long")
