@@ -2,8 +2,7 @@
 
 The field is fitted on lines of documents with a quality label.  A line starts with the label of
 its document, but counts as the other kind where lines like it are clearly more common in documents
-of that kind, and as boilerplate where it recurs between different neighbours (see
-:func:`line_labels`).  So labels change within a document, and the transition weights learn how
+of that kind (see :func:`line_labels`).  So labels change within a document, and the transition weights learn how
 often they do.  Viterbi decoding then labels the lines of every document, and the share of words in
 content lines decides whether the document stays.  Plain counts reject the clearest cases first.
 """
@@ -14,7 +13,6 @@ from collections import Counter
 from collections.abc import Callable
 
 import numpy as np
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +25,6 @@ SEQUENCE_LINES = 64
 CONTENT_SHARE = 0.5
 # A line leaves its document's label if lines like it are this many times as common in the other kind.
 CLEARLY = 2.0
-# A line that stands between this many different pairs of neighbours is boilerplate.
-SURROUNDINGS = 3
 FEATURES = 16
 
 _every = bytes(range(256))
@@ -68,20 +64,15 @@ def text_lines(text: bytes) -> tuple[list[int], list[int], int]:
     return masks, sizes, repeats
 
 
-def line_labels(sample: list[tuple[int, list[int], list[int]]]) -> list[list[int]]:
+def line_labels(sample: list[tuple[int, list[int]]]) -> list[list[int]]:
     """1 for content or 0 for boilerplate, for every line of labelled documents.
 
-    ``sample`` holds (document label, feature masks, hashes) with one mask and hash a line.  Copies
-    of a document repeat its lines between the same neighbours, so they do not become boilerplate.
+    ``sample`` holds (document label, feature masks of the lines).
     """
-    seen = [Counter(m for y, masks, _ in sample if y == label for m in masks) for label in (0, 1)]
+    seen = [Counter(m for y, masks in sample if y == label for m in masks) for label in (0, 1)]
     size = [max(sum(c.values()), 1) for c in seen]
     like = {m: [(seen[y][m] + 1) / size[y] for y in (0, 1)] for m in seen[0] | seen[1]}
-    places = {(line, before, after) for _, _, lines in sample
-              for before, line, after in zip([0, *lines], lines, [*lines[1:], 0], strict=False)}
-    surroundings = Counter(line for line, _, _ in places)
-    return [[0 if surroundings[h] >= SURROUNDINGS else 1 - y if like[m][1 - y] > CLEARLY * like[m][y] else y
-             for m, h in zip(masks, lines, strict=True)] for y, masks, lines in sample]
+    return [[1 - y if like[m][1 - y] > CLEARLY * like[m][y] else y for m in masks] for y, masks in sample]
 
 
 def fit_line_field(sequences: list[tuple[list[int], list[int]]], steps: int = 150) -> tuple[np.ndarray, np.ndarray]:
@@ -167,24 +158,17 @@ def repeated_words(words: list[bytes]) -> int:
     return int(covered.sum())
 
 
-def line_hashes(text: bytes) -> list[int]:
-    return [xxhash.xxh3_64_intdigest(line.strip()) >> 1 for line in text.split(b"\n") if line.split()]
-
-
-def labelled_lines(docs: DataFrame, labels: DataFrame) -> list[tuple[int, list[int], list[int]]]:
-    """Line features and hashes of at most SAMPLE_DOCUMENTS labelled documents, picked by a hash of the id.
+def labelled_lines(docs: DataFrame, labels: DataFrame) -> list[tuple[int, list[int]]]:
+    """Line features of at most SAMPLE_DOCUMENTS labelled documents, picked by a hash of the id.
 
     A document labelled twice counts as poor if either label says so.
     """
     sample = (labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id")
               .agg(F.min("quality").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS))
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("quality", "text")
-    def read(batch):
-        texts = list(byte_texts(batch["text"]))
-        yield [batch["quality"], [text_lines(t)[0] for t in texts], [line_hashes(t) for t in texts]]
-
-    found = map_batches(rows, read, "quality int, masks array<int>, lines array<long>").collect()
-    return sorted((int(r.quality > 0), r.masks, r.lines) for r in found if r.masks)
+    found = map_batches(rows, lambda b: [[b["quality"], [text_lines(t)[0] for t in byte_texts(b["text"])]]],
+                        "quality int, masks array<int>").collect()
+    return sorted((int(r.quality > 0), r.masks) for r in found if r.masks)
 
 
 def text_judge(docs: DataFrame, labels: DataFrame) -> Callable[[bytes], tuple]:
@@ -194,7 +178,7 @@ def text_judge(docs: DataFrame, labels: DataFrame) -> Callable[[bytes], tuple]:
     rules decide alone.
     """
     sample = labelled_lines(docs, labels)
-    learned = len({y for y, *_ in sample}) == 2
+    learned = len({y for y, _ in sample}) == 2
     weights, moves = (fit_line_field([(y, s[1]) for y, s in zip(line_labels(sample), sample, strict=True)]) if learned
                       else (np.zeros((FEATURES, 2)), np.zeros((2, 2))))
     moves = moves.tolist()

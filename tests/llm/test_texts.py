@@ -221,10 +221,9 @@ def test_menu_above_an_article_is_its_boilerplate(spark):
     assert page.content_share == words / page.n_words and 0 < page.content_share < 1
 
 
-def test_lines_between_different_neighbours_are_boilerplate():
-    footer, copied = 7, [1, 2, 3]
-    sample = [(1, [1, 1], [10 + k, footer]) for k in range(3)] + [(1, [1, 1, 1], copied)] * 5
-    assert line_quality.line_labels(sample) == [[1, 0]] * 3 + [[1, 1, 1]] * 5
+def test_lines_like_those_of_the_other_kind_change_sides():
+    assert line_quality.line_labels([(1, [1, 1, 1, 3]), (0, [3, 3, 3, 1])]) == [[1, 1, 1, 1], [0, 0, 0, 0]]
+    assert line_quality.line_labels([(1, [1] * 9), (0, [3] * 9 + [1])]) == [[1] * 9, [0] * 9 + [1]]
 
 
 def test_quality_learns_boilerplate(spark):
