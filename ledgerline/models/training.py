@@ -38,6 +38,8 @@ from ledgerline.workspace import ensure_checkpoint_dir, list_subdirs, path_exist
 
 # Partitions of the rows a model is fitted on; larger inputs want more.
 TRAINING_PARTITIONS = 8
+# Points that rows with equal features become in tree training.
+SAMPLED_PARTS = 2
 BOOSTED_PREFIX = "revenue_boosted_model_"
 LINEAR_PREFIX = "revenue_linear_model_"
 METRICS_SCHEMA = T.StructType([
@@ -103,10 +105,22 @@ def spread(df: DataFrame, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
     rows and this number alone, not from the input's files or the cluster's size.
     The category mean counts without its last digits, which summation order changes.
     """
-    keys = [F.round(c, 4) if c == "category_target_enc" else F.col(c) for c in df.columns if c != "label"]
+    keys = [F.round(c, 4) if c == "category_target_enc" else F.col(c) for c in df.columns if c not in ("label", "low", "high")]
     return df.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 
+def weighted_points(rows: DataFrame, features) -> DataFrame:
+    """One row for each combination of feature values in ``rows``: its mean label, and its number of rows as ``weight``.
+
+    Squared error splits these points exactly as it splits the rows, while their number follows from the values
+    that the features can take, not from the number of rows.  Each combination has up to SAMPLED_PARTS points, dealt
+    by amount, which row sampling takes or leaves apart.  ``low`` and ``high`` are the least and the largest label.
+    """
+    part = F.pmod(F.xxhash64(TARGET), F.lit(SAMPLED_PARTS)).alias("part")
+    return rows.groupBy(*features, part).agg(F.avg("label").alias("label"), F.count("*").cast("double").alias("weight"),
+                                             F.min("label").alias("low"), F.max("label").alias("high"))
+
+
 def _assembler(features) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
 
@@ -118,14 +132,15 @@ def fit_boosted(train: DataFrame, features, params: BoostedParams = BoostedParam
     exponential then misses by far.  The pipeline's last stage holds the score within that range.
     """
     ensure_checkpoint_dir(train.sparkSession)
-    low, high = train.agg(F.min("label"), F.max("label")).first()
+    points = spread(weighted_points(train, features)).checkpoint(eager=True)
+    low, high = points.agg(F.min("low"), F.max("high")).first()
     within = SQLTransformer(statement=f"SELECT * EXCEPT (tree_sum), greatest({low!r}D, least({high!r}D, tree_sum)) AS score FROM __THIS__")
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", predictionCol="tree_sum",
+    gbt = GBTRegressor(featuresCol="features", labelCol="label", weightCol="weight", predictionCol="tree_sum",
                        maxIter=params.trees, maxDepth=params.max_depth,
                        stepSize=params.learning_rate / 2.0, subsamplingRate=params.row_sample,
                        featureSubsetStrategy=str(params.feature_sample), maxBins=params.max_bins,
                        seed=params.seed, checkpointInterval=10, cacheNodeIds=False)
-    return Pipeline(stages=[_assembler(features), gbt, within]).fit(train)
+    return Pipeline(stages=[_assembler(features), gbt, within]).fit(points)
 
 
 def fit_linear(train: DataFrame, features, reg_param: float = 0.0) -> PipelineModel:
@@ -234,7 +249,7 @@ def train_boosted(detail: DataFrame, store: ModelStore | None, run_time: _dt.dat
     if store:
         store.check_free(BOOSTED_PREFIX, stamp(run_time))
     inputs, means = boosted_inputs(detail, encode_from=encode_from)
-    split = spread(inputs).checkpoint(eager=True)
+    split = inputs.checkpoint(eager=True)
     features = varying_features(split, BOOSTED_FEATURES)
     model = fit_boosted(split.where(F.col("split") == "train"), features, params)
     scored = score_boosted(model, split)

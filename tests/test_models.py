@@ -8,6 +8,8 @@ import math
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from ledgerline.models import features as FE
@@ -80,6 +82,20 @@ def test_boosted_fit_beats_the_mean(spark):
     assert metrics["test"]["r2"] > 0.9
 
 
+def test_trees_split_feature_combinations_as_they_split_the_rows(spark):
+    planted = _planted(spark, 3000).withColumn("category_target_enc", F.col("category_encoded") * 1.0)
+    rows = FE.with_log_label(planted.withColumn("amount", F.col("amount") + F.xxhash64(F.monotonically_increasing_id()) % 11)).cache()
+    points = T.weighted_points(rows, FE.BOOSTED_FEATURES)
+    assert points.agg(F.sum("weight")).first()[0] == 3000
+    assert points.count() <= T.SAMPLED_PARTS * rows.select(*FE.BOOSTED_FEATURES).distinct().count()
+    assert T.weighted_points(rows.union(rows), FE.BOOSTED_FEATURES).count() == points.count()
+    got = T.fit_boosted(rows, FE.BOOSTED_FEATURES, T.BoostedParams(trees=4, row_sample=1.0, feature_sample=1.0))
+    trees = GBTRegressor(labelCol="label", maxIter=4, maxDepth=6, stepSize=0.05, maxBins=256, featureSubsetStrategy="all", seed=42)
+    vectors = VectorAssembler(inputCols=list(FE.BOOSTED_FEATURES), outputCol="features").transform(rows)
+    want = [r["prediction"] for r in trees.fit(vectors).transform(vectors).select("prediction").collect()]
+    assert [r["score"] for r in got.transform(rows).select("score").collect()] == pytest.approx(want, rel=1e-9)
+
+
 def test_the_saved_pipeline_holds_scores_within_the_labels_learned_from(spark, scratch):
     rows = FE.with_log_label(_planted(spark, 300).withColumn("category_target_enc", F.col("category_encoded") * 1.0))
     T.fit_boosted(rows, FE.BOOSTED_FEATURES, T.BoostedParams(trees=1)).write().save(f"{scratch}/model")
