@@ -159,7 +159,7 @@ def search_trees(trees: DataFrame, tree_count: int, anchors: DataFrame, blocks:
     block = F.pmod(F.xxhash64("id", "positive_id"), F.lit(blocks)).alias("block")
     packed = anchors.groupBy("width", block).agg(F.collect_list(F.struct("id", "label", "positive_id", "positive_score", "v")).alias("anchors"))
     pairs = (packed.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(tree_count - 1))))
-             .join(trees, ["width", "tree"]).drop("tree", "block"))
+             .join(trees.hint("merge"), ["width", "tree"]).drop("tree", "block"))
 
     def search(batch):
         for row in range(len(batch)):
@@ -203,6 +203,7 @@ def mine_hard_negatives(rows: DataFrame, anchor: Column, positives: int = 5, neg
     unknown = F.lit(0).cast("long")
     best = search_trees(trees, tree_count, own.withColumns({"positive_id": unknown, "positive_score": unknown}), blocks, positives, None)
     pairs = saved(best.select("anchor_id", F.col("id").alias("positive_id"), F.col("score").alias("positive_score")), "positives")
-    queries = own.join(pairs, own["id"] == pairs["anchor_id"]).drop("anchor_id")
+    # Both sides grow with the rows, and packed ones look smaller than they are: neither belongs in the driver.
+    queries = own.join(pairs.hint("merge"), own["id"] == pairs["anchor_id"]).drop("anchor_id")
     found = search_trees(trees, tree_count, queries, blocks * positives, negatives, window)
     return found.select("anchor_id", "positive_id", "rank", F.col("id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score"))

@@ -74,3 +74,9 @@ def test_the_search_leaves_out_most_rows_where_vectors_form_groups():
     some, wide = slice(0, 80), np.full(80, np.inf)
     tree.best(5, ids[some], labels[some], points[some], True, -wide, wide)
     assert tree.rows_read < 0.25 * 80 * 8000
+
+
+def test_no_side_of_a_join_is_sent_to_the_driver(spark):
+    rows = spark.range(200).selectExpr("id AS vec_id", "id % 3 AS label", "array(float(id % 7), float(id % 5), 1F) AS embedding")
+    found = H.mine_hard_negatives(rows, rows["vec_id"] % 50 == 0)
+    assert found.count() > 0 and "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
