@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import time
 from collections import Counter, defaultdict
 
 import pytest
 
 from ledgerline.llm import jaccard_join, line_runs, repeated_passages
+from ledgerline.llm import text as text_helpers
 from ledgerline.llm.components import components
 from tests.llm.support import LOWER, SCHEMA, WORD, by_id, corpus, frame, odd_rows, prose
 
@@ -107,3 +109,18 @@ def test_odd_and_empty_tables(spark, operator):
     assert operator(frame(spark, [])).count() == 0
     rows = operator(frame(spark, odd_rows())).count()
     assert rows == len(odd_rows()) or operator is jaccard_join.keep_one_of_each
+
+
+def test_saved_tables_leave_no_shuffle_files(spark):
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        found = blocks.getAllFiles()
+        return {name for k in range(found.size()) if (name := found.apply(k).getName()).startswith("shuffle_")}
+
+    before = shuffle_files()
+    rows = text_helpers.saved(spark.range(1000).repartition(7, "id"), "numbers")
+    deadline = time.monotonic() + 10
+    while (left := shuffle_files() - before) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not left and rows.count() == 1000
