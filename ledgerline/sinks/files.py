@@ -27,6 +27,8 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "lineSep": "\n",
     "multiLine": "true",
+    # A file whose fields may hold line breaks is read by one task, so a large archive is many files.
+    "maxRecordsPerFile": "500000",
     # Spark trims text on write unless told not to; report text keeps its spaces.
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from ledgerline.sinks import files as archives
 from ledgerline.plans import etl, loads, reports
 from ledgerline.sinks.files import read_archive
 from ledgerline.sinks.tables import ReportTables
@@ -117,3 +118,10 @@ def test_a_rerun_leaves_one_copy_for_a_plain_read(spark, sf_small, database):
     assert counts[0] == counts[1] and len(counts[0]) == 6 and min(counts[0].values()) > 0
     etl.archive_marketplace_snapshot(spark, sf_small, database, RUN.date() + dt.timedelta(1))
     assert spark.table(f"{database}.marketplace_archive").count() == 2 * counts[0]["marketplace_archive"]
+
+
+def test_a_large_archive_is_several_files(spark, database):
+    tables, rows = archives.ReportTables(spark, database), spark.range(600_000).coalesce(1)
+    assert archives.write_archive(rows, tables, "numbers", "n-20250101.csv") == 600_000
+    back = archives.read_archive(tables, "numbers", "n-20250101.csv")
+    assert len(back.inputFiles()) == 2 and back.distinct().count() == 600_000
