@@ -10,12 +10,23 @@ from ledgerline.operators.cleaning import is_shipped
 
 CUBE_DIMENSIONS = ("month", "category", "state", "fulfilment")
 UNKNOWN = "Unknown"
+# Orders in up to so many combinations are counted on their own, without an exchange of order numbers.
+FEW_CELLS = 64
 
 
 def without_outer_space(text: Column) -> Column:
     return F.regexp_replace(text, r"^\s+|\s+$", "")
 
 
+def _in_every_subset(cells: str) -> Column:
+    """The distinct cells of each subset of CUBE_DIMENSIONS, the other dimensions NULL, as one array."""
+    def within(subset: int) -> Column:
+        return F.array_distinct(F.transform(cells, lambda cell: F.struct(*(
+            F.when(F.lit(bool(subset >> k & 1)), cell[d]).alias(d) for k, d in enumerate(CUBE_DIMENSIONS)))))
+
+    return F.concat(*(within(subset) for subset in range(1 << len(CUBE_DIMENSIONS))))
+
+
 def sales_cube(lines: DataFrame) -> DataFrame:
     """Lines, distinct orders, quantity and revenue for every subset of CUBE_DIMENSIONS.
 
@@ -23,7 +34,8 @@ def sales_cube(lines: DataFrame) -> DataFrame:
     in the result stands for all its values; a missing state or fulfilment is 'Unknown'.
 
     Sums over all subsets come from one row per combination of values.  So does the number of orders that lie in one
-    combination only.  Just the few orders spread over several are counted anew for each subset.
+    combination only.  Just the few orders spread over several are counted anew for each subset: each by itself,
+    so that no task holds the order numbers, unless it has very many combinations.
     """
     known = lambda text: F.coalesce(F.nullif(text, F.lit("")), F.lit(UNKNOWN))
     rows = lines.where(F.col("date").isNotNull()).select(
@@ -37,11 +49,13 @@ def sales_cube(lines: DataFrame) -> DataFrame:
         F.count("*").alias("lines"), F.lit(0).cast("long").alias("orders"), F.sum("quantity").alias("quantity"), F.sum("total_revenue").alias("revenue"))
     in_one = (orders.where(F.size("cells") == 1).select(F.col("cells")[0].alias("cell")).select("cell.*")
               .groupBy(*CUBE_DIMENSIONS).agg(F.count("*").alias("orders")).withColumns(nothing))
-    in_several = (orders.where(F.size("cells") > 1).select("order_id", F.explode("cells").alias("cell")).select("order_id", "cell.*")
-                  .cube(*CUBE_DIMENSIONS).agg(F.count_distinct("order_id").alias("orders")).withColumns(nothing))
+    in_few = (orders.where(F.size("cells").between(2, FEW_CELLS)).select(F.explode(_in_every_subset("cells")).alias("cell")).select("cell.*")
+              .groupBy(*CUBE_DIMENSIONS).agg(F.count("*").alias("orders")).withColumns(nothing))
+    in_many = (orders.where(F.size("cells") > FEW_CELLS).select("order_id", F.explode("cells").alias("cell")).select("order_id", "cell.*")
+               .cube(*CUBE_DIMENSIONS).agg(F.count_distinct("order_id").alias("orders")).withColumns(nothing))
     measures = [F.sum(m).alias(m) for m in ("lines", "orders", "quantity", "revenue")]
     # The grand total of no lines at all is no row.
-    return (sums.unionByName(in_one).cube(*CUBE_DIMENSIONS).agg(*measures).unionByName(in_several)
+    return (sums.unionByName(in_one).cube(*CUBE_DIMENSIONS).agg(*measures).unionByName(in_few).unionByName(in_many)
             .groupBy(*CUBE_DIMENSIONS).agg(*measures).where(F.col("lines") > 0))
 
 

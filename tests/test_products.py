@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.operators import products as cube_operators
 from ledgerline.operators import insights as I
 from ledgerline.plans import etl, incremental, insights, loads, products
 from ledgerline.sinks.tables import ReportTables
@@ -60,3 +61,17 @@ def test_retention_keeps_all_accounts_and_their_revenue(spark, sf_mid):
     accounts = [r for r in insights.unify_customer_names(spark, sf_mid).collect() if r["account"] is not None]
     assert sum(r["customers"] for r in rows if r["months_since"] == 0) == len(accounts)
     assert sum(r["revenue"] for r in rows) == pytest.approx(sum(r["revenue"] for r in accounts))
+
+
+def test_orders_in_few_and_in_many_cells_are_counted_alike(spark, monkeypatch):
+    # Made-up lines: order A lies in three cells and order B in two, one of them shared.
+    lines = spark.sql("""SELECT DATE'2024-01-05' AS date, * FROM VALUES ('Set', 'GOA', 'x', 'A', 1D, 10D), ('Set', 'KERALA', 'x', 'A', 1D, 10D),
+        ('Top', 'GOA', 'x', 'A', 1D, 10D), ('Top', 'GOA', 'x', 'B', 1D, 10D), ('Top', 'GOA', 'y', 'B', 1D, 10D), ('Top', 'GOA', 'y', 'C', 1D, 10D)
+        AS t(category, ship_state, fulfilment, order_id, quantity, total_revenue)""")
+    results = []
+    for few in (64, 2, 1):
+        monkeypatch.setattr(cube_operators, "FEW_CELLS", few)
+        results.append({tuple(r[:4]): r["orders"] for r in cube_operators.sales_cube(lines).collect()})
+    assert results[0] == results[1] == results[2]
+    assert results[0][None, None, None, None] == 3 and results[0][None, "Top", None, None] == 3
+    assert results[0][None, "Set", None, None] == 1 and results[0][None, None, "GOA", "x"] == 2
