@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # Month and day of one or two digits, a two-digit year, '-' between.
 MDY_PATTERN = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{2}\z"
-# Two-digit years from this value on are read as 19xx, below it as 20xx.
-CENTURY_PIVOT = 69
+# Two-digit years from this one on are read as 19xx, below it as 20xx.
+CENTURY_PIVOT = "69"
 
 
 def parse_mdy(text: Column) -> Column:
@@ -18,8 +18,6 @@ def parse_mdy(text: Column) -> Column:
     fields are both accepted ("04-03-23", "4-3-23"); ISO text, other separators
     and calendar-invalid dates ("02-30-23", "14-02-23") give NULL.
     """
-    parts = F.split(text, "-")
-    yy = F.get(parts, 2).cast("int")
-    year = F.when(yy >= CENTURY_PIVOT, yy + 1900).otherwise(yy + 2000)
-    iso = F.concat_ws("-", year.cast("string"), F.get(parts, 0), F.get(parts, 1))
-    return F.when(text.rlike(MDY_PATTERN), F.try_to_date(iso, "yyyy-M-d"))
+    month_day, year = F.substring_index(text, "-", 2), F.right(text, F.lit(2))
+    century = F.when(year >= CENTURY_PIVOT, "19").otherwise("20")
+    return F.when(text.rlike(MDY_PATTERN), F.concat(century, year, F.lit("-"), month_day).try_cast("date"))

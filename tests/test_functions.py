@@ -59,6 +59,12 @@ def test_dates_match_python(spark, values):
     assert _apply(spark, values, parse_mdy) == [py_mdy(v) for v in values]
 
 
+def test_dates_are_read_without_a_timestamp_formatter(spark):
+    # A filter on a date repeats its expression for each condition, which made the formatter the main cost of a scan.
+    plan = spark.createDataFrame([("4-3-23",)], "t string").select(parse_mdy(F.col("t")))._jdf.queryExecution().analyzed().toString()
+    assert "timestamp" not in plan.lower() and "to_date" not in plan.lower()
+
+
 ODD_NUMBERS = ["12", "12.0", "1e3", "1,250", "x", "PCS", "-3.5", "+.5", "12.", ".", "1e", "NaN", "Infinity",
                "0x1p3", "1d", " 12", "12 ", "", None, "٣", "1E-2", "--1"]
 
