@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from ledgerline.schemas import REPORT_TABLE_SCHEMAS
 from ledgerline.workspace import new_job_dir
 
+# Up to so many rows the number of a table's partitions, not its size, decides how long writing them takes.
+SMALL_TABLE_ROWS = 1_000_000
+
 
 def write_counted(df: DataFrame, writer_fn) -> int:
     """Run ``writer_fn(observed_df.write)`` and return the number of rows written."""
@@ -33,6 +36,16 @@ def observed_rows(df: DataFrame):
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), lambda: int(obs.get.get("rows", 0))
 
 
+def by_value(df: DataFrame, column: str, rows: int) -> DataFrame:
+    """``df``, which has ``rows`` rows, dealt so that each value of ``column`` gets one file, or a few where it has many rows.
+
+    Spark would put all of a small table into one task, which then writes the file of every value on its own.
+    """
+    if rows > SMALL_TABLE_ROWS:
+        return df.hint("rebalance", column)
+    return df.repartition(2 * df.sparkSession.sparkContext.defaultParallelism, column)
+
+
 def new_database(spark: SparkSession, job: str) -> str:
     """A new database for one run of ``job``, stored in the session's shared folder."""
     folder = new_job_dir(spark, job)
@@ -93,7 +106,7 @@ class ReportTables:
         rows = write_counted(df, lambda w: w.format("parquet").saveAsTable(staged))
         if partition_by:
             # Some catalogs lose sight of partitions when their table is renamed, so these are written anew.
-            (self.spark.table(staged).hint("rebalance", partition_by).write.format("parquet").mode("overwrite")
+            (by_value(self.spark.table(staged), partition_by, rows).write.format("parquet").mode("overwrite")
              .partitionBy(partition_by).option("partitionOverwriteMode", "dynamic").saveAsTable(table))
             self.spark.sql(f"DROP TABLE {staged}")
         else:
@@ -107,10 +120,10 @@ class ReportTables:
         The rows are staged first, so ``df`` may read the table.
         """
         staged, table = self.full_name(f"{name}_{uuid.uuid4().hex[:12]}"), self.full_name(name)
-        df.select(*self.spark.table(table).columns).write.format("parquet").saveAsTable(staged)
+        count = write_counted(df.select(*self.spark.table(table).columns), lambda w: w.format("parquet").saveAsTable(staged))
         rows = self.spark.table(staged)
         values = {r[0] for r in rows.select(F.col(column).cast("string")).distinct().collect()}
-        rows.hint("rebalance", column).write.insertInto(table, overwrite=True)
+        by_value(rows, column, count).write.insertInto(table, overwrite=True)
         self.spark.sql(f"DROP TABLE {staged}")
         return values
 

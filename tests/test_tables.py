@@ -36,6 +36,16 @@ def test_a_failed_write_leaves_the_old_rows(spark, database):
     assert tables.read("t").count() == 3
 
 
+def test_the_files_of_a_small_partitioned_table_are_written_by_several_tasks(spark, database):
+    tables = ReportTables(spark, database)
+    rows = spark.range(400).selectExpr("id", "id % 40 AS day")
+    for write in (lambda: tables.replace("t", rows, partition_by="day"), lambda: tables.replace_partitions("t", rows, "day")):
+        write()
+        files = [os.path.basename(f) for f in tables.read("t").inputFiles()]
+        assert len(files) == 40 and len({f.split("-")[1] for f in files}) > 1
+        assert sorted(map(tuple, tables.read("t").collect())) == [(k, k % 40) for k in range(400)]
+
+
 def _digests(folder):
     return {os.path.join(d, f): hashlib.md5(open(os.path.join(d, f), "rb").read()).hexdigest()
             for d, _, files in os.walk(folder) for f in files if f.endswith(".parquet")}
