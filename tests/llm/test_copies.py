@@ -83,6 +83,13 @@ def test_one_document_of_each_group_stays(spark):
     assert sum(t is not None and t.startswith(corpus()[0][1][:200]) for t in texts) == 1
 
 
+def test_texts_that_resemble_no_other_are_not_exchanged(spark):
+    lone = [(k, prose(100 + k, 60), None, None, None) for k in range(12)]
+    copies = [(k, prose(200, 60), None, None, None) for k in (20, 21)]
+    kept = jaccard_join.keep_one_of_each(spark.createDataFrame(lone + copies, SCHEMA).coalesce(1))
+    assert [r.doc_id for r in kept.collect()] == [*range(12), 20]
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 90), (100, 100)], "a long, b long")
     assert by_id(components(edges)) == {k: (0,) for k in range(41)} | {90: (90,), 100: (90,)}
