@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import datetime as _dt
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -152,14 +154,17 @@ def fit_linear(train: DataFrame, features, reg_param: float = 0.0) -> PipelineMo
 
 
 def score_boosted(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add ``prediction`` = exp(score) - 1 on the money scale; NULL when a feature is NULL."""
+    """Add ``prediction`` = exp(score) - 1 on the money scale; NULL when a feature is NULL.
+
+    Rows with equal features have equal predictions, so the trees are walked once for each combination
+    of feature values.  Their number follows from those values, not from the number of rows.
+    """
     features = model.stages[0].getInputCols()
-    complete = F.lit(True)
-    for f in features:
-        complete = complete & F.col(f).isNotNull()
-    return (model.transform(rows)
-            .withColumn("prediction", F.when(complete, F.expm1("score")))
-            .drop("features", "score"))
+    known = reduce(and_, (F.col(f).isNotNull() for f in features))
+    scored = model.transform(rows.select(*features).where(known).distinct())
+    scored = scored.select(*(F.col(f).alias(f"_{f}") for f in features), F.expm1("score").alias("prediction"))
+    same = reduce(and_, (F.col(f) == F.col(f"_{f}") for f in features))
+    return rows.join(scored, same, "left").select(*rows.columns, "prediction")
 
 
 def score_linear(model: PipelineModel, rows: DataFrame) -> DataFrame:

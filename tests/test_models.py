@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -82,6 +83,18 @@ def test_boosted_fit_beats_the_mean(spark):
     assert metrics["test"]["r2"] > 0.9
 
 
+def test_each_feature_combination_is_scored_once(spark):
+    rows = FE.with_log_label(_planted(spark, 200).withColumn("category_target_enc", F.col("category_encoded") * 1.0)).cache()
+    model, scored = T.fit_boosted(rows, FE.BOOSTED_FEATURES, T.BoostedParams(trees=2)), []
+    counting = SimpleNamespace(stages=model.stages, transform=lambda values: scored.append(values.count()) or model.transform(values))
+    unknown = rows.limit(3).withColumn("quantity", F.lit(None).cast("double"))
+    got = T.score_boosted(counting, rows.union(rows).union(rows).union(unknown))
+    assert scored == [rows.select(*FE.BOOSTED_FEATURES).distinct().count()]
+    want = [math.expm1(r.score) for r in model.transform(rows).collect()]
+    assert got.columns == [*rows.columns, "prediction"] and got.where("prediction IS NULL").count() == 3
+    assert sorted(r.prediction for r in got.where("prediction IS NOT NULL").collect()) == pytest.approx(sorted(want * 3), rel=1e-12)
+
+
 def test_trees_split_feature_combinations_as_they_split_the_rows(spark):
     planted = _planted(spark, 3000).withColumn("category_target_enc", F.col("category_encoded") * 1.0)
     rows = FE.with_log_label(planted.withColumn("amount", F.col("amount") + F.xxhash64(F.monotonically_increasing_id()) % 11)).cache()
