@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import math
-from functools import reduce
-from operator import add
-
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def regression_metrics(scored: DataFrame, label: str = "amount", prediction: str = "prediction",
@@ -29,22 +29,39 @@ def r2_intervals(scored: DataFrame, label: str = "amount", prediction: str = "pr
                  resamples: int = 200, confidence: float = 0.95, seed: int = 42) -> DataFrame:
     """Per ``by`` group: R², and the interval that holds ``confidence`` of its values over resampled rows.
 
-    In each resample a row counts as often as a Poisson draw with mean 1 says, which needs no second pass
-    and no exchange of rows.  A few rows that decide the score show as a wide interval.
+    In each resample a row counts as often as a Poisson draw with mean 1 says.  So every task can resample its own
+    rows, and only the sums of each resample are exchanged.  A few rows that decide the score show as a wide interval.
     """
-    # Steps of the Poisson distribution: a uniform number above k of them gives the count k.
-    steps = [sum(math.exp(-1) / math.factorial(j) for j in range(k + 1)) for k in range(12)]
-    count = reduce(add, ((F.col("_u") > step).cast("int") for step in steps))
-    error, y, n = F.pow(F.col(label) - F.col(prediction), 2), F.col(label), F.col("_n")
-    draws = (scored.select(by, y.alias("_y"), error.alias("_e"), F.explode(F.sequence(F.lit(0), F.lit(resamples))).alias("_draw"))
-             .withColumn("_u", F.rand(seed)).withColumn("_n", F.when(F.col("_draw") == 0, 1).otherwise(count)).where("_n > 0"))
-    sums = draws.groupBy(by, "_draw").agg(F.sum(n * F.col("_e")).alias("sse"), F.sum(n * F.col("_y")).alias("s"),
-                                          F.sum(n * F.col("_y") * F.col("_y")).alias("ss"), F.sum(n).alias("n"))
+    y, error = F.col(label).cast("double"), F.pow(F.col(label) - F.col(prediction), 2)
+    rows = scored.select(F.col(by).alias("group"), F.coalesce(error, F.lit(0.0)).alias("sse"), F.coalesce(y, F.lit(0.0)).alias("s"),
+                         F.coalesce(y * y, F.lit(0.0)).alias("ss"), F.lit(1.0).alias("n"), error.isNotNull().cast("double").alias("known"))
+    measures = rows.columns[1:]
+
+    def resample(batches):
+        random, totals, kind = np.random.default_rng([seed, TaskContext.get().partitionId()]), {}, None
+        for batch in batches:
+            groups, kind = batch["group"].dictionary_encode("encode"), batch["group"].type
+            values = np.column_stack([batch[m].to_numpy() for m in measures])
+            for code, group in enumerate(groups.dictionary.to_pylist()):
+                some = values[groups.indices.to_numpy() == code]
+                sums = totals.setdefault(group, np.zeros((resamples + 1, len(measures))))
+                sums[0] += some.sum(axis=0)
+                # A Poisson number of rows drawn with replacement: the same counts, for less work than a draw for every row.
+                for k, drawn in enumerate(random.poisson(len(some), resamples), 1):
+                    counts = np.bincount(random.integers(0, len(some), drawn), minlength=len(some))
+                    sums[k] += counts.astype(float) @ some
+        for group, sums in totals.items():
+            yield pa.RecordBatch.from_arrays([pa.array([group] * len(sums), kind), pa.array(range(len(sums)), pa.int32()), *map(pa.array, sums.T.copy())],
+                                             ["group", "draw", *measures])
+
+    schema = T.StructType([T.StructField("group", scored.schema[by].dataType), T.StructField("draw", T.IntegerType()),
+                           *(T.StructField(m, T.DoubleType()) for m in measures)])
+    sums = rows.mapInArrow(resample, schema).groupBy("group", "draw").agg(*(F.sum(m).alias(m) for m in measures))
     spread = F.col("ss") - F.col("s") * F.col("s") / F.col("n")
-    r2 = sums.select(by, "_draw", F.when(spread > 0, 1 - F.col("sse") / spread).alias("r2"))
-    drawn, tail = F.when(F.col("_draw") > 0, F.col("r2")), (1 - confidence) / 2
-    return r2.groupBy(by).agg(F.max(F.when(F.col("_draw") == 0, F.col("r2"))).alias("r2"),
-                              F.percentile(drawn, tail).alias("r2_low"), F.percentile(drawn, 1 - tail).alias("r2_high"))
+    r2 = sums.where("n > 0").select("group", "draw", F.when((spread > 0) & (F.col("known") > 0), 1 - F.col("sse") / spread).alias("r2"))
+    drawn, tail = F.when(F.col("draw") > 0, F.col("r2")), (1 - confidence) / 2
+    return r2.groupBy(F.col("group").alias(by)).agg(F.max(F.when(F.col("draw") == 0, F.col("r2"))).alias("r2"),
+                                                    F.percentile(drawn, tail).alias("r2_low"), F.percentile(drawn, 1 - tail).alias("r2_high"))
 
 
 def metrics_row(metrics: DataFrame) -> dict:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import math
 from types import SimpleNamespace
 
@@ -157,6 +159,23 @@ def test_intervals_match_a_numpy_resampling(spark):
     assert got["train"]["r2"] is None and got["train"]["r2_low"] is None
 
 
+def test_resampling_exchanges_sums_only(spark):
+    # Made-up predictions; a group without a name, one without predictions and one with equal amounts.
+    rows = spark.range(0, 4000, 1, 4).select(
+        F.element_at(F.array(F.lit("a"), F.lit(None), F.lit("b"), F.lit("c")), (F.col("id") % 4 + 1).cast("int")).alias("split"),
+        F.when(F.col("id") % 4 == 3, 5.0).otherwise(F.col("id") % 97).alias("amount"),
+        F.when(F.col("id") % 4 != 2, F.col("id") % 97 + 3.0).alias("prediction"))
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        r2_intervals(rows).explain()
+    assert "Generate" not in plan.getvalue()  # no copy of a row for each resample
+    got = {r["split"]: r for r in r2_intervals(rows).collect()}
+    want = {r["split"]: r["r2"] for r in regression_metrics(rows).collect()}
+    assert set(got) == {"a", None, "b", "c"} and got["b"]["r2"] is None and got["c"]["r2_high"] is None
+    for group in ("a", None):
+        assert got[group]["r2"] == pytest.approx(want[group]) and got[group]["r2_low"] < want[group] < got[group]["r2_high"]
+
+
 def test_a_rows_own_amount_does_not_enter_its_encoding(spark):
     # Made-up rows; category D has one row only.
     rows = [(k, "ABC"[k % 3] if k else "D", float(10 * k + 1)) for k in range(60)] + [(60, None, 5.0), (61, None, 7.0)]
