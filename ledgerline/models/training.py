@@ -36,12 +36,15 @@ from ledgerline.models.features import (
 )
 from ledgerline.models.metrics import metrics_row, regression_metrics
 from ledgerline.models.split import train_test_split
+from ledgerline.operators.joins import bounded_broadcast
 from ledgerline.workspace import ensure_checkpoint_dir, list_subdirs, path_exists
 
 # Partitions of the rows a model is fitted on; larger inputs want more.
 TRAINING_PARTITIONS = 8
 # Points that rows with equal features become in tree training.
 SAMPLED_PARTS = 2
+# The most scored feature combinations that may be broadcast, about 100 bytes each.
+MAX_BROADCAST_SCORES = 500_000
 BOOSTED_PREFIX = "revenue_boosted_model_"
 LINEAR_PREFIX = "revenue_linear_model_"
 METRICS_SCHEMA = T.StructType([
@@ -157,12 +160,15 @@ def score_boosted(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add ``prediction`` = exp(score) - 1 on the money scale; NULL when a feature is NULL.
 
     Rows with equal features have equal predictions, so the trees are walked once for each combination
-    of feature values.  Their number follows from those values, not from the number of rows.
+    of feature values.  Their number follows from those values, not from the number of rows, so they are
+    kept in the checkpoint folder and, unless they are very many, broadcast: the rows are not exchanged.
     """
+    ensure_checkpoint_dir(rows.sparkSession)
     features = model.stages[0].getInputCols()
-    known = reduce(and_, (F.col(f).isNotNull() for f in features))
-    scored = model.transform(rows.select(*features).where(known).distinct())
+    values = rows.select(*features).distinct().checkpoint(eager=True)
+    scored = model.transform(values.where(reduce(and_, (F.col(f).isNotNull() for f in features))))
     scored = scored.select(*(F.col(f).alias(f"_{f}") for f in features), F.expm1("score").alias("prediction"))
+    scored = bounded_broadcast(scored, rows=values.count(), limit=MAX_BROADCAST_SCORES)
     same = reduce(and_, (F.col(f) == F.col(f"_{f}") for f in features))
     return rows.join(scored, same, "left").select(*rows.columns, "prediction")
 

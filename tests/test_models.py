@@ -97,6 +97,15 @@ def test_each_feature_combination_is_scored_once(spark):
     assert sorted(r.prediction for r in got.where("prediction IS NOT NULL").collect()) == pytest.approx(sorted(want * 3), rel=1e-12)
 
 
+def test_scoring_does_not_exchange_the_rows(spark):
+    rows = FE.with_log_label(_planted(spark, 200).withColumn("category_target_enc", F.col("category_encoded") * 1.0)).localCheckpoint()
+    model = T.fit_boosted(rows, FE.BOOSTED_FEATURES, T.BoostedParams(trees=1))
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        T.score_boosted(model, rows).explain()
+    assert "BroadcastHashJoin" in plan.getvalue() and "hashpartitioning" not in plan.getvalue()
+
+
 def test_trees_split_feature_combinations_as_they_split_the_rows(spark):
     planted = _planted(spark, 3000).withColumn("category_target_enc", F.col("category_encoded") * 1.0)
     rows = FE.with_log_label(planted.withColumn("amount", F.col("amount") + F.xxhash64(F.monotonically_increasing_id()) % 11)).cache()
