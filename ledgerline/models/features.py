@@ -24,6 +24,8 @@ LINEAR_FEATURES = ("day_of_week", "day_of_month", "month", "is_weekend", "catego
 # Features of the boosted model, in model order: the category enters as its mean amount.
 BOOSTED_FEATURES = ("day_of_week", "day_of_month", "month", "is_weekend", "size_encoded",
                     "b2b_encoded", "fulfilment_encoded", "quantity", "category_target_enc")
+# These come from the date, so they are NULL together: testing one of them reads the date once, not three times.
+DATE_FEATURES = ("day_of_month", "day_of_week", "month")
 INT_FEATURES = ("day_of_week", "day_of_month", "month", "is_weekend", "category_encoded",
                 "size_encoded", "b2b_encoded", "fulfilment_encoded")
 TARGET = "amount"
@@ -114,7 +116,8 @@ def complete_rows(df: DataFrame, features) -> DataFrame:
 
 def _complete(features) -> Column:
     """True where neither a feature nor the target is NULL."""
-    return reduce(and_, (F.col(c).isNotNull() for c in (TARGET, *features)))
+    dated = [f for f in DATE_FEATURES if f in features][:1]
+    return reduce(and_, (F.col(c).isNotNull() for c in (TARGET, *dated, *(f for f in features if f not in DATE_FEATURES))))
 
 
 def feature_cardinality(df: DataFrame, models: dict) -> DataFrame:

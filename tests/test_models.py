@@ -15,6 +15,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
+from ledgerline.functions.dates import parse_mdy
 from ledgerline.models import features as FE
 from ledgerline.models import training as T
 from ledgerline.models.metrics import r2_intervals, regression_metrics
@@ -106,6 +107,18 @@ def test_scoring_does_not_exchange_the_rows(spark):
     assert "BroadcastHashJoin" in plan.getvalue() and "hashpartitioning" not in plan.getvalue()
 
 
+def test_complete_rows_read_the_date_once(spark):
+    rows = spark.createDataFrame([("4-3-23", 1.0), ("x", 2.0), (None, 3.0), ("4-4-23", None)], "day string, amount double")
+    dated = rows.select(parse_mdy(F.col("day")).alias("date"), "amount")
+    dated = dated.select("amount", F.weekday("date").alias("day_of_week"), F.dayofmonth("date").alias("day_of_month"), F.month("date").alias("month"))
+    complete, plan = FE.complete_rows(dated, FE.DATE_FEATURES), io.StringIO()
+    assert [r["amount"] for r in complete.collect()] == [1.0]
+    with contextlib.redirect_stdout(plan):
+        complete.explain(True)
+    tests = [line for line in plan.getvalue().split("== Optimized Logical Plan ==")[1].splitlines() if "Filter" in line]
+    assert tests[0].count("try_cast") == 1
+
+
 def test_trees_split_feature_combinations_as_they_split_the_rows(spark):
     planted = _planted(spark, 3000).withColumn("category_target_enc", F.col("category_encoded") * 1.0)
     rows = FE.with_log_label(planted.withColumn("amount", F.col("amount") + F.xxhash64(F.monotonically_increasing_id()) % 11)).cache()
