@@ -48,6 +48,7 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.letters = byte_letters()
+        self.codes = [k.to_bytes(4, "little") for k in range(max(self.tokenizer.get_vocab().values()) + 1)]
         self.marks = dict(zip(MARKS, self._encode(list(MARKS)), strict=True))
         self.known: dict[str, bytes] = {}
 
@@ -58,10 +59,11 @@ class WordEncoder:
         """Remember the ids of new words.  A first word starts with a carriage return, which is not encoded."""
         marked = {w for w in words if w[-1] in self.marks and w[:-1].isalpha()}
         new = (words - marked) | {stem for w in marked if (stem := w[:-1]) not in self.known}
-        model, letters = self.tokenizer.model, self.letters
+        model, letters, codes, space = self.tokenizer.model, self.letters, self.codes, chr(self.letters[ord(" ")])
         for w in filter(str.isalpha, new):  # one word of letters needs no splitting, only the model
-            tokens = model.tokenize((" " + w).encode().decode("latin-1").translate(letters))
-            self.known[w] = b"".join([t.id.to_bytes(4, "little") for t in tokens])
+            # The tokenizer writes ASCII letters as they are.
+            tokens = model.tokenize(space + w if w.isascii() else space + w.encode().decode("latin-1").translate(letters))
+            self.known[w] = b"".join([codes[t.id] for t in tokens])
         new = [w for w in new if not w.isalpha()]
         texts = [w if w[0] == "\n" else w[1:] if w[0] == "\r" else " " + w for w in new]
         self.known.update(zip(new, self._encode(texts), strict=True))
