@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.text import saved
+from ledgerline.workspace import saved
 
 
 def _star(edges: DataFrame, large: bool) -> DataFrame:

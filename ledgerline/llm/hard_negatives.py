@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgerline.llm.text import map_batches, saved
+from ledgerline.llm.text import map_batches
+from ledgerline.workspace import saved
 
 SCALE = 256
 TREE_ROWS = 8192

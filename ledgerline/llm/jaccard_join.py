@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import components
-from ledgerline.llm.text import NO_ID, byte_texts, doc_id, keyed, map_batches, saved, window_hashes, word_hashes
+from ledgerline.llm.text import NO_ID, byte_texts, doc_id, keyed, map_batches, window_hashes, word_hashes
+from ledgerline.workspace import saved
 
 SHINGLE = 5
 SIMILARITY = 75  # per cent

@@ -13,7 +13,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.text import CONTINUATION_BYTES, byte_texts, doc_id, keyed, map_batches, saved
+from ledgerline.llm.text import CONTINUATION_BYTES, byte_texts, doc_id, keyed, map_batches
+from ledgerline.workspace import saved
 
 MIN_CHARACTERS = 20
 MIN_DOCUMENTS = 3

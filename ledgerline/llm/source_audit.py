@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgerline.llm.text import byte_texts, saved
+from ledgerline.llm.text import byte_texts
+from ledgerline.workspace import saved
 from ledgerline.operators.joins import bounded_broadcast
 
 MIN_DOCUMENTS = 30

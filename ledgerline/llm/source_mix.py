@@ -16,7 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.text import doc_id, keyed, map_batches, saved
+from ledgerline.llm.text import doc_id, keyed, map_batches
+from ledgerline.workspace import saved
 
 BLOCK_WORDS = 256
 SHARD_BLOCKS = 16_384

@@ -1,4 +1,4 @@
-"""Shared text helpers: word rules, stable hashes, Arrow batches and saved tables.
+"""Shared text helpers: word rules, stable hashes and Arrow batches.
 
 Words are runs of bytes other than the ASCII white space ``[\\x20\\x09-\\x0D]``, which is exactly
 what ``bytes.split()`` cuts at; ``bytes.lower()`` lower-cases A-Z only.
@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgerline.workspace import new_job_dir
-
 SPACES = b" \t\n\x0b\x0c\r"
 CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 # The id under which a document without one is ordered: before all others.
@@ -25,25 +23,6 @@ NO_ID = -(2**63)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-# Has Spark remove the shuffle files of a query as soon as the query ends.
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to a new table in the shared folder and read back: its lineage ends there.
-
-    Nothing reads the shuffle files of the write again, so they go at once and do not pile up over a job's steps.
-    """
-    spark = df.sparkSession
-    path, before = new_job_dir(spark, name), spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def keyed(docs: DataFrame, *columns: str) -> DataFrame:
     """``doc`` (the id, NO_ID for NULL), ``row`` (a hash of id and text), the text and ``columns``.
 

@@ -37,7 +37,7 @@ from ledgerline.models.features import (
 from ledgerline.models.metrics import metrics_row, regression_metrics
 from ledgerline.models.split import train_test_split
 from ledgerline.operators.joins import bounded_broadcast
-from ledgerline.workspace import ensure_checkpoint_dir, list_subdirs, path_exists
+from ledgerline.workspace import ensure_checkpoint_dir, list_subdirs, path_exists, saved
 
 # Partitions of the rows a model is fitted on; larger inputs want more.
 TRAINING_PARTITIONS = 8
@@ -260,7 +260,7 @@ def train_boosted(detail: DataFrame, store: ModelStore | None, run_time: _dt.dat
     if store:
         store.check_free(BOOSTED_PREFIX, stamp(run_time))
     inputs, means = boosted_inputs(detail, encode_from=encode_from)
-    split = inputs.checkpoint(eager=True)
+    split = saved(inputs, "split-rows")  # columns: each later step reads only what it needs
     features = varying_features(split, BOOSTED_FEATURES)
     model = fit_boosted(split.where(F.col("split") == "train"), features, params)
     scored = score_boosted(model, split)

@@ -20,7 +20,7 @@ from ledgerline.plans import frames
 from ledgerline.plans.sql_views import SALES_DETAIL_SQL
 from ledgerline.sinks.tables import ReportTables
 from ledgerline.sources.report_tables import table_path
-from ledgerline.workspace import path_fingerprint, shared_dir
+from ledgerline.workspace import path_fingerprint, saved, shared_dir
 
 _TRAINING_SQL = f"""
 SELECT date, sku, category, size, quantity, amount, status, fulfilment, b2b
@@ -166,21 +166,27 @@ def linear_model_coefficients(spark: SparkSession, source_dir: str) -> DataFrame
 
 def saved_boosted_model(spark: SparkSession, source_dir: str, model_dir: str | None = None,
                         train_if_missing: bool = True):
-    """(model, category means) saved for this input; trains one first when none is saved."""
-    store = model_store(spark, source_dir)
+    """(model, category means, split rows) saved for this input; trains one first when none is saved.
+
+    The split rows are there only after a training, which has just written them; else None.
+    """
+    store, rows = model_store(spark, source_dir), None
     if model_dir is None:
         model_dir = store.latest(T.BOOSTED_PREFIX)
         if model_dir is None:
             if not train_if_missing:
                 raise FileNotFoundError(f"no saved boosted model in {store.root}")
-            model_dir = T.train_boosted(_detail(spark, source_dir), store, _dt.datetime.now()).model_dir
-    return store.load(model_dir)
+            trained = T.train_boosted(_detail(spark, source_dir), store, _dt.datetime.now())
+            model_dir, rows = trained.model_dir, trained.split_rows
+    return *store.load(model_dir), rows
 
 
 def _score_split_rows(spark: SparkSession, source_dir: str, model_dir: str | None,
                       train_if_missing: bool) -> DataFrame:
-    model, means = saved_boosted_model(spark, source_dir, model_dir, train_if_missing)
-    rows, _ = T.boosted_inputs(_detail(spark, source_dir), means)
+    """Scoring reads the rows twice, so the raw lines are turned into them once and the rows saved."""
+    model, means, rows = saved_boosted_model(spark, source_dir, model_dir, train_if_missing)
+    if rows is None:
+        rows = saved(T.boosted_inputs(_detail(spark, source_dir), means)[0], "split-rows")
     return T.score_boosted(model, rows).select("split", "amount", "prediction")
 
 
@@ -212,7 +218,7 @@ def score_new_lines(spark: SparkSession, source_dir: str, model_dir: str | None
 
     A line whose category has no saved mean, or with another feature missing, gets NULL.
     """
-    model, means = saved_boosted_model(spark, source_dir, model_dir)
+    model, means, _ = saved_boosted_model(spark, source_dir, model_dir)
     lines = _detail(spark, source_dir).where(F.col("date").isNotNull() & F.col("b2b").isNotNull())
     featured = FE.join_category_means(FE.engineer_features(lines), means)
     return T.score_boosted(model, featured).select("order_id", "sku", "date", "prediction")

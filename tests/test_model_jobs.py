@@ -39,6 +39,18 @@ def test_scoring_jobs_reuse_the_saved_model(spark, sf_small):
     assert new.count() == lines
 
 
+@pytest.mark.parametrize("job", [P.regression_metrics, P.regression_metric_intervals])
+def test_metrics_after_a_training_read_the_report_once(spark, sf_small, scratch, monkeypatch, job):
+    reads, detail, train = [], P._detail, T.train_boosted
+    monkeypatch.setattr(P, "model_store", lambda *a: T.ModelStore(spark, scratch))
+    monkeypatch.setattr(P, "_detail", lambda *a: reads.append(a) or detail(*a))
+    monkeypatch.setattr(T, "train_boosted", lambda *a: train(*a, params=T.BoostedParams(trees=2)))
+    first = {r["split"]: r["r2"] for r in job(spark, sf_small).collect()}
+    assert len(reads) == 1
+    again = {r["split"]: r["r2"] for r in job(spark, sf_small).collect()}  # with the model that is saved now
+    assert len(reads) == 2 and set(first) == {"train", "test"} and again == pytest.approx(first, rel=1e-9)
+
+
 def test_linear_coefficients_equal_an_independent_least_squares_fit(spark, sf_mid):
     trained = T.train_linear(P._detail(spark, sf_mid), None, dt.datetime(2025, 1, 1))
     train = trained.split_rows.where("split = 'train'").select(*trained.features, "amount").toPandas()
