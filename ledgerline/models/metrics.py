@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import exp, factorial
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -9,6 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The Poisson count with mean 1 that each 16-bit random number stands for.
+_poisson = np.searchsorted(np.cumsum([exp(-1) / factorial(k) for k in range(20)]), (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(float)
+_rows_a_block = 500
+
 
 def regression_metrics(scored: DataFrame, label: str = "amount", prediction: str = "prediction",
                        by: str = "split") -> DataFrame:
@@ -46,10 +52,10 @@ def r2_intervals(scored: DataFrame, label: str = "amount", prediction: str = "pr
                 some = values[groups.indices.to_numpy() == code]
                 sums = totals.setdefault(group, np.zeros((resamples + 1, len(measures))))
                 sums[0] += some.sum(axis=0)
-                # A Poisson number of rows drawn with replacement: the same counts, for less work than a draw for every row.
-                for k, drawn in enumerate(random.poisson(len(some), resamples), 1):
-                    counts = np.bincount(random.integers(0, len(some), drawn), minlength=len(some))
-                    sums[k] += counts.astype(float) @ some
+                for lo in range(0, len(some), _rows_a_block):
+                    block = some[lo : lo + _rows_a_block]
+                    draws = np.frombuffer(random.bytes(2 * resamples * len(block)), np.uint16)
+                    sums[1:] += _poisson[draws].reshape(resamples, -1) @ block
         for group, sums in totals.items():
             yield pa.RecordBatch.from_arrays([pa.array([group] * len(sums), kind), pa.array(range(len(sums)), pa.int32()), *map(pa.array, sums.T.copy())],
                                              ["group", "draw", *measures])

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import parse_mdy
 from ledgerline.models import features as FE
+from ledgerline.models import metrics
 from ledgerline.models import training as T
 from ledgerline.models.metrics import r2_intervals, regression_metrics
 from ledgerline.models.split import train_test_split
@@ -181,6 +182,11 @@ def test_intervals_match_a_numpy_resampling(spark):
     assert got["train"]["r2"] is None and got["train"]["r2_low"] is None
 
 
+def test_resampling_counts_follow_the_poisson_distribution():
+    for k in range(9):
+        assert (metrics._poisson == k).mean() == pytest.approx(math.exp(-1) / math.factorial(k), abs=2**-16)
+
+
 def test_resampling_exchanges_sums_only(spark):
     # Made-up predictions; a group without a name, one without predictions and one with equal amounts.
     rows = spark.range(0, 4000, 1, 4).select(
