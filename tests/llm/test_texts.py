@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -25,6 +26,7 @@ from ledgerline.llm import (
     token_files,
 )
 from ledgerline.llm.queries import default_tokenizer
+from ledgerline.llm.text import SLICE_BYTES, keep_rows, slices
 from tests.llm.support import SCHEMA, WORD, corpus, frame, odd_rows, prose
 
 
@@ -290,3 +292,17 @@ def test_languages_of_held_out_texts(spark, languages):
     assert sum(found[d].lang_pred == lang for d, _, lang in held) >= 0.9 * len(held)
     assert all((found[k].lang_pred, found[k].score) == ("und", 0.0) for k in (-1, -2, -3))
     assert {r.lang_pred for r in language_id.identify_languages(docs, F.lit(False)).collect()} == {"und"}
+
+
+def test_texts_are_judged_in_parts_of_bounded_size(spark):
+    docs = spark.range(0, 100, 1, 1).selectExpr("id AS doc_id", "CASE WHEN id <> 7 THEN repeat('word ', 20000) END AS text")
+    kept = keep_rows(docs, lambda texts: [sum(map(len, texts)) <= SLICE_BYTES + 100_000] * len(texts))
+    assert sorted(r.doc_id for r in kept.select("doc_id").collect()) == list(range(100))
+
+
+def test_slices_cover_a_batch_in_order():
+    texts = ["a" * 5, None, "b" * 30, "", "c", "d" * 9, None]
+    batch = pa.record_batch({"text": pa.array(texts)})
+    parts = [p["text"].to_pylist() for p in slices(batch, 10)]
+    assert sum(parts, []) == texts and len(parts) > 2
+    assert [len(p) for p in slices(batch.slice(0, 0))] == [0]
